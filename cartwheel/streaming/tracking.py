@@ -1,0 +1,91 @@
+"""Following orders live through the store and rider feeds: completed chains and current status."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from cartwheel.fulfilment.events import is_delivered, is_packed
+from cartwheel.functions.times import HOUR, MINUTE, period_of, shifted
+from cartwheel.session import job_folder
+from cartwheel.sources.tables import stream_table
+from cartwheel.streaming.runner import stream_into_keyed_table, stream_into_table
+
+PACKED_WITHIN_MINUTES = 30
+DELIVERED_WITHIN_MINUTES = 60
+
+# How long an event waits for late partners. Reports have been seen to arrive up to 30 hours late.
+ALLOWED_DELAY = "36 hours"
+
+_JOIN_PERIOD = 6 * HOUR
+
+
+def completed_chains(
+    orders: DataFrame, processing: DataFrame, deliveries: DataFrame, delay: str = ALLOWED_DELAY
+) -> DataFrame:
+    """The distinct chains of an order being placed, packed within 30 minutes and delivered within 60 more.
+
+    Repeats are dropped before the joins, where they would multiply. The joins match on the order id and the
+    period of the delivery, so an id that is used again and again is spread over time instead of one task.
+    """
+    placed = _distinct_events(orders, "placed_time", PACKED_WITHIN_MINUTES + DELIVERED_WITHIN_MINUTES, delay)
+    packed = _distinct_events(processing.where(is_packed()), "processed_time", DELIVERED_WITHIN_MINUTES, delay)
+    delivered = _distinct_events(deliveries.where(is_delivered()), "delivered_time", 0, delay)
+    ready = _followed_by(placed, packed, "placed_time", "processed_time", PACKED_WITHIN_MINUTES)
+    # A stream may carry only one event time into the next join.
+    ready = ready.withMetadata("placed_time", {})
+    chains = _followed_by(ready, delivered, "processed_time", "delivered_time", DELIVERED_WITHIN_MINUTES)
+    return chains.select("order_id", "placed_time", "processed_time", "delivered_time")
+
+
+def _distinct_events(events: DataFrame, time: str, minutes_to_door: int, delay: str) -> DataFrame:
+    """Each distinct order id and time, once for every period in which its delivery could fall."""
+    periods = F.sequence(period_of(time, _JOIN_PERIOD), period_of(shifted(time, minutes_to_door * MINUTE), _JOIN_PERIOD))
+    return (
+        events.select("order_id", F.col("event_time").alias(time))
+        .dropna()
+        .withWatermark(time, delay)
+        .dropDuplicates()
+        .withColumn("period", F.explode(periods))
+    )
+
+
+def _followed_by(earlier: DataFrame, later: DataFrame, start: str, end: str, minutes: int) -> DataFrame:
+    later = later.withColumnsRenamed({"order_id": "later_id", "period": "later_period"})
+    same_order = (F.col("order_id") == F.col("later_id")) & (F.col("period") == F.col("later_period"))
+    in_time = F.col(end).between(F.col(start), F.col(start) + F.expr(f"INTERVAL {minutes} MINUTES"))
+    return earlier.join(later, same_order & in_time).drop("later_id", "later_period")
+
+
+def latest_statuses(processing: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each order's report with the greatest time; ties go to the rider's, then to the greater status.
+
+    A maximum does not depend on the order of arrival, so neither late nor repeated reports can set a status back.
+    """
+
+    def reports(feed: DataFrame, status: str, by_rider: bool) -> DataFrame:
+        return feed.select("order_id", "event_time", F.lit(by_rider).alias("by_rider"), F.col(status).alias("status"))
+
+    both = reports(processing, "processing_status", False).union(reports(deliveries, "delivery_status", True))
+    newest = both.dropna().groupBy("order_id").agg(F.max(F.struct("event_time", "by_rider", "status")).alias("newest"))
+    return newest.select(
+        "order_id",
+        F.when(F.col("newest.by_rider"), "delivery").otherwise("processing").alias("stage"),
+        "newest.status",
+        F.col("newest.event_time").alias("status_time"),
+    )
+
+
+def fulfilment_join_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
+) -> DataFrame:
+    """Match the placed, processed and delivered streams into completed orders as their events arrive."""
+    feeds = (stream_table(spark, data_dir, name) for name in ("accepted_orders", "processing_events", "delivery_events"))
+    return stream_into_table(completed_chains(*feeds), job_folder(spark, out_dir, "completed_orders"), live)
+
+
+def order_status_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
+) -> DataFrame:
+    """Keep a table of every order's current status from the store and rider streams."""
+    feeds = (stream_table(spark, data_dir, name) for name in ("processing_events", "delivery_events"))
+    folder = job_folder(spark, out_dir, "order_status")
+    return stream_into_keyed_table(latest_statuses(*feeds), ["order_id"], folder, live)
