@@ -32,3 +32,15 @@ def least_squares(design: np.ndarray, targets: np.ndarray) -> np.ndarray | None:
 
 def ridge(design: np.ndarray, targets: np.ndarray) -> np.ndarray:
     return np.linalg.lstsq(np.vstack([design, np.eye(7)[1:]]), np.vstack([targets, np.zeros((6, 3))]))[0]
+
+
+def lstm(parameters: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """The outputs of the network, taking every input through every step."""
+    head, layer = parameters[:195].reshape(65, 3), parameters[195:].reshape(4, 66, 64)
+    hidden, cell, ones = np.zeros((len(inputs), 64)), np.zeros((len(inputs), 64)), np.ones(len(inputs))
+    for column in inputs.T:
+        *gates, candidate = np.column_stack([hidden, column, ones]) @ layer
+        let_in, kept, let_out = 1 / (1 + np.exp(-np.array(gates)))
+        cell = kept * cell + let_in * np.tanh(candidate)
+        hidden = let_out * np.tanh(cell)
+    return np.column_stack([hidden, ones]) @ head
