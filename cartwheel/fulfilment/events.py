@@ -11,6 +11,9 @@ from cartwheel.functions.times import MINUTE
 from cartwheel.operators.joins import salted_join
 from cartwheel.sources.tables import read_table
 
+# The tables of orders, store reports and rider reports.
+FEEDS = ("accepted_orders", "processing_events", "delivery_events")
+
 PROMISED_WITHIN = 17 * MINUTE
 
 # An order that nobody closes stops counting as open after this long.
@@ -23,7 +26,7 @@ PLAUSIBLE_PACKING_SECONDS = (1, 3600)
 
 def read_feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The orders, the store reports and the rider reports of a data folder."""
-    return [read_table(spark, data_dir, name) for name in ("accepted_orders", "processing_events", "delivery_events")]
+    return [read_table(spark, data_dir, name) for name in FEEDS]
 
 
 def is_packed() -> Column:

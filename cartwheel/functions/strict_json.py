@@ -13,7 +13,7 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "co
 
 # A string token up to its closing quote, or to the end of a cut-off text.
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
-_STRING_MARK = "s"
+_STRING_MARK = " "
 
 
 def _in_envelope(text: Column, body_type: str) -> Column:
@@ -51,9 +51,8 @@ def field_types(text: Column) -> Column:
     If a name comes twice, its last value counts. Every string is marked before parsing, since as text the
     string "12" and the number 12 would look alike.
     """
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')
     return F.transform(
-        once(decode(marked, "map<string, string>"), _last_entries),
+        once(decode(_with_marked_strings(text), "map<string, string>"), _last_entries),
         lambda entry: F.struct(
             F.substr(entry["key"], F.lit(len(_STRING_MARK) + 1)).alias("field"),
             _json_type(entry["value"]).alias("json_type"),
@@ -61,6 +60,13 @@ def field_types(text: Column) -> Column:
     )
 
 
+def _with_marked_strings(text: Column) -> Column:
+    """Without escaped quotes a plain replacement will do, as the mark after a closing quote is just white space."""
+    return F.when(text.contains(r'\"'), F.regexp_replace(text, _STRING_TOKEN, f'"{_STRING_MARK}$1')).otherwise(
+        F.replace(text, F.lit('"'), F.lit(f'"{_STRING_MARK}'))
+    )
+
+
 def _last_entries(members: Column) -> Column:
     names, entries, count = F.map_keys(members), F.map_entries(members), F.size(members)
     return F.when(F.size(F.array_distinct(names)) == count, entries).otherwise(

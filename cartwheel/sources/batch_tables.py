@@ -1,27 +1,36 @@
-"""Parquet tables that grow by numbered batches, for streams and daily loads that may be stopped and repeated.
+"""Parquet sinks for streams and daily loads that may be stopped and repeated.
+
+A table is a folder partitioned by ``batch_id``. A batch is written under a hidden name and then renamed, so it is
+there whole or not at all, and writing it again changes nothing. Compaction adds ``_compacted/through=<n>``, which
+``read`` takes in place of all batches up to n and which other Parquet readers do not see. Published files are
+never changed or removed, so readers, one writer and compaction can run together.
 
-A batch is written under a hidden name and renamed to ``batch-<n>``, so it is there whole or not at all, and
-writing it again changes nothing. Compaction adds a folder ``through-<n>`` that stands in for everything up to
-batch n. Published files are never changed or removed, so readers, one writer and compaction can run together.
 Like Spark's own streaming checkpoints, this needs a file system that renames folders atomically.
 """
 
+import math
 import operator
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwheel.functions.times import utc_date
 from cartwheel.sources.folders import Folder
 
-_BATCH = "batch-"
-_COMPACTED = "through-"
-_DATE = "date-"
-_NO_DATE = "none"
+COMPACTED_FILE_BYTES = 128 * 2**20
+DATES_COMPACTED_AT_ONCE = 16
+
+_BATCH = "batch_id="
+_THROUGH = "through="
+_DATE = "event_date="
+# What Spark calls the partition of null values.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
 
 class BatchTable:
@@ -30,66 +39,78 @@ class BatchTable:
     def __init__(self, folder: Folder, schema: StructType | str):
         self.folder = folder
         self.schema = schema
+        self._compacted = folder / "_compacted"
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows as one batch, unless that batch is stored already, and return the stored batch."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the rows as one batch, unless that batch is stored already."""
         # A repeated batch is computed all the same: a stateful stream saves its state only as its rows are read.
-        with self.folder.staging() as staging:
-            staged = staging / "rows"
+        with self.folder.staging() as staged:
             rows.write.parquet(staged.path)
-            staged.publish_as(self.batch_folder(batch_id))
-        return _read_folders(self.folder.spark, self.schema, [self.batch_folder(batch_id).path])
+            staged.publish_as(self._batch_folder(batch_id))
 
     def append_each(self, rows: DataFrame, batch_id: Column) -> None:
-        """Store several batches with one pass over the rows, publishing the oldest first."""
-        _publish_parts(rows, batch_id, self.folder, self.batch_folder, order=int)
+        """Store several batches with one pass over the rows."""
+        with self.folder.staging() as staged:
+            _write_partitioned(rows, staged, batch_id=batch_id)
+            self.publish_batches(staged)
 
     def append_next(self, rows: DataFrame) -> None:
         """Store the rows as the batch after the last. Without rows the table stays as it is."""
         last = self.last_batch()
         self.append_each(rows, F.lit(0 if last is None else last + 1))
 
+    def publish_batches(self, staged: Folder) -> None:
+        """Move the batches of a staged write into the table, the oldest first."""
+        for batch_id in staged.numbers(_BATCH):
+            (staged / f"{_BATCH}{batch_id}").publish_as(self._batch_folder(batch_id))
+
     def read(self) -> DataFrame:
         return self._rows_of(self.live_folders())
 
+    def read_batch(self, batch_id: int) -> DataFrame:
+        return self._scan([self._batch_folder(batch_id)])
+
     def read_stream(self) -> DataFrame:
         """Every batch once, as it is published. Compaction does not show in the stream."""
         self.folder.create()
         return self.folder.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/{_BATCH}*")
 
     def compact(self) -> None:
-        """Rewrite the table into few files of even size."""
+        """Rewrite the table into as few files as its size calls for, if it has more. Nothing is shuffled for that."""
         live = self.live_folders()
-        if len(live) > 1:
-            with self.folder.staging() as staging:
-                staged = staging / "rows"
-                self._rows_of(live).hint("rebalance").write.parquet(staged.path)
-                staged.publish_as(self.compacted_folder(live))
+        sizes = [size for folder in live for size in folder.file_sizes()]
+        wanted = math.ceil(sum(sizes) / COMPACTED_FILE_BYTES)
+        if len(sizes) > wanted and live[-1].name.startswith(_BATCH):
+            with self.folder.staging() as staged:
+                self._rows_of(live).coalesce(wanted).write.parquet(staged.path)
+                staged.publish_as(self._compacted / f"{_THROUGH}{_number(live[-1])}")
 
     def last_batch(self) -> int | None:
-        return max(map(_number, self.folder.names()), default=None)
+        return max(map(_number, self.live_folders()), default=None)
 
-    def live_folders(self) -> list[str]:
+    def live_folders(self) -> list[Folder]:
         """The newest compacted folder and the batches after it, oldest first."""
-        names = self.folder.names()
-        compacted = max((name for name in names if name.startswith(_COMPACTED)), key=_number, default=None)
-        if compacted:
-            names = [compacted, *(name for name in names if _number(name) > _number(compacted))]
-        return [f"{self.folder.path}/{name}" for name in sorted(names, key=_number)]
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that compaction has replaced. A retention job may remove them once no reader needs them."""
-        stored = {f"{self.folder.path}/{name}" for name in self.folder.names()}
-        return sorted(stored - set(self.live_folders()))
-
-    def batch_folder(self, batch_id: int | str) -> Folder:
+        return self._folders()[1]
+
+    def superseded_folders(self) -> list[Folder]:
+        """The folders that compaction has replaced. Only streams and plain Parquet readers still open them."""
+        return self._folders()[0]
+
+    def _folders(self) -> tuple[list[Folder], list[Folder]]:
+        compacted = [self._compacted / f"{_THROUGH}{number}" for number in self._compacted.numbers(_THROUGH)]
+        in_order = sorted([*map(self._batch_folder, self.folder.numbers(_BATCH)), *compacted], key=_number)
+        first_live = in_order.index(compacted[-1]) if compacted else 0
+        return in_order[:first_live], in_order[first_live:]
+
+    def _batch_folder(self, batch_id: int) -> Folder:
         return self.folder / f"{_BATCH}{batch_id}"
 
-    def compacted_folder(self, live: list[str]) -> Folder:
-        return self.folder / f"{_COMPACTED}{_number(live[-1])}"
+    def _rows_of(self, folders: list[Folder]) -> DataFrame:
+        return self._scan(folders)
 
-    def _rows_of(self, folders: list[str]) -> DataFrame:
-        return _read_folders(self.folder.spark, self.schema, folders)
+    def _scan(self, folders: list[Folder], **options: str) -> DataFrame:
+        reader = self.folder.spark.read.schema(self.schema).options(**options)
+        return reader.parquet(*[folder.path for folder in folders])
 
 
 class KeyedTable(BatchTable):
@@ -102,23 +123,22 @@ class KeyedTable(BatchTable):
         super().__init__(folder, schema)
         self.keys = keys
 
-    def _rows_of(self, folders: list[str]) -> DataFrame:
+    def _rows_of(self, folders: list[Folder]) -> DataFrame:
         """Only the changes are grouped by key; the first folder, which holds the bulk, is just filtered by them."""
-        bulk = super()._rows_of(folders[:1])
+        bulk = self._scan(folders[:1])
         if len(folders) < 2:
             return bulk
-        values = [name for name in bulk.columns if name not in self.keys]
-        batch_id = F.regexp_extract("_metadata.file_path", rf"/{_BATCH}(-?\d+)/[^/]+$", 1).cast("long")
-        changes = super()._rows_of(folders[1:])
+        changes = self._scan(folders[1:], basePath=self.folder.path)
         if len(folders) > 2:
-            newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values), batch_id).alias("newest"))
+            values = F.struct(*[name for name in bulk.columns if name not in self.keys])
+            newest = changes.groupBy(*self.keys).agg(F.max_by(values, "batch_id").alias("newest"))
             changes = newest.select(*self.keys, "newest.*")
         same_key = reduce(operator.and_, (bulk[key].eqNullSafe(changes[key]) for key in self.keys))
-        return bulk.join(changes, same_key, "left_anti").unionByName(changes)
+        return bulk.join(changes, same_key, "left_anti").union(changes.select(bulk.columns))
 
 
 class DatedTable:
-    """An append-only table split by the UTC date of event_time, one ``BatchTable`` per date.
+    """An append-only table partitioned by the UTC date of event_time, with one ``BatchTable`` per date.
 
     A date can be read or compacted without listing the others. Rows without a time have the date None.
     """
@@ -129,86 +149,52 @@ class DatedTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. After a stop halfway, repeating it adds just the dates that are missing."""
-        _publish_parts(rows, _date_label(), self.folder, lambda label: self._part(label).batch_folder(batch_id))
+        self.append_each(rows, F.lit(batch_id))
+
+    def append_each(self, rows: DataFrame, batch_id: Column) -> None:
+        """Store several batches with one pass over the rows."""
+        with self.folder.staging() as staged:
+            _write_partitioned(rows, staged, event_date=utc_date("event_time"), batch_id=batch_id)
+            for name in staged.names():
+                BatchTable(self.folder / name, self.schema).publish_batches(staged / name)
+
+    def dates(self) -> list[date | None]:
+        return [None if label == _NO_DATE else date.fromisoformat(label) for label in self.folder.suffixes(_DATE)]
 
     def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
         """The rows of the given dates, or of all."""
-        folders = [folder for label in self._labels(dates) for folder in self._part(label).live_folders()]
-        return _read_folders(self.folder.spark, self.schema, folders)
+        paths = [folder.path for part in self._parts(dates).values() for folder in part.live_folders()]
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def read_stream(self) -> DataFrame:
         self.folder.create()
         return self.folder.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/{_DATE}*/{_BATCH}*")
 
     def compact(self, dates: Iterable[date | None] | None = None) -> None:
-        """Rewrite each of the given dates, or of all, that has new batches.
-
-        Rebalancing merges a small date into one file and splits a large one over many tasks.
-        """
-        live = {label: self._part(label).live_folders() for label in self._labels(dates)}
-        live = {label: folders for label, folders in live.items() if folders and not _is_compacted(folders[-1])}
-        if live:
-            rows = _read_folders(self.folder.spark, self.schema, [path for paths in live.values() for path in paths])
-            _publish_parts(
-                rows,
-                _date_label(),
-                self.folder,
-                lambda label: self._part(label).compacted_folder(live[label]),
-                rebalance=True,
-            )
+        """Compact the given dates, or all, each in a job of its own."""
+        compact = inheritable_thread_target(self.folder.spark)(BatchTable.compact)
+        with ThreadPoolExecutor(DATES_COMPACTED_AT_ONCE) as pool:
+            list(pool.map(compact, self._parts(dates).values()))
 
     def file_counts(self, dates: Iterable[date | None] | None = None) -> dict[date | None, int]:
-        """The number of data files that a reader of each date opens."""
-        spark = self.folder.spark
+        """The number of data files that ``read`` opens for each date."""
         return {
-            _date_of(label): sum(len(Folder(spark, path).names()) for path in self._part(label).live_folders())
-            for label in self._labels(dates)
+            day: sum(len(folder.names()) for folder in part.live_folders()) for day, part in self._parts(dates).items()
         }
 
-    def superseded_folders(self) -> list[str]:
-        return [folder for label in self._labels(None) for folder in self._part(label).superseded_folders()]
-
-    def _labels(self, dates: Iterable[date | None] | None) -> list[str]:
-        if dates is None:
-            return self.folder.suffixes(_DATE)
-        return sorted({day.isoformat() if day else _NO_DATE for day in dates})
-
-    def _part(self, label: str) -> BatchTable:
-        return BatchTable(self.folder / f"{_DATE}{label}", self.schema)
-
-
-def _number(folder: str) -> int:
-    return int(folder.rpartition("/")[2].partition("-")[2])
-
-
-def _is_compacted(folder: str) -> bool:
-    return folder.rpartition("/")[2].startswith(_COMPACTED)
-
-
-def _date_of(label: str) -> date | None:
-    return None if label == _NO_DATE else date.fromisoformat(label)
-
+    def superseded_folders(self) -> list[Folder]:
+        return [folder for part in self._parts(None).values() for folder in part.superseded_folders()]
 
-def _date_label() -> Column:
-    return F.coalesce(utc_date("event_time").cast("string"), F.lit(_NO_DATE))
+    def _parts(self, dates: Iterable[date | None] | None) -> dict[date | None, BatchTable]:
+        dates = self.dates() if dates is None else dates
+        return {day: BatchTable(self.folder / f"{_DATE}{day or _NO_DATE}", self.schema) for day in dates}
 
 
-def _read_folders(spark: SparkSession, schema: StructType | str, folders: list[str]) -> DataFrame:
-    return spark.read.schema(schema).parquet(*folders)
+def _write_partitioned(rows: DataFrame, folder: Folder, **partitions: Column) -> None:
+    """The partition columns are added, so Spark refuses rows that have a column of the same name."""
+    added = [value.alias(name) for name, value in partitions.items()]
+    rows.select("*", *added).write.partitionBy(*partitions).parquet(folder.path)
 
 
-def _publish_parts(
-    rows: DataFrame,
-    part: Column,
-    table: Folder,
-    target: Callable[[str], Folder],
-    order: Callable = str,
-    rebalance: bool = False,
-) -> None:
-    """Write the rows once, split by ``part``, and publish each part in order at the target named for its value."""
-    rows = rows.withColumn("part", part)
-    with table.staging() as staging:
-        staged = staging / "parts"
-        (rows.hint("rebalance", "part") if rebalance else rows).write.partitionBy("part").parquet(staged.path)
-        for value in sorted(staged.suffixes("part="), key=order):
-            (staged / f"part={value}").publish_as(target(value))
+def _number(folder: Folder) -> int:
+    return int(folder.name.partition("=")[2])

@@ -14,55 +14,78 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = self.path.rpartition("/")[2]
 
     def __truediv__(self, name: str) -> "Folder":
         child = Folder(self.spark, f"{self.path}/{name}")
         child._hadoop_path_class, child._file_system = self._hadoop_path_class, self._file_system
         return child
 
-    @cached_property
-    def _hadoop_path_class(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
-
-    @cached_property
-    def _location(self):
-        return self._hadoop_path_class(self.path)
-
-    @cached_property
-    def _file_system(self):
-        return self._location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+    def __str__(self) -> str:
+        return self.path
 
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._location)
+
+    def is_local(self) -> bool:
+        """Whether the path is reached through the operating system, as a disk or a mounted share is."""
+        return self._file_system.getUri().getScheme() == "file"
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
     def names(self) -> list[str]:
         """The sorted names in the folder, without hidden ones; none if the folder is not there."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries())
 
     def suffixes(self, prefix: str) -> list[str]:
         """What follows the prefix in each name that has it, such as the values of a partition column."""
         return [name.removeprefix(prefix) for name in self.names() if name.startswith(prefix)]
 
+    def numbers(self, prefix: str) -> list[int]:
+        """The integers that follow the prefix, in ascending order."""
+        return sorted(map(int, self.suffixes(prefix)))
+
+    def file_sizes(self) -> list[int]:
+        return [status.getLen() for status in self._entries().values()]
+
     def publish_as(self, target: "Folder") -> None:
         """Make this folder's content appear at ``target`` in one step. A target that exists is left as it is."""
         if target.exists():
             return
         self._file_system.mkdirs(target._location.getParent())
         if not self._file_system.rename(self._location, target._location):
-            raise OSError(f"Could not publish {self.path} as {target.path}")
+            raise OSError(f"Could not publish {self} as {target}")
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
-        """A new hidden folder inside this one for output that is not published yet. It is gone after the block."""
-        staged = self / f"_staging-{uuid.uuid4().hex}"
-        staged.create()
+        """An unused, hidden path inside this folder for output that is not published yet.
+
+        It lies in a folder that is made for the block, and that folder alone is removed afterwards.
+        """
+        made = self / f"_staging-{uuid.uuid4().hex}"
+        made.create()
         try:
-            yield staged
+            yield made / "output"
         finally:
-            self._file_system.delete(staged._location, True)
+            self._file_system.delete(made._location, True)
+
+    def _entries(self) -> dict:
+        statuses = self._file_system.listStatus(self._location) if self.exists() else ()
+        entries = {status.getPath().getName(): status for status in statuses}
+        return {name: status for name, status in entries.items() if not name.startswith(("_", "."))}
+
+    @cached_property
+    def _hadoop_path_class(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _location(self):
+        return self._hadoop_path_class(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._location.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())

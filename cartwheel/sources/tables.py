@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from cartwheel.schemas import TABLES
@@ -16,14 +17,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_folder(data_folder: Folder, name: str) -> Folder:
+    return data_folder / f"{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    """The declared columns of a table. It may have more, and may be partitioned by any."""
+    return _declared(spark.read, table_path(data_dir, name), name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table as a stream: first the files that are there, then those that are added."""
+    table = table_folder(Folder(spark, data_dir), name)
     # A file stream refuses the plain path of a single file but accepts a pattern that matches it.
-    return spark.readStream.schema(TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _declared(spark.readStream, f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path, name)
+
+
+def _declared(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    schema = StructType.fromDDL(TABLES[name])
+    frame = reader.schema(schema).parquet(path)
+    return frame if frame.columns == schema.names else frame.select(schema.names)
 
 
 def read_stored(folder: Folder, schema: StructType | str) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.functions.times import EPOCH, MINUTE, in_utc, latest, shifted
-from cartwheel.schemas import OLDER_ORDER_MESSAGE
 from cartwheel.session import job_folder
 from cartwheel.sources.tables import read_table
 from cartwheel.sources.topics import stream_topic
-from cartwheel.streaming.messages import decode_messages, faulty_messages, spread
+from cartwheel.streaming.messages import decode_messages, decode_older_messages, faulty_messages, spread
 from cartwheel.streaming.runner import start, stream_into_table
 
 RESTAMP_MINUTES = range(60)
@@ -29,7 +28,7 @@ def restamped_orders(messages: DataFrame) -> DataFrame:
 
 def raw_orders(messages: DataFrame) -> DataFrame:
     """Orders under the older layout, with their own time and the time of handling."""
-    return decode_messages(messages, OLDER_ORDER_MESSAGE).withColumn("ingest_time", F.current_timestamp())
+    return decode_older_messages(messages).withColumn("ingest_time", F.current_timestamp())
 
 
 def orders_since(messages: DataFrame, since: datetime) -> DataFrame:

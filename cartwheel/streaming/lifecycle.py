@@ -14,7 +14,7 @@ from cartwheel.session import job_folder
 from cartwheel.sources.batch_tables import BatchTable
 from cartwheel.sources.folders import Folder
 from cartwheel.sources.topics import stream_topic
-from cartwheel.streaming.messages import decode_messages, encode_messages, spread
+from cartwheel.streaming.messages import decode_messages, decode_older_messages, encode_messages, spread
 from cartwheel.streaming.runner import start_batches, stream_into_table
 
 PROCESSING_SECONDS = range(60, 120)
@@ -30,7 +30,7 @@ def processed_orders(placed_messages: DataFrame) -> DataFrame:
 def delivered_orders(processed_messages: DataFrame) -> DataFrame:
     """Decoded processed orders with the time of handling and a delivery time ten to fifteen minutes on."""
     delay = spread(DELIVERY_SECONDS, "delivery") * SECOND
-    return decode_messages(processed_messages, PROCESSED_MESSAGE).withColumns(
+    return decode_older_messages(processed_messages, PROCESSED_MESSAGE).withColumns(
         {"delivery_ingest_time": F.current_timestamp(), "delivered_time": shifted("order_processed_time", delay)}
     )
 
@@ -48,7 +48,8 @@ def start_store(placed_messages: DataFrame, folder: Folder, live: bool = False)
     table, queue = BatchTable(folder / "processed", orders.schema), delivery_queue(folder)
 
     def store_and_send(batch: DataFrame, batch_id: int) -> None:
-        queue.append(encode_messages(table.append(batch, batch_id)), batch_id)
+        table.append(batch, batch_id)
+        queue.append(encode_messages(table.read_batch(batch_id)), batch_id)
 
     return start_batches(orders, store_and_send, folder / "store_progress", live)
 

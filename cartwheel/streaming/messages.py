@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions import strict_json
 from cartwheel.functions.columns import fields, first_label
 from cartwheel.functions.times import from_iso
-from cartwheel.schemas import ORDER_MESSAGE
+from cartwheel.schemas import OLDER_ORDER_MESSAGE, ORDER_MESSAGE
 
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC", "ignoreNullFields": "true"}
 
@@ -21,6 +21,17 @@ def decode_messages(messages: DataFrame, layout: str = ORDER_MESSAGE, keep: tupl
     return decoded.withColumns({name: from_iso(name) for name in times})
 
 
+def decode_older_messages(messages: DataFrame, layout: str = OLDER_ORDER_MESSAGE) -> DataFrame:
+    """``decode_messages`` for a layout in which ``items`` is a number.
+
+    Most senders have moved on to a list there, and a wrongly typed field triples the cost of a message. So the
+    field is read as text first, and as a number only where it looks like one.
+    """
+    decoded = decode_messages(messages, layout.replace("items int", "items string"), keep=("value",))
+    number = strict_json.decode(F.col("value"), "struct<items: int>")["items"]
+    return decoded.withColumn("items", F.when(F.col("items").rlike(r"^-?\d"), number)).drop("value")
+
+
 def encode_messages(orders: DataFrame) -> DataFrame:
     """Each order as a JSON message keyed by its order id, at the same offset. Null fields are left out."""
     content = F.struct(*[name for name in orders.columns if name != "msg_offset"])
@@ -36,7 +47,9 @@ def faulty_messages(messages: DataFrame) -> DataFrame:
     """The messages that cannot be decoded or placed in time, unchanged, with the first ``reason`` that applies."""
     value, decoded = F.col("value"), F.col("decoded")
     why_no_object = first_label(
-        empty=value.isNull() | ~value.rlike(r"[^ \t\r\n]"), malformed=~strict_json.is_json(value), not_object=F.lit(True)
+        empty=value.isNull() | ~value.rlike(r"[^ \t\r\n]"),
+        malformed=~strict_json.is_json(value),
+        not_object=F.lit(True),
     )
     reason = F.when(decoded.isNull(), why_no_object).when(from_iso(decoded["event_time"]).isNull(), "bad_event_time")
     return (

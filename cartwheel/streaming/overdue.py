@@ -15,58 +15,47 @@ from cartwheel.functions.times import MINUTE
 from cartwheel.session import job_folder
 from cartwheel.sources.batch_tables import BatchTable
 from cartwheel.sources.folders import Folder
-from cartwheel.sources.sinks import replace_table
 from cartwheel.sources.tables import stream_table
 from cartwheel.streaming.runner import start_batches
+from cartwheel.streaming.waiting import EVENT, WaitingEvents, feed_events, time_reached
 
 # How long after a deadline both feeds must have moved on before a missing delivery is believed.
 GRACE = 10 * MINUTE
 
 ALERT = "order_id string, placed_time timestamp, deadline timestamp"
 
-# Times are microseconds since the epoch.
-_EVENT = "order_id string, time bigint, delivered boolean"
-
 
 class OverdueAlerts:
     """Appends one alert for each order id and placed time that has no delivery by its deadline.
 
-    As with a watermark, an order that arrives after its deadline has been judged raises no alert.
+    As with a watermark, an event that arrives after the deadlines around it have been judged changes no alert.
+    It goes to ``too_late``.
     """
 
     def __init__(self, folder: Folder):
-        self.folder = folder
         self.alerts = BatchTable(folder / "table", ALERT)
+        self.too_late = BatchTable(folder / "too_late", EVENT)
+        self._waiting = WaitingEvents(folder / "waiting")
+        self._progress = folder / "progress"
 
     def start(self, orders: DataFrame, deliveries: DataFrame, live: bool = False) -> StreamingQuery:
-        def events(feed: DataFrame, delivered: bool) -> DataFrame:
-            time = F.unix_micros("event_time").alias("time")
-            return feed.select("order_id", time, F.lit(delivered).alias("delivered")).dropna()
-
-        both = events(orders, False).union(events(deliveries.where(is_delivered()), True))
-        return start_batches(both, self._judge, self.folder / "progress", live)
+        return start_batches(feed_events(orders, deliveries.where(is_delivered())), self._judge, self._progress, live)
 
     def _judge(self, batch: DataFrame, batch_id: int) -> None:
-        events, time = batch, F.col("time")
+        events, time, is_order = batch, F.col("time"), F.col("feed") == 0
         if batch_id > 0:
-            waiting = self.folder.spark.read.schema(_EVENT).parquet(self._waiting(batch_id - 1).path)
-            events = waiting.union(batch.where(time >= _due_before(waiting)))
+            waiting = self._waiting.before(batch_id)
+            judged_before = _due_before(waiting)
+            self.too_late.append_each(batch.where(time < judged_before), F.lit(batch_id))
+            events = waiting.union(batch.where(time >= judged_before))
         due_before = _due_before(events)
-        due = events.where(~F.col("delivered") & (time < due_before))
-        self.alerts.append(undelivered(due, events.where("delivered")), batch_id)
-        replace_table(events.where(time >= due_before).distinct(), self._waiting(batch_id))
-
-    def _waiting(self, batch_id: int) -> Folder:
-        """Batches take turns between two folders, so a repeated batch still finds what the one before it left."""
-        return self.folder / f"waiting-{batch_id % 2}"
+        self.alerts.append(undelivered(events.where(is_order & (time < due_before)), events.where(~is_order)), batch_id)
+        self._waiting.leave(events.where(time >= due_before).distinct(), batch_id)
 
 
 def _due_before(events: DataFrame) -> int:
     """The placed time before which orders are due. Each feed's newest event is later, so it is always carried on."""
-    newest = events.groupBy("delivered").agg(F.max("time")).collect()
-    if len(newest) < 2:
-        return -(2**63)
-    return min(time for _, time in newest) - GRACE - PROMISED_WITHIN
+    return time_reached(events, feed_count=2) - GRACE - PROMISED_WITHIN
 
 
 def undelivered(placed: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -16,20 +16,28 @@ from cartwheel.sources.tables import read_stored
 
 LIVE_INTERVAL = "2 seconds"
 
+# The settings below apply where the session does not choose otherwise.
 # State lives on the executors' disks rather than their heaps, and each batch uploads only its changes.
-# These apply where the session does not choose otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a disk or a mounted share, Spark's default way of renaming progress files starts several processes per file.
+LOCAL_PROGRESS_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
 def start(writer: DataStreamWriter, progress: Folder, live: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", progress.path)
     writer = writer.trigger(processingTime=LIVE_INTERVAL) if live else writer.trigger(availableNow=True)
-    with _defaults(progress.spark, STATE_SETTINGS):
+    with _defaults(progress.spark, STATE_SETTINGS | (LOCAL_PROGRESS_SETTINGS if progress.is_local() else {})):
         return writer.start()
 
 

@@ -45,9 +45,9 @@ def prepare_model(history: DataFrame, models: Folder) -> tuple[Folder, datetime]
     if not models.names():
         cut = midnight(latest(history, "event_time") or EPOCH)
         samples = filled_samples(slot_counts(history)).where(slot_start("slot") < cut)
-        with models.staging() as staging:
-            fit_and_store(samples, staging / "model")
-            (staging / "model").publish_as(models / f"{_MODEL}{cut.date()}")
+        with models.staging() as staged:
+            fit_and_store(samples, staged)
+            staged.publish_as(models / f"{_MODEL}{cut.date()}")
     day = models.suffixes(_MODEL)[-1]
     return models / f"{_MODEL}{day}", midnight(datetime.fromisoformat(day))
 

@@ -1,0 +1,53 @@
+"""Events of several feeds that wait for each other from one batch to the next.
+
+Spark's stream-stream join keeps all events of a key in one task, cannot drop copies before it shuffles them, and
+pays several state lookups per event. Kept in a table instead, waiting events meet in ordinary batch joins, with
+partial aggregation and adaptive skew handling. Both ways pass over all waiting events once per batch.
+"""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cartwheel.sources.folders import Folder
+from cartwheel.sources.sinks import replace_table
+
+# Times are microseconds since the epoch.
+EVENT = "order_id string, feed int, time bigint"
+
+# Earlier than any timestamp, with room to subtract from.
+_NOT_STARTED = -(2**62)
+
+
+def feed_events(*feeds: DataFrame) -> DataFrame:
+    """The rows that have an order id and a time, as one stream in which the feeds are numbered from 0."""
+    numbered = (
+        feed.select("order_id", F.lit(number).alias("feed"), F.unix_micros("event_time").alias("time"))
+        for number, feed in enumerate(feeds)
+    )
+    return reduce(DataFrame.union, numbered).dropna()
+
+
+def time_reached(events: DataFrame, feed_count: int) -> int:
+    """The time that all feeds have reached, which is the newest time of the slowest."""
+    newest = [time for _, time in events.groupBy("feed").agg(F.max("time")).collect()]
+    return min(newest) if len(newest) == feed_count else _NOT_STARTED
+
+
+class WaitingEvents:
+    """Batches take turns between two folders, so a repeated batch still finds what the one before it left."""
+
+    def __init__(self, folder: Folder):
+        self.folder = folder
+
+    def before(self, batch_id: int) -> DataFrame:
+        """What the batch before this one left. The first batch has none."""
+        return self.folder.spark.read.schema(EVENT).parquet(self._turn(batch_id - 1).path)
+
+    def leave(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Store events for the next batch and return the stored rows."""
+        return replace_table(events, self._turn(batch_id))
+
+    def _turn(self, batch_id: int) -> Folder:
+        return self.folder / ("odd" if batch_id % 2 else "even")

@@ -3,21 +3,25 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from cartwheel.reports.sql_access import sql_order_lines
 from cartwheel.session import materialize, shared_folder
+from cartwheel.sources import batch_tables
 from cartwheel.sources.batch_tables import BatchTable, DatedTable, KeyedTable
-from cartwheel.sources.tables import small_frame
+from cartwheel.sources.tables import read_table, small_frame, stream_table, table_folder
 from cartwheel.sources.topics import from_kafka_records, kafka_options
 from cartwheel.streaming.runner import stream_into_table
-from tests.support import at, values
+from tests.support import assert_same_rows, at, rows, values
 
 
 def test_a_repeated_batch_changes_nothing(spark, folder):
     table = BatchTable(folder, "id bigint")
     assert table.read().isEmpty()
     table.append(spark.range(2), 0)
-    assert values(table.append(spark.range(5, 9), 0)) == [0, 1]
-    assert [path.name for path in Path(folder.path).iterdir()] == ["batch-0"]
+    table.append(spark.range(5, 9), 0)
+    assert values(table.read_batch(0)) == [0, 1]
+    assert [path.name for path in Path(folder.path).iterdir()] == ["batch_id=0"]
 
 
 def test_the_newest_row_of_a_key_counts_before_and_after_compaction(spark, folder):
@@ -51,6 +55,34 @@ def test_a_stream_over_a_dated_table_does_not_see_compaction(spark, folder):
     assert table.read([date(1999, 1, 1)]).isEmpty()
 
 
+def test_a_dated_table_is_an_ordinary_input_table_even_after_compaction(spark, awkward_data, folder):
+    orders = read_table(spark, awkward_data, "accepted_orders")
+    table = DatedTable(table_folder(folder, "accepted_orders"), orders.schema)
+    table.append_each(orders, F.dayofmonth("ingest_time"))
+    table.compact()
+    assert table.superseded_folders()
+    assert_same_rows(rows(read_table(spark, folder.path, "accepted_orders")), rows(orders))
+    assert_same_rows(rows(sql_order_lines(spark, folder.path)), rows(sql_order_lines(spark, awkward_data)))
+    streamed = stream_into_table(stream_table(spark, folder.path, "accepted_orders"), folder / "copy")
+    assert_same_rows(rows(streamed), rows(orders))
+
+
+def test_compaction_splits_by_size_and_never_adds_files(spark, folder, monkeypatch):
+    table = BatchTable(folder, "id bigint")
+    for batch_id in range(6):
+        table.append(spark.range(1000, numPartitions=1), batch_id)
+    (file_bytes,) = table.live_folders()[0].file_sizes()
+
+    def files_after_compacting_to(size: int) -> int:
+        monkeypatch.setattr(batch_tables, "COMPACTED_FILE_BYTES", size)
+        table.compact()
+        return len(table.read().inputFiles())
+
+    assert files_after_compacting_to(file_bytes // 2) == 6
+    assert files_after_compacting_to(3 * file_bytes) == 2
+    assert table.read().count() == 6000
+
+
 def test_kafka_records_become_messages_with_unique_offsets(spark):
     records = [(b"k", "é".encode(), partition, offset, at()) for partition, offset in [(0, 7), (1, 7), (0, 8)]]
     frame = small_frame(spark, records, "key binary, value binary, partition int, offset bigint, timestamp timestamp")

@@ -10,9 +10,20 @@ from pyspark.errors import StreamingQueryException
 
 from cartwheel.functions.times import slot_time
 from cartwheel.sources.topics import stream_topic
+from cartwheel.streaming import (
+    chains,
+    first_copies,
+    landing,
+    lifecycle,
+    live_totals,
+    overdue,
+    scoring,
+    status,
+    validation,
+)
 from cartwheel.streaming import duckdb_sql as sql
-from cartwheel.streaming import first_copies, landing, lifecycle, live_totals, overdue, scoring, tracking, validation
 from cartwheel.streaming.runner import STATE_SETTINGS, start_appending
+from cartwheel.streaming.waiting import WaitingEvents
 from tests import brute_force
 from tests.support import (
     assert_matches_sql,
@@ -42,8 +53,8 @@ STATED_RESULTS = {
     live_totals.order_series_stream: (sql.CLOSED_WINDOWS,),
     live_totals.recent_city_orders_stream: (sql.SLIDING_CITY_TOTALS,),
     live_totals.category_sales_stream: (sql.HOURLY_CATEGORY_SALES,),
-    tracking.fulfilment_join_stream: (sql.COMPLETED_CHAINS,),
-    tracking.order_status_stream: (sql.LATEST_STATUSES,),
+    chains.fulfilment_join_stream: (sql.COMPLETED_CHAINS,),
+    status.order_status_stream: (sql.LATEST_STATUSES,),
     overdue.overdue_orders_stream: (sql.OVERDUE_ORDERS,),
 }
 
@@ -51,7 +62,7 @@ STATED_RESULTS = {
 ORDER_MATTERS = (
     landing.console_order_tail,
     live_totals.order_series_stream,
-    tracking.fulfilment_join_stream,
+    chains.fulfilment_join_stream,
     overdue.overdue_orders_stream,
 )
 
@@ -78,12 +89,13 @@ def test_restarts_neither_lose_nor_repeat_rows(spark, awkward_data, data, out_di
 @pytest.mark.parametrize(
     ("job", "stop_at"),
     [
-        (validation.silver_validation_stream, "date-2025-03-02"),
-        (validation.validation_monitor_stream, "counts/batch-0"),
-        (lifecycle.delivery_queue_publish, "delivery_queue/batch-0"),
-        (first_copies.order_dedup_stream, "table/batch-0"),
-        (tracking.order_status_stream, "table/batch-0"),
-        (overdue.overdue_orders_stream, "table/batch-0"),
+        (validation.silver_validation_stream, "event_date=2025-03-02"),
+        (validation.validation_monitor_stream, "counts/batch_id=0"),
+        (lifecycle.delivery_queue_publish, "delivery_queue/batch_id=0"),
+        (first_copies.order_dedup_stream, "table/batch_id=0"),
+        (status.order_status_stream, "table/batch_id=0"),
+        (overdue.overdue_orders_stream, "table/batch_id=0"),
+        (chains.fulfilment_join_stream, "table/batch_id=0"),
     ],
 )
 def test_a_batch_that_stops_halfway_is_completed_by_the_next_run(
@@ -130,7 +142,7 @@ def test_queue_and_processed_table_carry_the_same_time(spark, data, out_dir):
     broken = message(2) | {"value": "{"}
     data.add(order_messages=[message(1, order_amount="5", event_time="2025-03-01T00:00:00.000001Z"), broken])
     sent = dict(values(lifecycle.delivery_queue_publish(spark, data.path, out_dir), "msg_offset", "value"))
-    stored = dict(values(spark.read.parquet(f"{out_dir}/store/processed/batch-0"), "msg_offset", "order_processed_time"))
+    stored = dict(values(spark.read.parquet(f"{out_dir}/store/processed/batch_id=0"), "msg_offset", "order_processed_time"))
     content = json.loads(sent[1])
     assert datetime.fromisoformat(content["order_processed_time"]) == stored[1]
     assert "order_amount" not in content
@@ -139,7 +151,7 @@ def test_queue_and_processed_table_carry_the_same_time(spark, data, out_dir):
 
 def test_monitor_tables_agree_with_the_counts_after_a_stop(spark, awkward_data, folder, stop_publishing):
     monitor = validation.ValidationMonitor(stream_topic(spark, awkward_data, "order_messages"), folder)
-    stop_publishing("quarantine/batch-0")
+    stop_publishing("quarantine/batch_id=0")
     with pytest.raises(StreamingQueryException):
         monitor.start().awaitTermination()
     monitor.start().awaitTermination()
@@ -165,9 +177,27 @@ def test_counts_of_open_windows_survive_a_restart(spark, data, out_dir):
 
 def test_events_wait_for_their_partners_through_a_restart(spark, data, out_dir):
     data.add(accepted_orders=[order(order_id="a", event_time=at(-10))], delivery_events=[delivered("a", at(80))])
-    assert tracking.fulfilment_join_stream(spark, data.path, out_dir).isEmpty()
+    assert chains.fulfilment_join_stream(spark, data.path, out_dir).isEmpty()
     data.add(processing_events=[packed("a", at(20))], delivery_events=[delivered("a", at(80))])
-    assert values(tracking.fulfilment_join_stream(spark, data.path, out_dir)) == [("a", at(-10), at(20), at(80))]
+    assert values(chains.fulfilment_join_stream(spark, data.path, out_dir)) == [("a", at(-10), at(20), at(80))]
+
+
+def test_events_far_behind_all_feeds_are_set_aside_and_stop_waiting(spark, data, folder):
+    def run_with(order_id: str, minutes: int) -> list[str]:
+        data.add(
+            accepted_orders=[order(order_id=order_id, event_time=at(minutes))],
+            processing_events=[packed(order_id, at(minutes))],
+            delivery_events=[delivered(order_id, at(minutes))],
+        )
+        return values(chains.fulfilment_join_stream(spark, data.path, folder.path), "order_id")
+
+    run_with("old", 0)
+    run_with("new", 48 * 60)
+    assert run_with("old", 0) == ["new", "old"]
+    assert run_with("at the edge", 12 * 60) == ["at the edge", "new", "old"]
+    assert values(chains.CompletedOrders(folder / "completed_orders").too_late.read(), "order_id") == ["old"] * 3
+    waiting = WaitingEvents(folder / "completed_orders" / "waiting").before(4)
+    assert set(values(waiting, "order_id")) == {"at the edge", "new"}
 
 
 def test_waiting_orders_survive_restarts_and_alert_once(spark, data, out_dir):
