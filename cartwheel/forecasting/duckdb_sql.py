@@ -56,3 +56,52 @@ CATEGORY_UNIT_SERIES = f"""
           FROM sold GROUP BY city, category)
     LEFT JOIN sold USING (city, category, time)
 """
+
+UNUSUAL_HALF_HOURS = """
+    WITH counts AS (
+        SELECT city, time_bucket(INTERVAL 5 MINUTES, event_time) AS time, count(*) AS n
+        FROM accepted_orders WHERE event_time IS NOT NULL AND city IS NOT NULL GROUP BY ALL
+    ),
+    half_hours AS (
+        SELECT city, time + INTERVAL 5 MINUTES AS window_end, sum(coalesce(n, 0)) OVER last_six AS order_count
+        FROM (SELECT city, unnest(generate_series(min(time), (SELECT max(time) FROM counts), INTERVAL 5 MINUTES)) AS time
+              FROM counts GROUP BY city)
+        LEFT JOIN counts USING (city, time)
+        WINDOW last_six AS (PARTITION BY city ORDER BY time ROWS 5 PRECEDING) QUALIFY count(*) OVER last_six = 6
+    ),
+    compared AS (
+        SELECT *, median(order_count) OVER earlier AS usual_count,
+               2 * sqrt(order_count + 0.375) - 2 * sqrt(usual_count + 0.375) AS score
+        FROM half_hours
+        WINDOW earlier AS (
+            PARTITION BY city, epoch(window_end) % 86400 ORDER BY window_end ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING
+        )
+        QUALIFY count(*) OVER earlier >= 3
+    )
+    SELECT city, window_end, if(score > 0, 'surge', 'drop') AS kind, order_count::BIGINT AS order_count,
+           usual_count, score
+    FROM compared
+    WHERE score >= 4 AND order_count >= 1.5 * usual_count OR score <= -4 AND 1.5 * order_count <= usual_count
+"""
+
+STOCK_LEVELS = f"""
+    WITH planned AS (SELECT (max(event_time) AT TIME ZONE 'UTC')::DATE AS day FROM accepted_orders),
+    opened AS (
+        SELECT (min(event_time) AT TIME ZONE 'UTC')::DATE FROM accepted_orders
+        WHERE city IS NOT NULL AND zone IS NOT NULL
+    ),
+    daily AS (
+        SELECT city, zone, item_id, category, (event_time AT TIME ZONE 'UTC')::DATE AS sold_on,
+               sum(quantity)::DOUBLE AS units
+        FROM ({ORDER_LINES}) JOIN item_catalog USING (item_id)
+        WHERE city IS NOT NULL AND zone IS NOT NULL AND quantity > 0 GROUP BY ALL
+    ),
+    sums AS (
+        SELECT city, zone, item_id, category, sum(units) AS units, sum(units * units) AS squares
+        FROM daily WHERE sold_on < (FROM planned) GROUP BY ALL
+    )
+    SELECT city, zone, item_id, category, day, units / days AS daily_units,
+           sqrt(greatest(squares / days - daily_units * daily_units, daily_units)) AS daily_deviation,
+           ceil(daily_units + 1.645 * daily_deviation)::BIGINT AS stock_units
+    FROM (SELECT *, (FROM planned) AS day, (FROM planned) - (FROM opened) AS days FROM sums)
+"""

@@ -41,7 +41,7 @@ def filled_samples(counts: DataFrame, keys: Sequence[str] = (), shared_end: bool
 
 
 def unfilled_samples(counts: DataFrame) -> DataFrame:
-    """The samples of one stored series whose empty windows are skipped.
+    """The samples of one series whose empty windows are skipped.
 
     Besides ``run`` and ``slot`` each has ``sample_index`` and ``slots``, the slots of its nine counts.
     """
@@ -60,6 +60,11 @@ def unfilled_samples(counts: DataFrame) -> DataFrame:
     )
 
 
+def stored_samples(order_series: DataFrame) -> DataFrame:
+    """``unfilled_samples`` of the published series table."""
+    return unfilled_samples(order_series.select(slot_of("time").alias("slot"), F.col("order_count").alias("value")))
+
+
 def gap_filled_series(orders: DataFrame) -> DataFrame:
     """Orders per window from the first to the last; ``filled`` marks the empty ones."""
     count = F.col("run")[0]

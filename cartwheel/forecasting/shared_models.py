@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from cartwheel.forecasting import adam
 from cartwheel.forecasting.least_squares import TERMS, Moments, product_sums, repeat_last
-from cartwheel.forecasting.samples import HORIZON, INPUTS, ZONE, filled_samples, latest_inputs, unfilled_samples
+from cartwheel.forecasting.samples import HORIZON, INPUTS, ZONE, filled_samples, latest_inputs, stored_samples
 from cartwheel.functions.columns import floor_div
-from cartwheel.functions.times import slot_of, slot_time
+from cartwheel.functions.times import slot_time
 from cartwheel.operators.series import slot_counts
 from cartwheel.reports.demand import publish_series
 from cartwheel.session import job_folder, materialize
@@ -56,8 +56,7 @@ def load_weights(folder: Folder) -> np.ndarray | None:
 
 def forecast_report(series: DataFrame) -> DataFrame:
     """Train on a stored series and report its last six windows with the next three. No row under nine windows."""
-    counts = series.select(slot_of("time").alias("slot"), F.col("order_count").alias("value"))
-    sums, last_slot, window = unfilled_samples(counts).agg(product_sums(), F.max("slot"), latest_inputs()).first()
+    sums, last_slot, window = stored_samples(series).agg(product_sums(), F.max("slot"), latest_inputs()).first()
     moments, rows = Moments(sums), []
     if moments.count:
         weights = moments.fit()

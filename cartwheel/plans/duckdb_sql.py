@@ -1,5 +1,6 @@
 """What the pipelines return, as plain DuckDB SQL. The tests compare the jobs with these."""
 
+from cartwheel.quality.duckdb_sql import ORDERS_FROM_TILLS
 from cartwheel.streaming.duckdb_sql import DECODED_ORDERS
 
 GOLD_TOTALS = f"""
@@ -27,3 +28,16 @@ LAYER_ROW_COUNTS = f"""
 """
 
 FIELDS_CARRIED_TO_THE_DOOR = f"SELECT msg_offset, event_id, order_id, city, event_time FROM ({DECODED_ORDERS})"
+
+PUBLISHED_TILL_ORDERS = f"""
+    SELECT event_id, event_type, event_time, order_id, user_id, city, store_id AS zone, item_count, order_amount,
+           payment_method, platform, order_id AS msg_key, items_parsed
+    FROM ({ORDERS_FROM_TILLS})
+"""
+
+REPAIRED_ORDERS = f"""
+    SELECT msg_offset, event_id, arrived_at AS event_time, order_id, city, zone, order_amount,
+           list_where(['count_mismatch', 'negative_qty', 'unreadable_item', 'missing_payment'],
+                      [count_mismatch, negative_qty, unreadable_item, missing_payment]) AS reasons
+    FROM ({DECODED_ORDERS}) AS decoded WHERE doc IS NOT NULL AND decoded.event_time IS NULL
+"""

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import strict_json
-from cartwheel.functions.columns import fields, total
+from cartwheel.functions.columns import fields, first_label, total
 from cartwheel.quality.rules import AMOUNT_TOLERANCE
 from cartwheel.schemas import CATALOG_ITEM
 from cartwheel.session import job_folder
+from cartwheel.sources.folders import Folder
 from cartwheel.sources.sinks import replace_table
 from cartwheel.sources.tables import order_lines, read_table, small_frame
 
@@ -22,18 +23,55 @@ def read_catalog_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def publish_catalog(exports: DataFrame, path: str) -> DataFrame:
-    """Replace the dimension with the newest export that is a complete JSON array of objects, and return its rows.
-
-    If no export is readable, the dimension stays as it is and no rows are returned.
-    """
+def newest_readable(exports: DataFrame) -> DataFrame | None:
+    """The items of the newest export that is a complete JSON array of objects, or None if there is none."""
     items = strict_json.decode(F.col("body"), f"array<struct<{CATALOG_ITEM}>>")
     decoded = exports.select("export_id", "exported_at", fields(F.struct(items.alias("items"))))
     readable = decoded.where(F.forall("items", F.isnotnull))
     newest = readable.select("exported_at", "export_id").orderBy(F.desc("exported_at"), F.desc("export_id")).first()
-    if newest is None:
-        return small_frame(exports.sparkSession, [], CATALOG_ITEM)
-    return replace_table(decoded.where(F.col("export_id") == newest.export_id).select(F.inline("items")), path)
+    return None if newest is None else decoded.where(F.col("export_id") == newest.export_id).select(F.inline("items"))
+
+
+def publish_catalog(exports: DataFrame, folder: Folder) -> DataFrame:
+    """Replace the dimension with the newest readable export and return its rows.
+
+    If no export is readable, the dimension stays as it is and no rows are returned.
+    """
+    items = newest_readable(exports)
+    return small_frame(exports.sparkSession, [], CATALOG_ITEM) if items is None else replace_table(items, folder)
+
+
+def pending_changes(orders: DataFrame, catalog: DataFrame, proposed: DataFrame) -> DataFrame:
+    """The items whose entry would differ if ``proposed`` were published, each with its past sales.
+
+    ``change`` is 'conflicting' for an item with several different entries, else 'added', 'removed' or 'changed'.
+    ``revenue_change`` is what the sold units would have brought in more at the new price.
+    """
+    entry = F.struct("category", "price")
+    old = catalog.select("item_id", entry.alias("old"))
+    entries = proposed.where(F.col("item_id").isNotNull()).groupBy("item_id")
+    new = entries.agg(F.min(entry).alias("new"), F.max(entry).alias("other"))
+    sold = order_lines(orders).groupBy("item_id").agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"))
+    change = first_label(
+        conflicting=F.col("new") != F.col("other"),
+        added=F.col("old").isNull(),
+        removed=F.col("new").isNull(),
+        changed=F.col("old") != F.col("new"),
+    )
+    units = F.zeroifnull("units")
+    return (
+        old.join(new, "item_id", "full")
+        .where(change.isNotNull())
+        .join(sold, "item_id", "left")
+        .select(
+            "item_id",
+            change.alias("change"),
+            *[F.col(side)[name].alias(f"{side}_{name}") for name in ("category", "price") for side in ("old", "new")],
+            F.zeroifnull("lines").alias("line_count"),
+            units.alias("units"),
+            (units * (F.col("new.price").cast("double") - F.col("old.price"))).alias("revenue_change"),
+        )
+    )
 
 
 def unlisted_items(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -85,3 +123,10 @@ def unknown_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what was charged for each item with its catalog price."""
     return price_gaps(read_table(spark, data_dir, "accepted_orders"), read_table(spark, data_dir, "item_catalog"))
+
+
+def catalog_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what publishing the newest readable catalog file would change, and how much of the sales that touches."""
+    orders, catalog = read_table(spark, data_dir, "accepted_orders"), read_table(spark, data_dir, "item_catalog")
+    proposed = newest_readable(read_table(spark, data_dir, "catalog_exports"))
+    return pending_changes(orders, catalog, catalog if proposed is None else proposed)

@@ -131,6 +131,25 @@ NEWEST_READABLE_CATALOG = f"""
     FROM (SELECT unnest(json_extract(body, '$[*]')) AS item FROM newest)
 """
 
+PENDING_CATALOG_CHANGES = f"""
+    WITH entries AS (SELECT DISTINCT * FROM ({NEWEST_READABLE_CATALOG}) WHERE item_id IS NOT NULL),
+    proposed AS (
+        SELECT *, count(*) OVER (PARTITION BY item_id) AS versions FROM entries
+        QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY category NULLS FIRST, price NULLS FIRST) = 1
+    ),
+    sold AS (SELECT item_id, count(*) AS lines, sum(quantity)::BIGINT AS quantity FROM ({ORDER_LINES}) GROUP BY ALL)
+    SELECT item_id,
+           CASE WHEN versions > 1 THEN 'conflicting' WHEN listed.item_id IS NULL THEN 'added'
+                WHEN versions IS NULL THEN 'removed' ELSE 'changed' END AS change,
+           listed.category AS old_category, proposed.category AS new_category,
+           listed.price AS old_price, proposed.price AS new_price,
+           coalesce(lines, 0) AS line_count, coalesce(quantity, 0) AS units,
+           units * (new_price::DOUBLE - old_price) AS revenue_change
+    FROM item_catalog listed FULL JOIN proposed USING (item_id) LEFT JOIN sold USING (item_id)
+    WHERE versions > 1 OR listed.category IS DISTINCT FROM proposed.category
+       OR listed.price IS DISTINCT FROM proposed.price
+"""
+
 UNLISTED_ITEMS = f"""
     SELECT item_id, count(*) AS line_count, coalesce(sum(quantity), 0)::BIGINT AS units,
            coalesce(sum(line_total), 0) AS revenue, min(event_time) AS first_seen

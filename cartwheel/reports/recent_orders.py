@@ -16,12 +16,16 @@ LOOK_BACK = timedelta(minutes=120)
 LOOK_BACK_SLOTS = LOOK_BACK // timedelta(minutes=5)
 
 
+def earliest_time(run_time: datetime) -> datetime:
+    return in_utc(run_time) - LOOK_BACK
+
+
 def recent_orders(orders: DataFrame, run_time: datetime) -> DataFrame:
     """Orders with an id per city since two hours before ``run_time``.
 
     There is no upper bound, because a sender's clock may run ahead of ours.
     """
-    recent = orders.where(F.col("event_time") >= in_utc(run_time) - LOOK_BACK)
+    recent = orders.where(F.col("event_time") >= earliest_time(run_time))
     return recent.groupBy("city").agg(F.count("order_id").alias("total_orders"))
 
 

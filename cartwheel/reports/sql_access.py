@@ -7,6 +7,7 @@ from cartwheel.functions.times import utc_clock
 from cartwheel.schemas import CATALOG_ITEM, SQL_ORDER, TABLES
 from cartwheel.session import job_folder
 from cartwheel.sources.external import declare_table
+from cartwheel.sources.folders import Folder
 from cartwheel.sources.sinks import replace_table
 from cartwheel.sources.tables import read_table, table_path
 
@@ -29,6 +30,13 @@ COUNT_CATEGORY_LINES = f"""
 """
 
 
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make each table that the data folder has a view of the same name, for the length of the session."""
+    for name in TABLES:
+        if Folder(spark, table_path(data_dir, name)).exists():
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def declare_orders(spark: SparkSession, location: str) -> None:
     declare_table(spark, ORDERS_TABLE, TABLES["accepted_orders"], location)
 

@@ -13,6 +13,9 @@ from tests.support import DataFolder
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.driver.memory": "4g",
+        # Tests are many short queries, which end before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A half-hour offset with summer time shows any result that leans on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",

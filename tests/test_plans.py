@@ -1,13 +1,16 @@
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cartwheel.plans import dead_letter_repair, medallion, order_lifecycle, till_feed
 from cartwheel.plans import duckdb_sql as sql
-from cartwheel.plans import medallion, order_lifecycle
 from cartwheel.plans.medallion import Lakehouse
+from cartwheel.sources.tables import read_table
 from cartwheel.sources.topics import stream_topic
-from tests.support import assert_matches_sql, message, values
+from cartwheel.streaming.landing import message_dead_letters
+from tests.support import assert_matches_sql, at, message, values
 
 DUE_TIMES = ("order_processed_time", "delivered_time")
 
@@ -18,9 +21,9 @@ def test_gold_totals_match_their_sql(spark, any_data):
 
 def test_a_second_run_changes_no_table(spark, awkward_data, out_dir):
     medallion.medallion_end_to_end(spark, awkward_data, out_dir)
-    streamed = sorted(Path(out_dir).glob("lakehouse/*/*/table/**/*.parquet"))
+    streamed = sorted(Path(out_dir).glob("lakehouse/*/*_orders.parquet/**/*.parquet"))
     assert_matches_sql(medallion.medallion_end_to_end(spark, awkward_data, out_dir), sql.GOLD_TOTALS, awkward_data)
-    assert sorted(Path(out_dir).glob("lakehouse/*/*/table/**/*.parquet")) == streamed != []
+    assert sorted(Path(out_dir).glob("lakehouse/*/*_orders.parquet/**/*.parquet")) == streamed != []
 
 
 def test_a_rebuild_gives_the_same_counts(spark, any_data):
@@ -39,7 +42,7 @@ def test_runs_take_only_new_messages_until_a_reset(spark, data, folder):
 
     retired = Lakehouse(folder).reset()
     assert Lakehouse(folder).row_counts() == {"bronze": 0, "silver": 0, "series": 0}
-    assert retired.names() == ["bronze", "runs", "silver"]
+    assert retired.names() == ["accepted_orders.parquet", "landed_orders.parquet", "streams"]
     assert ingest() == [(offset, 1, silver_rows) for offset, _, silver_rows in traced]
 
 
@@ -61,3 +64,39 @@ def test_a_failing_live_stream_stops_the_chain(spark, data, out_dir, stop_publis
         order_lifecycle.order_lifecycle_chain_stream(spark, data.add(order_messages=[message(1)]), out_dir, live=True)
     assert spark.streams.active == []
     assert values(order_lifecycle.order_lifecycle_chain_stream(spark, data.path, out_dir), "msg_offset") == [1]
+
+
+def test_silver_holds_an_event_once_even_if_its_lowest_offset_comes_last(spark, data, folder):
+    lakehouse = Lakehouse(folder)
+    for offset in (9, 5, 7, 2):
+        data.add(order_messages=[message(offset, event_id="a")])
+        lakehouse.ingest(stream_topic(spark, data.path, "order_messages"))
+    assert values(lakehouse.silver(), "order_id") == ["o2"]
+    assert values(read_table(spark, lakehouse.generation.path, "accepted_orders"), "order_id") == ["o9"]
+
+
+def test_till_orders_come_back_from_the_topic_unchanged(spark, any_data):
+    assert_matches_sql(till_feed.till_orders_publish(spark, any_data), sql.PUBLISHED_TILL_ORDERS, any_data)
+
+
+def test_published_till_orders_reach_silver_once(spark, data, folder):
+    lines = [{"product_id": "item_1", "quantity": 2, "price": Decimal("1.25")}]
+    lakehouse = Lakehouse(folder / "lakehouse")
+    for event_ids in ("ab", "", "bc"):
+        sale = {"ingestion_time": at(), "payment_method": "CASH", "order_items": lines}
+        data.add(store_orders=[sale | {"event_id": name} for name in event_ids])
+        till_feed.till_orders_publish(spark, data.path, folder.path)
+        lakehouse.ingest(stream_topic(spark, (folder / "till_topic").path, "order_messages"))
+    traced = values(lakehouse.trace_messages(), "msg_offset", "event_id", "silver_rows")
+    assert traced == [(0, "a", 1), (1, "b", 1), (2, "b", 0), (3, "c", 1)]
+
+
+def test_undated_dead_letters_are_replayed_with_their_arrival(spark, any_data):
+    assert_matches_sql(dead_letter_repair.dead_letter_replay(spark, any_data), sql.REPAIRED_ORDERS, any_data)
+
+
+def test_a_replay_goes_on_from_the_stored_dead_letters(spark, data, out_dir):
+    message_dead_letters(spark, data.add(order_messages=[message(1, event_time="soon"), message(2)]), out_dir)
+    assert values(dead_letter_repair.dead_letter_replay(spark, data.path, out_dir), "msg_offset") == [1]
+    data.add(order_messages=[message(3, event_time=None)])
+    assert values(dead_letter_repair.dead_letter_replay(spark, data.path, out_dir), "msg_offset") == [1, 3]

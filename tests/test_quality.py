@@ -18,6 +18,7 @@ STATED_RESULTS = {
     catalog.catalog_dimension_publish: sql.NEWEST_READABLE_CATALOG,
     catalog.unknown_catalog_items: sql.UNLISTED_ITEMS,
     catalog.catalog_price_check: sql.PRICE_GAPS,
+    catalog.catalog_change_impact: sql.PENDING_CATALOG_CHANGES,
     conform.cart_orders_nest: sql.ORDERS_FROM_CARTS,
     conform.store_orders_conform: sql.ORDERS_FROM_TILLS,
     duplicates.order_events_dedup: sql.FIRST_ARRIVALS,
@@ -95,7 +96,7 @@ def test_a_merge_survives_a_stop_and_can_be_repeated(spark, data, folder, stop_p
     silver, incoming = merge.MergedOrders(folder), read_table(spark, data.path, "landed_orders")
     silver.store_history(read_table(spark, data.path, "accepted_orders"))
 
-    stop_publishing("orders/batch-1")
+    stop_publishing("orders/batch_id=1")
     with pytest.raises(OSError):
         silver.merge(incoming)
     assert values(silver.orders.read(), "city") == ["A"] * 3
@@ -122,7 +123,7 @@ def test_compaction_keeps_every_row_through_a_stop(spark, awkward_data, folder,
     one_day = compact_orders(table, [date(2025, 3, 1)])
     assert values(one_day, "event_date", "files_before", "files_after") == [(date(2025, 3, 1), 2, 1)]
 
-    stop_publishing("date-2025-03-03")
+    stop_publishing("event_date=2025-03-03")
     with pytest.raises(OSError):
         compact_orders(table)
     assert_same_rows(rows(table.read()), rows(orders) * 2)

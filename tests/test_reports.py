@@ -76,7 +76,7 @@ def test_daily_loads_go_on_after_a_stop_and_correct_old_windows(spark, data, out
     first = demand.order_series_upsert(spark, data.path, out_dir, last_day=date(2025, 3, 1))
     assert values(first) == [(at(0), 2, 1, date(2025, 3, 1))]
 
-    stop_publishing(f"batch-{(date(2025, 3, 4) - date(1970, 1, 1)).days}")
+    stop_publishing(f"batch_id={(date(2025, 3, 4) - date(1970, 1, 1)).days}")
     with pytest.raises(OSError):
         demand.order_series_upsert(spark, data.path, out_dir)
     assert values(demand.order_series_upsert(spark, data.path, out_dir)) == [(at(0), 4, 3, date(2025, 3, 4))]
