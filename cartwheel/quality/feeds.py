@@ -15,6 +15,7 @@ from cartwheel.sources.tables import read_table
 
 LATE_AFTER = 10 * MINUTE
 AUDITED_DELAY_MINUTES = (10, 60, 120, 1440)
+FRONTIER_BLOCK = 10 * SECOND
 
 
 def _stacked(frames: Mapping[str, DataFrame], label: str, *columns: str) -> DataFrame:
@@ -55,14 +56,13 @@ def ingestion_lags(feeds: Mapping[str, DataFrame]) -> DataFrame:
 def late_orders(orders: DataFrame, delay_minutes: Sequence[int] = AUDITED_DELAY_MINUTES) -> DataFrame:
     """Per arrival day and allowed delay, the orders older by more than the delay than one that arrived before them.
 
-    The frontier, the greatest event time so far, is a running maximum over the instants of arrival: within each
-    second, then over the seconds of each day, then over the days.
+    The frontier, the greatest event time so far, is a running maximum over the instants of arrival: within blocks
+    of ten seconds, then over the blocks of each day, then over the days.
     """
     arrivals = orders.where(F.col("event_time").isNotNull()).select(
         F.unix_micros("ingest_time").alias("position"), F.unix_micros("event_time").alias("value")
     )
-    instants = arrivals.groupBy("position").agg(F.max("value").alias("value"))
-    frontiers = max_before(instants, [SECOND, DAY // SECOND]).drop("value")
+    frontiers = max_before(arrivals, [FRONTIER_BLOCK, DAY // FRONTIER_BLOCK]).drop("value")
     behind = F.col("before") - F.col("value")
     per_delay = [
         F.struct(

@@ -17,8 +17,10 @@ from cartwheel.sources.tables import read_stored
 LIVE_INTERVAL = "2 seconds"
 
 # The settings below apply where the session does not choose otherwise.
-# State lives on the executors' disks rather than their heaps, and each batch uploads only its changes.
-STATE_SETTINGS = {
+STREAM_SETTINGS = {
+    # Without a class loader of its own, a stream reuses the code that other queries have compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # State lives on the executors' disks rather than their heaps, and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,7 +39,7 @@ LOCAL_PROGRESS_SETTINGS = {
 def start(writer: DataStreamWriter, progress: Folder, live: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", progress.path)
     writer = writer.trigger(processingTime=LIVE_INTERVAL) if live else writer.trigger(availableNow=True)
-    with _defaults(progress.spark, STATE_SETTINGS | (LOCAL_PROGRESS_SETTINGS if progress.is_local() else {})):
+    with _defaults(progress.spark, STREAM_SETTINGS | (LOCAL_PROGRESS_SETTINGS if progress.is_local() else {})):
         return writer.start()
 
 

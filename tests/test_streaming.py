@@ -22,7 +22,7 @@ from cartwheel.streaming import (
     validation,
 )
 from cartwheel.streaming import duckdb_sql as sql
-from cartwheel.streaming.runner import STATE_SETTINGS, start_appending
+from cartwheel.streaming.runner import start_appending
 from cartwheel.streaming.waiting import WaitingEvents
 from tests import brute_force
 from tests.support import (
@@ -241,6 +241,7 @@ def test_late_orders_correct_scores_without_retraining(spark, data, out_dir):
 
 
 def test_a_live_stream_takes_new_messages_and_leaves_the_session_as_it_was(spark, data, folder):
+    settings = spark.conf.getAll
     orders = landing.restamped_orders(stream_topic(spark, data.path, "order_messages"))
     query = start_appending(orders, folder / "table", folder / "progress", live=True)
     try:
@@ -252,7 +253,7 @@ def test_a_live_stream_takes_new_messages_and_leaves_the_session_as_it_was(spark
     finally:
         query.stop()
     assert values(spark.read.parquet((folder / "table").path), "msg_offset") == [1]
-    assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+    assert spark.conf.getAll == settings
 
 
 def test_the_console_is_given_only_new_messages(spark, data):
