@@ -16,9 +16,8 @@ from cartwheel.quality.compaction import compact_orders
 from cartwheel.reports import recent_orders, sql_access
 from cartwheel.schemas import KEYED_TOPIC
 from cartwheel.session import build_session
-from cartwheel.sources.batch_tables import BatchTable
+from cartwheel.sources.batch_tables import BatchTable, KeyedTable
 from cartwheel.sources.folders import Folder
-from cartwheel.sources.tables import read_table, table_folder
 from cartwheel.sources.topics import kafka_writer, stream_topic
 from cartwheel.streaming import landing, runner
 
@@ -28,11 +27,12 @@ OPTION_HELP = {
     "live": "keep running and take new rows every two seconds",
     "root": "the folder of the lakehouse",
     "source": "a data folder with order_messages, or kafka://host:port/topic",
+    "keys": "the table's key columns, separated by commas",
     "day": "a UTC day, as 2025-03-01",
     "first_day": "a UTC day, as 2025-03-01",
     "last_day": "a UTC day, as 2025-03-01",
     "run_time": "an ISO 8601 time; without an offset it is UTC",
-    "since": "an ISO 8601 time; without an offset it is UTC",
+    "since": "skip the messages that arrived up to this ISO 8601 time; without an offset it is UTC",
 }
 
 _CONVERTERS = {str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
@@ -45,14 +45,13 @@ def ingest(spark: SparkSession, root: str, source: str, live: bool = False) -> N
 
 def catalog(spark: SparkSession, root: str, files: str) -> DataFrame:
     """Publish the newest readable of some catalog files, each a JSON array of items, as the item dimension."""
-    dimension = table_folder(Lakehouse(Folder(spark, root)).generation, "item_catalog")
-    return publish_catalog(read_catalog_files(spark, files), dimension)
+    return publish_catalog(read_catalog_files(spark, files), Lakehouse(Folder(spark, root)).catalog_folder)
 
 
 def gold(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild the gold tables from silver and the published catalog."""
     lakehouse = Lakehouse(Folder(spark, root))
-    return lakehouse.publish_gold(read_table(spark, lakehouse.generation.path, "item_catalog"))
+    return lakehouse.publish_gold(lakehouse.catalog())
 
 
 def forecast(spark: SparkSession, root: str, lstm: bool = False) -> DataFrame:
@@ -91,9 +90,14 @@ def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
     return spark.sql(statement)
 
 
+def current(spark: SparkSession, table: str, keys: str) -> DataFrame:
+    """Read the current rows of a table that a job keeps up to date by key, even while the job runs."""
+    return KeyedTable.open(Folder(spark, table), keys.split(",")).read()
+
+
 def tail(spark: SparkSession, source: str, since: datetime | None = None, live: bool = False) -> None:
     """Print the decoded order messages that arrive after a moment, by default now."""
-    orders = landing.orders_since(stream_topic(spark, source, "order_messages"), since or datetime.now(UTC))
+    orders = landing.watched_orders(stream_topic(spark, source, "order_messages", since or datetime.now(UTC)))
     landing.start_printing(orders, live).awaitTermination()
 
 
@@ -119,7 +123,7 @@ def build_parser() -> argparse.ArgumentParser:
         members = commands.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
         for function in functions:
             _add_command(members, function)
-    for function in (sql, tail, forward):
+    for function in (sql, current, tail, forward):
         _add_command(commands, function)
     return parser
 

@@ -32,9 +32,9 @@ def moments_of(samples: DataFrame) -> Moments:
     return Moments(samples.agg(product_sums()).first()[0])
 
 
-def fit_and_store(samples: DataFrame, folder: Folder) -> DataFrame:
-    """Fit ordinary least squares, store one row per step and term, and return them. None unless the fit is unique."""
-    moments, rows = moments_of(samples), []
+def fit_and_store(moments: Moments, folder: Folder) -> DataFrame:
+    """Fit ordinary least squares, store one row per step and term, and return them; none unless the fit is unique."""
+    rows = []
     if moments.has_unique_fit():
         weights = moments.fit()
         rows = [
@@ -42,7 +42,7 @@ def fit_and_store(samples: DataFrame, folder: Folder) -> DataFrame:
             for step in range(HORIZON)
             for term, row in enumerate(_TERM_ROWS)
         ]
-    return replace_table(small_frame(samples.sparkSession, rows, STORED_MODEL).coalesce(1), folder)
+    return replace_table(small_frame(folder.spark, rows, STORED_MODEL).coalesce(1), folder)
 
 
 def load_weights(folder: Folder) -> np.ndarray | None:
@@ -104,7 +104,7 @@ def demand_forecast_report(spark: SparkSession, data_dir: str, out_dir: str | No
 def lag_forecaster_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and store linear models that predict each of the next three windows from the last six."""
     samples = filled_samples(slot_counts(read_table(spark, data_dir, "accepted_orders")))
-    return fit_and_store(samples, job_folder(spark, out_dir, "lag_model"))
+    return fit_and_store(moments_of(samples), job_folder(spark, out_dir, "lag_model"))
 
 
 def lag_forecaster_epochs(spark: SparkSession, data_dir: str) -> DataFrame:

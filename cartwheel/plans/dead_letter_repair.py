@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.quality.rules import parse_lines, with_reasons
 from cartwheel.session import job_folder
-from cartwheel.sources.tables import read_stored
+from cartwheel.sources.tables import paced_reader, read_stored
 from cartwheel.sources.topics import stream_topic
 from cartwheel.streaming.messages import decode_messages, faulty_messages
 from cartwheel.streaming.runner import run_chain, start_appending
@@ -28,7 +28,7 @@ def dead_letter_replay(
     dead, repaired = job_folder(spark, out_dir, "dead_letters"), job_folder(spark, out_dir, "repaired_orders")
     faulty = faulty_messages(stream_topic(spark, data_dir, "order_messages"))
     (dead / "table").create()
-    orders = repaired_orders(spark.readStream.schema(faulty.schema).parquet((dead / "table").path))
+    orders = repaired_orders(paced_reader(spark).schema(faulty.schema).parquet((dead / "table").path))
     stages = [
         lambda: start_appending(faulty, dead / "table", dead / "progress", live),
         lambda: start_appending(orders, repaired / "table", repaired / "progress", live),

@@ -14,6 +14,7 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
+from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame
@@ -22,9 +23,11 @@ from pyspark.sql.types import StructType
 
 from cartwheel.functions.times import utc_date
 from cartwheel.sources.folders import Folder
+from cartwheel.sources.tables import paced_reader
 
 COMPACTED_FILE_BYTES = 128 * 2**20
 DATES_COMPACTED_AT_ONCE = 16
+BATCHES_PER_SIZE_CHECK = 100
 
 _BATCH = "batch_id="
 _THROUGH = "through="
@@ -73,7 +76,7 @@ class BatchTable:
     def read_stream(self) -> DataFrame:
         """Every batch once, as it is published. Compaction does not show in the stream."""
         self.folder.create()
-        return self.folder.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/{_BATCH}*")
+        return paced_reader(self.folder.spark).schema(self.schema).parquet(f"{self.folder}/{_BATCH}*")
 
     def compact(self) -> None:
         """Rewrite the table into as few files as its size calls for, if it has more. Nothing is shuffled for that."""
@@ -123,6 +126,22 @@ class KeyedTable(BatchTable):
         super().__init__(folder, schema)
         self.keys = keys
 
+    @classmethod
+    def open(cls, folder: Folder, keys: list[str]) -> Self:
+        """A table that some job has written or is still writing, with the layout of its files."""
+        live = BatchTable(folder, StructType()).live_folders()
+        if not live:
+            raise FileNotFoundError(f"{folder} holds no batch yet.")
+        return cls(folder, folder.spark.read.parquet(live[-1].path).schema, keys)
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> None:
+        """Append a batch, and now and then compact if the changes outweigh the rest, which keeps rewriting cheap."""
+        self.append(changes, batch_id)
+        if (batch_id + 1) % BATCHES_PER_SIZE_CHECK == 0:
+            bulk, *changed = (sum(folder.file_sizes()) for folder in self.live_folders())
+            if sum(changed) >= bulk:
+                self.compact()
+
     def _rows_of(self, folders: list[Folder]) -> DataFrame:
         """Only the changes are grouped by key; the first folder, which holds the bulk, is just filtered by them."""
         bulk = self._scan(folders[:1])
@@ -168,7 +187,7 @@ class DatedTable:
 
     def read_stream(self) -> DataFrame:
         self.folder.create()
-        return self.folder.spark.readStream.schema(self.schema).parquet(f"{self.folder.path}/{_DATE}*/{_BATCH}*")
+        return paced_reader(self.folder.spark).schema(self.schema).parquet(f"{self.folder}/{_DATE}*/{_BATCH}*")
 
     def compact(self, dates: Iterable[date | None] | None = None) -> None:
         """Compact the given dates, or all, each in a job of its own."""

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from cartwheel.schemas import TABLES
 from cartwheel.sources.folders import Folder
 
+BATCH_BYTES_SETTING = "spark.cartwheel.maxBytesPerBatch"
+BATCH_BYTES = 256 * 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -26,11 +29,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _declared(spark.read, table_path(data_dir, name), name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream: first the files that are there, then those that are added."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
+    """The table as a stream: first the files that are there, then those that are added.
+
+    A stream that judges lateness needs the ``whole_backlog`` in one batch, as files follow no order of event time.
+    """
     table = table_folder(Folder(spark, data_dir), name)
     # A file stream refuses the plain path of a single file but accepts a pattern that matches it.
-    return _declared(spark.readStream, f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path, name)
+    path = f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path
+    return _declared(spark.readStream if whole_backlog else paced_reader(spark), path, name)
+
+
+def paced_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files that works off a backlog in batches of bounded size, saving its progress after each."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
 
 
 def _declared(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:

@@ -89,5 +89,6 @@ def fulfilment_join_stream(
 ) -> DataFrame:
     """Match the placed, processed and delivered streams into completed orders as their events arrive."""
     completed = CompletedOrders(job_folder(spark, out_dir, "completed_orders"))
-    completed.start(*[stream_table(spark, data_dir, name) for name in FEEDS], live).awaitTermination()
+    feeds = (stream_table(spark, data_dir, name, whole_backlog=True) for name in FEEDS)
+    completed.start(*feeds, live).awaitTermination()
     return completed.chains.read()

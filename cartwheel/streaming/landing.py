@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cartwheel.functions.times import EPOCH, MINUTE, in_utc, latest, shifted
+from cartwheel.functions.times import EPOCH, MINUTE, latest, shifted
 from cartwheel.session import job_folder
-from cartwheel.sources.tables import read_table
+from cartwheel.sources.tables import read_stored, read_table
 from cartwheel.sources.topics import stream_topic
 from cartwheel.streaming.messages import decode_messages, decode_older_messages, faulty_messages, spread
-from cartwheel.streaming.runner import start, stream_into_table
+from cartwheel.streaming.runner import run_chain, start, start_appending, stream_into_table
 
 RESTAMP_MINUTES = range(60)
 TAIL_SPAN = timedelta(minutes=120)
@@ -31,10 +31,9 @@ def raw_orders(messages: DataFrame) -> DataFrame:
     return decode_older_messages(messages).withColumn("ingest_time", F.current_timestamp())
 
 
-def orders_since(messages: DataFrame, since: datetime) -> DataFrame:
-    """The orders that arrived after a moment, with the time of handling. Earlier messages are never decoded."""
-    new = messages.where(F.col("arrived_at") > in_utc(since))
-    return decode_messages(new).withColumn("ingest_time", F.current_timestamp())
+def watched_orders(messages: DataFrame) -> DataFrame:
+    """Decoded orders with their own time and the time of handling."""
+    return decode_messages(messages).withColumn("ingest_time", F.current_timestamp())
 
 
 def start_printing(rows: DataFrame, live: bool = True, rows_per_batch: int = 100) -> StreamingQuery:
@@ -51,9 +50,11 @@ def bronze_ingest_stream(
     return stream_into_table(orders, job_folder(spark, out_dir, "bronze"), live)
 
 
-def raw_orders_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False) -> DataFrame:
+def raw_orders_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False, since: datetime | None = None
+) -> DataFrame:
     """Land order messages in a raw table under the older layout, adding the time of ingestion."""
-    orders = raw_orders(stream_topic(spark, data_dir, "order_messages"))
+    orders = raw_orders(stream_topic(spark, data_dir, "order_messages", since))
     return stream_into_table(orders, job_folder(spark, out_dir, "raw"), live)
 
 
@@ -66,13 +67,23 @@ def message_dead_letters(
 
 
 def console_order_tail(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    live: bool = False,
+    since: datetime | None = None,
+    echo: bool = False,
 ) -> DataFrame:
-    """Capture what a watcher of new order messages sees, skipping the topic's history.
+    """Watch only new order messages, skipping the topic's history, and keep them decoded.
 
-    ``since`` defaults to two hours before the latest arrival. To watch on the console instead, pass
-    ``orders_since`` to ``start_printing``, as the ``tail`` command does.
+    With ``echo`` they are also printed as they come. ``since`` defaults to two hours before the latest arrival in
+    the data folder; earlier messages are never decoded.
     """
     since = since or (latest(read_table(spark, data_dir, "order_messages"), "arrived_at") or EPOCH) - TAIL_SPAN
-    orders = orders_since(stream_topic(spark, data_dir, "order_messages"), since)
-    return stream_into_table(orders, job_folder(spark, out_dir, "tail"))
+    orders = watched_orders(stream_topic(spark, data_dir, "order_messages", since))
+    folder = job_folder(spark, out_dir, "tail")
+    stages = [lambda: start_appending(orders, folder / "table", folder / "progress", live)]
+    if echo:
+        stages.append(lambda: start_printing(orders, live))
+    run_chain(stages, live)
+    return read_stored(folder / "table", orders.schema)

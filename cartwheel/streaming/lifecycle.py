@@ -4,6 +4,8 @@ They stamp each order with the times at which it is due to be packed and at the
 reported later, in the store and rider feeds.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,18 +57,18 @@ def start_store(placed_messages: DataFrame, folder: Folder, live: bool = False)
 
 
 def processed_orders_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False, since: datetime | None = None
 ) -> DataFrame:
     """The store's stream: decode placed orders, give each a processing time and append it to the processed table."""
-    orders = processed_orders(stream_topic(spark, data_dir, "order_messages"))
+    orders = processed_orders(stream_topic(spark, data_dir, "order_messages", since))
     return stream_into_table(orders, job_folder(spark, out_dir, "processed"), live)
 
 
 def delivered_orders_stream(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False, since: datetime | None = None
 ) -> DataFrame:
     """The riders' stream: decode processed orders, give each a delivery time and append it to the delivered table."""
-    orders = delivered_orders(stream_topic(spark, data_dir, "processed_messages"))
+    orders = delivered_orders(stream_topic(spark, data_dir, "processed_messages", since))
     return stream_into_table(orders, job_folder(spark, out_dir, "delivered"), live)
 
 

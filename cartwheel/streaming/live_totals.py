@@ -54,7 +54,7 @@ def order_series_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
 ) -> DataFrame:
     """Keep live five-minute order counts, emitting each window once it is ten minutes old."""
-    windows = closed_windows(stream_table(spark, data_dir, "accepted_orders"))
+    windows = closed_windows(stream_table(spark, data_dir, "accepted_orders", whole_backlog=True))
     return stream_into_table(windows, job_folder(spark, out_dir, "live_series"), live)
 
 

@@ -91,6 +91,7 @@ def overdue_orders_stream(
 ) -> DataFrame:
     """Raise an alert for each order that is not delivered within 17 minutes of being placed."""
     overdue = OverdueAlerts(job_folder(spark, out_dir, "overdue_orders"))
-    feeds = (stream_table(spark, data_dir, name) for name in ("accepted_orders", "delivery_events"))
-    overdue.start(*feeds, live).awaitTermination()
+    orders = stream_table(spark, data_dir, "accepted_orders", whole_backlog=True)
+    deliveries = stream_table(spark, data_dir, "delivery_events", whole_backlog=True)
+    overdue.start(orders, deliveries, live).awaitTermination()
     return overdue.alerts.read()

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cartwheel.session import runs_on_one_machine
 from cartwheel.sources.batch_tables import KeyedTable
 from cartwheel.sources.folders import Folder
 from cartwheel.sources.tables import read_stored
@@ -39,7 +40,13 @@ LOCAL_PROGRESS_SETTINGS = {
 def start(writer: DataStreamWriter, progress: Folder, live: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", progress.path)
     writer = writer.trigger(processingTime=LIVE_INTERVAL) if live else writer.trigger(availableNow=True)
-    with _defaults(progress.spark, STREAM_SETTINGS | (LOCAL_PROGRESS_SETTINGS if progress.is_local() else {})):
+    spark, settings = progress.spark, dict(STREAM_SETTINGS)
+    if progress.is_local():
+        settings |= LOCAL_PROGRESS_SETTINGS
+    if runs_on_one_machine(spark):
+        # Adaptive execution cannot merge the partitions of a state, and each opens a store of its own.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _defaults(spark, settings):
         return writer.start()
 
 
@@ -64,7 +71,7 @@ def stream_into_table(rows: DataFrame, folder: Folder, live: bool = False) -> Da
 def stream_into_keyed_table(changes: DataFrame, keys: list[str], folder: Folder, live: bool = False) -> DataFrame:
     """Keep a streaming aggregate as a table with one row per key and, once the stream has ended, return the table."""
     table = KeyedTable(folder / "table", changes.schema, keys)
-    start_batches(changes, table.append, folder / "progress", live).awaitTermination()
+    start_batches(changes, table.upsert, folder / "progress", live).awaitTermination()
     return table.read()
 
 

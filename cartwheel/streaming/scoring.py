@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.forecasting.least_squares import predicted
 from cartwheel.forecasting.samples import INPUTS, filled_samples
-from cartwheel.forecasting.shared_models import fit_and_store, load_weights
+from cartwheel.forecasting.shared_models import fit_and_store, load_weights, moments_of
 from cartwheel.functions.times import EPOCH, SLOT, latest, midnight, shifted, slot_of, slot_start
 from cartwheel.operators.series import slot_counts
 from cartwheel.session import job_folder
@@ -36,20 +36,22 @@ def window_forecasts(orders: DataFrame, weights: np.ndarray, since: datetime) ->
     )
 
 
-def prepare_model(history: DataFrame, models: Folder) -> tuple[Folder, datetime]:
-    """The stored model and the midnight before which it was trained.
+def prepare_model(history: DataFrame, models: Folder) -> tuple[np.ndarray, datetime] | None:
+    """The stored model's weights and the midnight before which it was trained; None while no fit is unique.
 
-    The first run trains it on the days before that of the latest order. Later runs find it and keep it, so a
-    restarted stream goes on scoring with the same weights.
+    The first run that can trains it on the days before that of the latest order. Later runs find it and keep it,
+    so a restarted stream goes on scoring with the same weights.
     """
     if not models.names():
         cut = midnight(latest(history, "event_time") or EPOCH)
-        samples = filled_samples(slot_counts(history)).where(slot_start("slot") < cut)
+        moments = moments_of(filled_samples(slot_counts(history)).where(slot_start("slot") < cut))
+        if not moments.has_unique_fit():
+            return None
         with models.staging() as staged:
-            fit_and_store(samples, staged)
+            fit_and_store(moments, staged)
             staged.publish_as(models / f"{_MODEL}{cut.date()}")
     day = models.suffixes(_MODEL)[-1]
-    return models / f"{_MODEL}{day}", midnight(datetime.fromisoformat(day))
+    return load_weights(models / f"{_MODEL}{day}"), midnight(datetime.fromisoformat(day))
 
 
 def forecast_scoring_stream(
@@ -57,9 +59,8 @@ def forecast_scoring_stream(
 ) -> DataFrame:
     """Score the live order stream with a stored forecaster, giving the next 15 minutes after every window."""
     folder = job_folder(spark, out_dir, "live_forecasts")
-    model, since = prepare_model(read_table(spark, data_dir, "accepted_orders"), folder / "models")
-    weights = load_weights(model)
-    if weights is None:
+    model = prepare_model(read_table(spark, data_dir, "accepted_orders"), folder / "models")
+    if model is None:
         return small_frame(spark, [], FORECAST)
-    forecasts = window_forecasts(stream_table(spark, data_dir, "accepted_orders"), weights, since)
+    forecasts = window_forecasts(stream_table(spark, data_dir, "accepted_orders"), *model)
     return stream_into_keyed_table(forecasts, ["time"], folder, live)

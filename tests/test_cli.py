@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from cartwheel import cli, jobs
-from tests.support import at, message, order, values
+from tests.support import at, delivered, message, order, packed, values
 
 
 @pytest.fixture
@@ -59,3 +59,12 @@ def test_a_lakehouse_from_messages_to_forecast_and_reset(run, data, out_dir, tmp
 
     assert status["data folder"] in run("lakehouse", "reset", out_dir)
     assert "bronze: 0" in run("lakehouse", "status", out_dir)
+    run("lakehouse", "ingest", out_dir, data.path)
+    assert "Dairy" in run("lakehouse", "gold", out_dir)
+
+
+def test_a_live_table_is_read_by_its_keys(run, data, out_dir):
+    for report in ({"processing_events": [packed("a", at())]}, {"delivery_events": [delivered("a", at(9))]}):
+        run("run", "order_status_stream", data.add(**report), "--out-dir", out_dir)
+    shown = run("current", f"{out_dir}/order_status/table", "order_id")
+    assert "DELIVERED" in shown and "PACKED" not in shown

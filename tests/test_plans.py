@@ -100,3 +100,17 @@ def test_a_replay_goes_on_from_the_stored_dead_letters(spark, data, out_dir):
     assert values(dead_letter_repair.dead_letter_replay(spark, data.path, out_dir), "msg_offset") == [1]
     data.add(order_messages=[message(3, event_time=None)])
     assert values(dead_letter_repair.dead_letter_replay(spark, data.path, out_dir), "msg_offset") == [1, 3]
+
+
+def test_live_layers_pass_a_new_message_on_to_silver(spark, data, folder):
+    lakehouse = Lakehouse(folder)
+    messages = stream_topic(spark, data.path, "order_messages")
+    streams = [lakehouse.start_bronze(messages, live=True), lakehouse.start_silver(live=True)]
+    try:
+        data.add(order_messages=[message(1), message(2, payment_method=None)])
+        for stream in streams:
+            stream.processAllAvailable()
+        assert values(lakehouse.silver(), "msg_offset") == [1]
+    finally:
+        for stream in streams:
+            stream.stop()

@@ -4,20 +4,22 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.forecasting import local_models, samples
 from cartwheel.fulfilment import events, progress, zones
 from cartwheel.quality import duplicates, merge, rules
 from cartwheel.reports import cities, customers, items, recent_orders
 from cartwheel.sources.tables import read_table
+from cartwheel.sources.topics import stream_topic
 from cartwheel.streaming import landing
 from tests.support import at
 
 
 @pytest.fixture
 def plan_of(capsys):
-    def explain(frame: DataFrame) -> str:
-        frame.explain("formatted")
+    def explain(planned: DataFrame | StreamingQuery) -> str:
+        planned.explain("formatted" if isinstance(planned, DataFrame) else False)
         return capsys.readouterr().out
 
     return explain
@@ -39,9 +41,15 @@ def test_counting_lines_reads_one_field_of_them_and_makes_no_row_per_line(plan_o
     assert "Generate" not in operators(plan)
 
 
-def test_time_bounds_reach_the_scan(spark, given_data, plan_of, orders):
+def test_the_look_back_reaches_the_scan(plan_of, orders):
     assert "GreaterThanOrEqual(event_time," in plan_of(recent_orders.recent_orders(orders, at()))
-    assert "GreaterThan(arrived_at," in plan_of(landing.orders_since(read_table(spark, given_data, "order_messages"), at()))
+
+
+def test_a_topic_skips_its_history_in_the_scan(spark, given_data, plan_of):
+    orders = landing.watched_orders(stream_topic(spark, given_data, "order_messages", since=at(10**6)))
+    query = landing.start_printing(orders, live=False)
+    query.awaitTermination()
+    assert "GreaterThan(arrived_at," in plan_of(query)
 
 
 def test_validation_parses_each_line_in_one_place_and_shuffles_nothing(spark, given_data, plan_of):

@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cartwheel.reports.sql_access import sql_order_lines
@@ -10,7 +11,7 @@ from cartwheel.session import materialize, shared_folder
 from cartwheel.sources import batch_tables
 from cartwheel.sources.batch_tables import BatchTable, DatedTable, KeyedTable
 from cartwheel.sources.tables import read_table, small_frame, stream_table, table_folder
-from cartwheel.sources.topics import from_kafka_records, kafka_options
+from cartwheel.sources.topics import from_kafka_records, kafka_options, kafka_start
 from cartwheel.streaming.runner import stream_into_table
 from tests.support import assert_same_rows, at, rows, values
 
@@ -40,6 +41,21 @@ def test_the_newest_row_of_a_key_counts_before_and_after_compaction(spark, folde
     assert dict(values(table.read())) == dict(expected) | {"b": 4}
 
 
+def test_a_keyed_table_compacts_itself_once_the_changes_outweigh_the_rest(spark, folder, monkeypatch):
+    monkeypatch.setattr(batch_tables, "BATCHES_PER_SIZE_CHECK", 1)
+    table, live = KeyedTable(folder, "id bigint, version int", ["id"]), []
+    for batch_id, changed in enumerate((5000, 10, 6000)):
+        table.upsert(spark.range(changed, numPartitions=1).withColumn("version", F.lit(batch_id)), batch_id)
+        live.append(len(table.live_folders()))
+    assert live == [1, 2, 1]
+    assert values(table.read().groupBy("version").count()) == [(2, 6000)]
+
+
+def test_a_column_named_like_a_partition_is_refused(spark, folder):
+    with pytest.raises(AnalysisException, match="batch_id"):
+        BatchTable(folder, "batch_id bigint").append_next(spark.range(1).toDF("batch_id"))
+
+
 def test_a_stream_over_a_dated_table_does_not_see_compaction(spark, folder):
     schema = "event_time timestamp, batch int"
     table = DatedTable(folder / "orders", schema)
@@ -104,6 +120,11 @@ def test_kafka_addresses():
     }
 
 
+def test_kafka_starts_at_the_earliest_message_or_at_a_moment():
+    assert kafka_start(None) == {"startingOffsets": "earliest"}
+    assert kafka_start(at(0, 1999))["startingTimestamp"] == "1740787200001"
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 

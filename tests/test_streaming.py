@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartwheel.functions.times import slot_time
+from cartwheel.sources.tables import BATCH_BYTES_SETTING
 from cartwheel.sources.topics import stream_topic
 from cartwheel.streaming import (
     chains,
@@ -258,6 +259,35 @@ def test_a_live_stream_takes_new_messages_and_leaves_the_session_as_it_was(spark
 
 def test_the_console_is_given_only_new_messages(spark, data):
     data.add(order_messages=[message(1), message(2) | {"arrived_at": at(0, 1)}])
-    query = landing.start_printing(landing.orders_since(stream_topic(spark, data.path, "order_messages"), at()), False)
+    orders = landing.watched_orders(stream_topic(spark, data.path, "order_messages", since=at()))
+    query = landing.start_printing(orders, live=False)
     query.awaitTermination()
     assert query.lastProgress.sink.numOutputRows == 1
+
+
+@pytest.mark.parametrize(
+    "job", [landing.raw_orders_stream, lifecycle.processed_orders_stream, lifecycle.delivered_orders_stream]
+)
+def test_a_stream_can_skip_the_history_of_its_topic(spark, data, job):
+    messages = [message(1), message(2) | {"arrived_at": at(0, 1)}]
+    data.add(order_messages=messages, processed_messages=messages)
+    assert values(job(spark, data.path, since=at()), "msg_offset") == [2]
+
+
+def test_a_backlog_is_cut_into_batches_unless_lateness_is_judged(spark, data, out_dir):
+    for minutes in (60, 30, 0):
+        data.add(order_messages=[message(minutes)], accepted_orders=[order(event_time=at(minutes))])
+    spark.conf.set(BATCH_BYTES_SETTING, "1")
+    try:
+        assert values(landing.bronze_ingest_stream(spark, data.path, out_dir), "msg_offset") == [0, 30, 60]
+        assert values(live_totals.order_series_stream(spark, data.path), "time") == [at(0), at(30)]
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    assert Path(out_dir, "bronze/progress/commits/2").exists()
+
+
+def test_scoring_starts_once_there_is_enough_history(spark, data, out_dir):
+    assert scoring.forecast_scoring_stream(spark, data.add(accepted_orders=[order()]), out_dir).isEmpty()
+    minutes = np.random.default_rng(3).integers(-300, 0, 200).tolist()
+    data.add(accepted_orders=[order(event_time=at(minute)) for minute in minutes])
+    assert values(scoring.forecast_scoring_stream(spark, data.path, out_dir), "time") == [at(0)]
