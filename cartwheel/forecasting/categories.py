@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.forecasting.samples import INPUTS
+from cartwheel.forecasting.samples import INPUTS, burst_limit
 from cartwheel.functions.columns import floor_div, total
 from cartwheel.functions.times import EPOCH, HOUR, latest, period_of, period_start, slot_of, slot_start
 from cartwheel.operators.series import sliding_runs, with_time_and_keys
@@ -41,34 +41,49 @@ def forecast_day(orders: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
     """
     number = (day - EPOCH.date()).days
     hourly = _category_units(with_time_and_keys(orders), catalog, period=period_of("event_time", HOUR))
-    sold_on = floor_div("period", HOURS)
-    earlier = sold_on < number
-    by_hour = hourly.groupBy("category", F.pmod("period", F.lit(HOURS)).alias("clock")).agg(
+    past, sold, same_hour = F.col("past"), F.col("sold"), Window.partitionBy("clock")
+    common_share = F.zeroifnull(F.try_divide(F.sum(past).over(same_hour), F.sum(sold).over(same_hour)))
+    share = (past + PROFILE_UNITS * common_share) / (sold + PROFILE_UNITS)
+    return (
+        _units_by_clock(hourly, number)
+        .withColumn("sold", F.sum(past).over(Window.partitionBy("category")))
+        .select(
+            "category",
+            period_start(F.col("clock") + number * HOURS, HOUR).alias("hour"),
+            "actual_units",
+            (sold / F.col("days") * share).alias("predicted_units"),
+        )
+    )
+
+
+def _units_by_clock(hourly: DataFrame, day: int) -> DataFrame:
+    """For every hour on the clock and category sold before the day: its ``days``, ``past`` and actual units.
+
+    An hour's busiest day counts only as far as the other days make it credible.
+    """
+    sold_on, value = floor_div("period", HOURS), F.col("value")
+    earlier = sold_on < day
+    by_clock = hourly.groupBy("category", F.pmod("period", F.lit(HOURS)).alias("clock")).agg(
         F.struct(
-            F.greatest(F.sum(F.when(earlier, F.col("value"))), F.lit(0)).alias("past"),
-            F.sum(F.when(sold_on == number, F.col("value"))).alias("actual"),
+            F.sum(F.when(earlier, value)).alias("all_days"),
+            F.max(F.when(earlier, value)).alias("busiest"),
+            F.sum(F.when(sold_on == day, value)).alias("actual"),
         ).alias("units"),
         F.min(F.when(earlier, sold_on)).alias("first_day"),
     )
-    every_hour = (
-        by_hour.groupBy("category")
+    units, days = F.col("units")[F.col("clock")], F.col("days")
+    others = units["all_days"] - units["busiest"]
+    past = others + F.least(units["busiest"], burst_limit(F.try_divide(others, days - 1)))
+    return (
+        by_clock.groupBy("category")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("clock", "units"))).alias("units"),
-            F.sum("units.past").alias("sold"),
-            F.min("first_day").alias("first_day"),
+            (day - F.min("first_day")).alias("days"),
         )
-        .where(F.col("first_day").isNotNull())
+        .where(days.isNotNull())
         .withColumn("clock", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
-    )
-    units, sold, same_hour = F.col("units")[F.col("clock")], F.col("sold"), Window.partitionBy("clock")
-    past = F.zeroifnull(units["past"])
-    common_share = F.zeroifnull(F.try_divide(F.sum(past).over(same_hour), F.sum(sold).over(same_hour)))
-    share = (past + PROFILE_UNITS * common_share) / (sold + PROFILE_UNITS)
-    return every_hour.select(
-        "category",
-        period_start(F.col("clock") + number * HOURS, HOUR).alias("hour"),
-        F.zeroifnull(units["actual"]).alias("actual_units"),
-        (sold / (number - F.col("first_day")) * share).alias("predicted_units"),
+        .withColumns({"past": F.greatest(past, F.lit(0)), "actual_units": F.zeroifnull(units["actual"])})
+        .drop("units")
     )
 
 

@@ -4,7 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.forecasting.least_squares import fitted, predicted, product_sums
-from cartwheel.forecasting.samples import HORIZON, INPUTS, ZONE, filled_samples, inputs, latest_inputs, targets
+from cartwheel.forecasting.samples import (
+    HORIZON,
+    INPUTS,
+    ZONE,
+    burst_limit,
+    filled_samples,
+    inputs,
+    latest_inputs,
+    targets,
+)
 from cartwheel.functions.columns import floor_div
 from cartwheel.functions.times import SLOTS_PER_DAY, slot_start
 from cartwheel.operators.series import slot_counts
@@ -14,6 +23,9 @@ from cartwheel.sources.tables import read_table
 # The weight penalty gives every series a unique fit, even one that is nearly all zeros.
 PENALTY = 1.0
 
+# The quantile of a city's counts that stands for a busy but ordinary window.
+BUSY_QUANTILE = 0.9
+
 
 def forecast_zones(counts: DataFrame) -> DataFrame:
     """The next three windows of every zone that has a sample, from ridge regression on its own series."""
@@ -44,28 +56,43 @@ def backtest_cities(orders: DataFrame, days: int = 3) -> DataFrame:
     last_day = (counts.agg(F.max("slot")).first()[0] or 0) // SLOTS_PER_DAY
     replayed = list(range(last_day - days + 1, last_day + 1))
     samples = filled_samples(counts, ["city"], shared_end=True)
-    models = (
-        samples.withColumn("day", F.explode(F.lit(replayed)))
-        .where(F.col("slot") < F.col("day") * SLOTS_PER_DAY)
-        .groupBy("city", "day")
-        .agg(product_sums().alias("sums"))
-        .select("city", "day", fitted(F.col("sums"), PENALTY).alias("weights"))
-    )
     first_target = F.col("slot") - (HORIZON - 1)
     weights = F.coalesce("weights", F.array_repeat(F.lit([0.0] + [1 / INPUTS] * INPUTS), HORIZON))
     return (
         samples.withColumn("day", floor_div(first_target, SLOTS_PER_DAY))
         .where(F.col("day") >= replayed[0])
-        .join(models, ["city", "day"], "left")
+        .join(_city_models(counts, samples, replayed), ["city", "day"], "left")
         .select(
             "city",
             slot_start(first_target).alias("time"),
             targets().alias("actual"),
-            predicted(weights, inputs()).alias("predicted"),
+            predicted(weights, F.transform(inputs(), lambda count: F.least(count, "limit"))).alias("predicted"),
         )
     )
 
 
+def _city_models(counts: DataFrame, samples: DataFrame, days: list[int]) -> DataFrame:
+    """Per city and day, from the days before it: the ``limit`` of a credible count, and ``weights``.
+
+    One burst, such as an order that was re-sent thousands of times, would outweigh all other samples in a least
+    squares fit. So only samples within the limit train the model.
+    """
+    is_earlier = F.col("slot") < F.col("day") * SLOTS_PER_DAY
+    limits = (
+        counts.withColumn("day", F.explode(F.lit(days)))
+        .where(is_earlier)
+        .groupBy("city", "day")
+        .agg(burst_limit(F.percentile("value", BUSY_QUANTILE)).alias("limit"))
+    )
+    return (
+        samples.join(limits, "city")
+        .where(is_earlier & (F.array_max("run") <= F.col("limit")))
+        .groupBy("city", "day", "limit")
+        .agg(product_sums().alias("sums"))
+        .select("city", "day", "limit", fitted(F.col("sums"), PENALTY).alias("weights"))
+    )
+
+
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a forecaster for every zone and predict its orders for the next 15 minutes."""
     return forecast_zones(slot_counts(read_table(spark, data_dir, "accepted_orders"), *ZONE))

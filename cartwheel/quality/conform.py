@@ -8,20 +8,25 @@ from cartwheel.sources.tables import read_table
 
 
 def orders_from_carts(cart_lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Priced orders with a sorted list of lines, a count and a total. Unlisted items stay, without a price."""
-    line_total = F.col("line_total")
+    """Priced orders with a sorted list of lines, a count and a total. Unlisted items stay, without a price.
+
+    Copies of a line travel and are sorted as one row with a count; they are written out only in the final list.
+    """
+    line_total, copies = F.col("line_total"), F.col("copies")
     priced = (
         cart_lines.where(F.col("order_id").isNotNull())
+        .groupBy("order_id", "line_no", "item_id", "quantity")
+        .agg(F.count("*").cast("int").alias("copies"))
         .join(catalog.select("item_id", F.col("price").alias("unit_price")), "item_id", "left")
         .withColumn("line_total", F.col("quantity").cast("long") * F.col("unit_price"))
     )
     line = F.struct("item_id", "quantity", "unit_price", line_total).alias("line")
-    in_order = F.struct(nulls_last("line_no", "item_id", "quantity"), line)
+    in_order = F.sort_array(F.collect_list(F.struct(nulls_last("line_no", "item_id", "quantity"), line, copies)))
     return priced.groupBy("order_id").agg(
-        F.sort_array(F.collect_list(in_order))["line"].alias("items"),
-        F.count("*").cast("int").alias("item_count"),
-        total(line_total).alias("order_amount"),
-        F.count_if(line_total.isNull()).cast("int").alias("unpriced_lines"),
+        F.flatten(F.transform(in_order, lambda entry: F.array_repeat(entry["line"], entry["copies"]))).alias("items"),
+        F.sum(copies).cast("int").alias("item_count"),
+        total(line_total * copies).alias("order_amount"),
+        total(F.when(line_total.isNull(), copies)).cast("int").alias("unpriced_lines"),
     )
 
 
