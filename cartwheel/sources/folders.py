@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -52,6 +52,13 @@ class Folder:
     def file_sizes(self) -> list[int]:
         return [status.getLen() for status in self._entries().values()]
 
+    def parquet_shape(self) -> tuple[int, int]:
+        """The rows and the row groups of the Parquet file at this path, from its footer."""
+        parquet = self.spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._location, self._file_system.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRecordCount(), reader.getRowGroups().size()
+
     def publish_as(self, target: "Folder") -> None:
         """Make this folder's content appear at ``target`` in one step. A target that exists is left as it is."""
         if target.exists():

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -15,6 +15,10 @@ from cartwheel.sources.folders import Folder
 BATCH_BYTES_SETTING = "spark.cartwheel.maxBytesPerBatch"
 BATCH_BYTES = 256 * 2**30
 
+# In these tables, decoding a row's JSON costs several times as much as shuffling the row.
+_JSON_TABLES = ("order_messages", "processed_messages", "landed_orders")
+_JSON_ROWS_PER_TASK = 5000
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -26,7 +30,8 @@ def table_folder(data_folder: Folder, name: str) -> Folder:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The declared columns of a table. It may have more, and may be partitioned by any."""
-    return _declared(spark.read, table_path(data_dir, name), name)
+    table = table_folder(Folder(spark, data_dir), name)
+    return _prepared(spark.read.schema(TABLES[name]).parquet(table.path), table, name)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
@@ -37,7 +42,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: b
     table = table_folder(Folder(spark, data_dir), name)
     # A file stream refuses the plain path of a single file but accepts a pattern that matches it.
     path = f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path
-    return _declared(spark.readStream if whole_backlog else paced_reader(spark), path, name)
+    reader = spark.readStream if whole_backlog else paced_reader(spark)
+    return _prepared(reader.schema(TABLES[name]).parquet(path), table, name)
 
 
 def paced_reader(spark: SparkSession) -> DataStreamReader:
@@ -45,10 +51,17 @@ def paced_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
 
 
-def _declared(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
-    schema = StructType.fromDDL(TABLES[name])
-    frame = reader.schema(schema).parquet(path)
-    return frame if frame.columns == schema.names else frame.select(schema.names)
+def _prepared(frame: DataFrame, table: Folder, name: str) -> DataFrame:
+    """The declared columns. JSON from one file that cannot be split far enough is dealt out to the idle cores."""
+    declared = StructType.fromDDL(TABLES[name]).names
+    if frame.columns != declared:
+        frame = frame.select(declared)
+    if name in _JSON_TABLES and table.is_file():
+        rows, row_groups = table.parquet_shape()
+        tasks = min(rows // _JSON_ROWS_PER_TASK, table.spark.sparkContext.defaultParallelism)
+        if tasks > 2 * row_groups:
+            frame = frame.repartition(tasks)
+    return frame
 
 
 def read_stored(folder: Folder, schema: StructType | str) -> DataFrame:
