@@ -1,4 +1,4 @@
-"""The series and samples as plain DuckDB SQL. The tests compare the jobs with these and fit their own models to them."""
+"""The series and samples as plain DuckDB SQL. The tests compare the jobs with these and fit models to them."""
 
 from cartwheel.reports.duckdb_sql import ORDER_LINES, ORDER_SERIES
 
@@ -64,7 +64,8 @@ UNUSUAL_HALF_HOURS = """
     ),
     half_hours AS (
         SELECT city, time + INTERVAL 5 MINUTES AS window_end, sum(coalesce(n, 0)) OVER last_six AS order_count
-        FROM (SELECT city, unnest(generate_series(min(time), (SELECT max(time) FROM counts), INTERVAL 5 MINUTES)) AS time
+        FROM (SELECT city,
+                     unnest(generate_series(min(time), (SELECT max(time) FROM counts), INTERVAL 5 MINUTES)) AS time
               FROM counts GROUP BY city)
         LEFT JOIN counts USING (city, time)
         WINDOW last_six AS (PARTITION BY city ORDER BY time ROWS 5 PRECEDING) QUALIFY count(*) OVER last_six = 6

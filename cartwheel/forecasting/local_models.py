@@ -40,9 +40,8 @@ def forecast_zones(counts: DataFrame) -> DataFrame:
         )
         .withColumn("weights", fitted(F.col("sums"), PENALTY))
     )
-    step = F.col("index") + 1
-    forecasts = zones.select("*", F.posexplode(predicted(F.col("weights"), F.col("window"))).alias("index", "predicted"))
-    return forecasts.select(
+    step, forecasts = F.col("index") + 1, predicted(F.col("weights"), F.col("window"))
+    return zones.select("*", F.posexplode(forecasts).alias("index", "predicted")).select(
         *ZONE, step.alias("step"), slot_start(F.col("last_slot") + step).alias("time"), "samples", "predicted"
     )
 

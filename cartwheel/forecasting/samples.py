@@ -54,17 +54,15 @@ def unfilled_samples(counts: DataFrame) -> DataFrame:
 
     Besides ``run`` and ``slot`` each has ``sample_index`` and ``slots``, the slots of its nine counts.
     """
-    windows = counts.select(
-        F.col("slot").alias("position"), F.lit(1).alias("value"), F.struct("slot", "value").alias("window")
-    )
-    index = F.col("before")
+    windows = counts.select(F.col("slot").alias("position"), F.lit(1).alias("value"), F.col("value").alias("orders"))
+    index, window = F.col("before"), F.struct("position", "orders").alias("window")
     return (
-        sum_before(windows, [SLOTS_PER_DAY])
-        .select("window", F.explode(F.sequence(index - (SPAN - 1), index)).alias("sample_index"))
+        sum_before(windows, [SLOTS_PER_DAY], F.sum("orders").alias("orders"))
+        .select(window, F.explode(F.sequence(index - (SPAN - 1), index)).alias("sample_index"))
         .groupBy("sample_index")
         .agg(F.sort_array(F.collect_list("window")).alias("windows"))
         .where(F.size("windows") == SPAN)
-        .select("sample_index", F.col("windows.value").alias("run"), F.col("windows.slot").alias("slots"))
+        .select("sample_index", F.col("windows.orders").alias("run"), F.col("windows.position").alias("slots"))
         .withColumn("slot", F.col("slots")[SPAN - 1])
     )
 

@@ -28,8 +28,10 @@ OUTCOME_FUNNEL = f"""
            count(*) FILTER ('RETURNED' IN by_rider) AS returned,
            count(*) FILTER (by_store IS NULL AND by_rider IS NULL) AS silent
     FROM ({PLACED_ORDERS})
-    LEFT JOIN (SELECT order_id, list(processing_status) AS by_store FROM processing_events GROUP BY ALL) USING (order_id)
-    LEFT JOIN (SELECT order_id, list(delivery_status) AS by_rider FROM delivery_events GROUP BY ALL) USING (order_id)
+    LEFT JOIN (SELECT order_id, list(processing_status) AS by_store
+               FROM processing_events GROUP BY ALL) USING (order_id)
+    LEFT JOIN (SELECT order_id, list(delivery_status) AS by_rider
+               FROM delivery_events GROUP BY ALL) USING (order_id)
     GROUP BY ALL
 """
 
@@ -86,3 +88,22 @@ LABELLED_RIDES = f"""
     FROM ({PLACED_ORDERS}) JOIN delivery_events USING (order_id)
     WHERE delivery_status = 'DELIVERED' AND delivery_time_minutes BETWEEN 1 AND 240 GROUP BY order_id, placed_time
 """
+
+TIME_BREAKDOWN = f"""
+    WITH timed AS (
+        SELECT *, processing_seconds >= 0 AND delivery_seconds >= 0 AND packing + riding IS NOT NULL AS usable
+        FROM ({PLACED_ORDERS}) JOIN ({STAGE_TIMES}) USING (order_id)
+        LEFT JOIN (SELECT order_id, min(processing_time_seconds) AS packing FROM processing_events
+                   WHERE processing_status = 'PACKED' AND processing_time_seconds BETWEEN 1 AND 3600
+                   GROUP BY ALL) USING (order_id)
+        LEFT JOIN (SELECT order_id, 60 * min(delivery_time_minutes) AS riding FROM delivery_events
+                   WHERE delivery_status = 'DELIVERED' AND delivery_time_minutes BETWEEN 1 AND 240
+                   GROUP BY ALL) USING (order_id)
+    )
+    SELECT city, zone, count(*) AS placed, count(*) FILTER (usable) AS measured,
+           avg(processing_seconds - packing) FILTER (usable) AS queue_seconds,
+           avg(packing) FILTER (usable) AS packing_seconds,
+           avg(delivery_seconds - riding) FILTER (usable) AS handover_seconds,
+           avg(riding) FILTER (usable) AS riding_seconds
+    FROM timed GROUP BY ALL
+"""

@@ -57,11 +57,16 @@ def ride_minutes() -> Column:
     return F.min(F.when(is_delivered() & minutes.between(*PLAUSIBLE_RIDE_MINUTES), minutes))
 
 
+def packing_seconds() -> Column:
+    """Aggregate: the shortest plausible working time that was reported for packing an order."""
+    seconds = F.col("processing_time_seconds")
+    return F.min(F.when(is_packed() & seconds.between(*PLAUSIBLE_PACKING_SECONDS), seconds))
+
+
 def stacked(orders: DataFrame, *reports: DataFrame) -> DataFrame:
     """All rows with an order id. Those of orders have ``is_order`` set and their time in ``placed_time``."""
-    rows = orders.select(
-        "order_id", F.lit(True).alias("is_order"), F.col("event_time").alias("placed_time"), "city", "zone", "item_count"
-    )
+    is_order, placed_time = F.lit(True).alias("is_order"), F.col("event_time").alias("placed_time")
+    rows = orders.select("order_id", is_order, placed_time, "city", "zone", "item_count")
     for feed in reports:
         rows = rows.unionByName(feed, allowMissingColumns=True)
     return rows.where(F.col("order_id").isNotNull())
@@ -95,7 +100,7 @@ def with_next_report(orders: DataFrame, reports: DataFrame) -> DataFrame:
     on_both_sides = F.coalesce((first < placed_time) & (F.col("last") >= placed_time), F.lit(False))
     settled = placed.where(~on_both_sides).select(*order, F.when(first >= placed_time, first).alias("next_time"))
     matched = (
-        salted_join(reports, placed.where(on_both_sides), "order_id")
+        salted_join(reports, placed.where(on_both_sides), ["order_id"])
         .where(F.col("event_time") >= placed_time)
         .groupBy(*order)
         .agg(F.min("event_time").alias("next_time"))

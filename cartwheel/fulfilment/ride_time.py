@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.fulfilment.events import is_delivered, placed_orders, ride_minutes
 from cartwheel.functions.times import EPOCH, latest, utc_hour
+from cartwheel.operators.joins import lookup_join
 from cartwheel.session import materialize
 from cartwheel.sources.tables import read_table, small_frame
 
@@ -43,7 +44,7 @@ class RideTimeModel:
 
     def predict(self, orders: DataFrame) -> DataFrame:
         """Add ``predicted_minutes`` to orders with placed_time, city, zone and item_count."""
-        with_zone = orders.select("*", _place()).join(self.zone_effects, "place", "left")
+        with_zone = lookup_join(orders.select("*", _place()), self.zone_effects, ["place"], "left")
         return with_zone.select(*orders.columns, F.exp(self.common + F.zeroifnull("effect")).alias("predicted_minutes"))
 
 

@@ -7,10 +7,10 @@ from cartwheel.forecasting.local_models import forecast_zones
 from cartwheel.forecasting.samples import HORIZON, ZONE
 from cartwheel.fulfilment.events import (
     OPEN_AT_MOST,
-    PLAUSIBLE_PACKING_SECONDS,
     any_event,
     is_closing,
     is_packed,
+    packing_seconds,
     placed_orders,
     read_feeds,
     ride_minutes,
@@ -63,14 +63,14 @@ def staffing_plan(orders: DataFrame, processing: DataFrame, deliveries: DataFram
 
 def _zone_state(orders: DataFrame, processing: DataFrame, deliveries: DataFrame, now: Column) -> DataFrame:
     """Per zone at the moment ``now``: recent, open and unpacked orders, and the usual ride and packing times."""
-    seconds, placed_time = F.col("processing_time_seconds"), F.col("placed_time")
+    placed_time = F.col("placed_time")
     placed = placed_orders(
         orders,
         *[feed.where(F.col("event_time") <= now) for feed in (processing, deliveries)],
         packed=any_event(is_packed()),
         last_closing=F.max(F.when(is_closing(), F.col("event_time"))),
         ride=ride_minutes(),
-        packing=F.min(F.when(is_packed() & seconds.between(*PLAUSIBLE_PACKING_SECONDS), seconds)),
+        packing=packing_seconds(),
     )
     is_closed = F.coalesce(F.col("last_closing") >= placed_time, F.lit(False))
     is_open = (placed_time > shifted(now, -OPEN_AT_MOST)) & ~is_closed

@@ -6,12 +6,17 @@ from pyspark.sql import functions as F
 from cartwheel.fulfilment.events import (
     OPEN_AT_MOST,
     PROMISED_WITHIN,
+    first_time,
     is_closing,
     is_delivered,
+    is_packed,
+    packing_seconds,
+    placed_orders,
     read_feeds,
+    ride_minutes,
     with_next_report,
 )
-from cartwheel.functions.times import SECOND, micros_between, shifted, slot_from, slot_start
+from cartwheel.functions.times import SECOND, micros_between, seconds_between, shifted, slot_from, slot_start
 from cartwheel.operators.intervals import coverage
 from cartwheel.operators.percentiles import distribution
 from cartwheel.session import materialize
@@ -53,6 +58,32 @@ def open_orders(orders: DataFrame, processing: DataFrame, deliveries: DataFrame)
     )
 
 
+def time_breakdown(orders: DataFrame, processing: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per zone, the mean seconds from placing to the door, split into work and waiting at the store and on the road.
+
+    Work is what stores and riders report; waiting is the rest of the time between the events. Only orders with both
+    reports, in the right sequence and with plausible durations, are ``measured``.
+    """
+    timed = placed_orders(
+        orders,
+        processing.where(is_packed()),
+        deliveries.where(is_delivered()),
+        packed_time=first_time(is_packed()),
+        door_time=first_time(is_delivered()),
+        packing=packing_seconds(),
+        riding=ride_minutes() * 60,
+    )
+    in_store, on_road = seconds_between("placed_time", "packed_time"), seconds_between("packed_time", "door_time")
+    packing, riding = F.col("packing"), F.col("riding")
+    is_measured = (in_store >= 0) & (on_road >= 0) & packing.isNotNull() & riding.isNotNull()
+    parts = {"queue": in_store - packing, "packing": packing, "handover": on_road - riding, "riding": riding}
+    return timed.groupBy("city", "zone").agg(
+        F.count("*").alias("placed"),
+        F.count_if(is_measured).alias("measured"),
+        *[F.avg(F.when(is_measured, part)).alias(f"{name}_seconds") for name, part in parts.items()],
+    )
+
+
 def zone_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each zone's exact percentiles of order-to-door time and its share of deliveries within 17 minutes."""
     orders, deliveries = read_table(spark, data_dir, "accepted_orders"), read_table(spark, data_dir, "delivery_events")
@@ -62,3 +93,8 @@ def zone_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_open_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orders under way in each zone every five minutes."""
     return open_orders(*read_feeds(spark, data_dir))
+
+
+def zone_time_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each zone's mean time to the door into queueing, packing, handover and riding."""
+    return time_breakdown(*read_feeds(spark, data_dir))

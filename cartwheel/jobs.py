@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from cartwheel.forecasting import alerts, categories, local_models, recurrent, samples, shared_models, stock
 from cartwheel.fulfilment import progress, ride_time, staffing, zones
 from cartwheel.plans import dead_letter_repair, medallion, order_lifecycle, till_feed
-from cartwheel.quality import audits, catalog, conform, duplicates, feeds, merge, quarantine
+from cartwheel.quality import audits, catalog, conform, duplicates, feeds, merge, quarantine, spellings
 from cartwheel.reports import cities, customers, demand, items, recent_orders, sales, sql_access
 from cartwheel.streaming import (
     chains,
@@ -60,6 +60,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         audits.order_amount_reconciliation,
         audits.line_total_check,
         duplicates.order_id_collisions,
+        spellings.name_spelling_variants,
         feeds.message_schema_drift,
         feeds.event_feed_lag,
         feeds.late_order_audit,
@@ -108,6 +109,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         progress.orphan_fulfilment_events,
         zones.zone_delivery_percentiles,
         zones.zone_open_orders,
+        zones.zone_time_breakdown,
         ride_time.delivery_time_model,
         staffing.rider_allocation_plan,
     ),

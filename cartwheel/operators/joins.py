@@ -1,18 +1,34 @@
-"""Joins that spread a hot key over many tasks."""
+"""Joins that stay even when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.functions.columns import total
+
 SALTS = 32
+BROADCAST_BYTES = 64 * 2**20
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join of many rows, batch or stream, with a stored table that has few rows per key.
+
+    The table is measured first. Up to ``BROADCAST_BYTES`` it is broadcast and the rows are not shuffled at all;
+    beyond that the join is salted. Neither way relies on adaptive execution, which stateful streams do without.
+    """
+    size = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
 
 
-def salted_join(events: DataFrame, exceptions: DataFrame, key: str) -> DataFrame:
-    """Inner join of many rows, one key of which may be hot, with far fewer rows of distinct keys.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Inner or left join that spreads each key of ``rows`` over many tasks and copies ``lookup`` to them all.
 
-    The salt comes from a row's own content, so a retried task sends it to the same place. Both sides are plain
-    shuffles, which lets adaptive execution split what skew is left, such as exact copies, or broadcast
-    ``exceptions`` once it has measured them as small.
+    The salt comes from the partition that a row is in, so exact copies are spread too, and a retried task sends
+    its rows to the same place.
     """
-    spread = events.withColumn("salt", F.pmod(F.hash(*events.columns), F.lit(SALTS)))
-    copied = exceptions.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return spread.join(copied, [key, "salt"]).drop("salt")
+    spread = rows.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return spread.join(copied, [*keys, "salt"], how).drop("salt")

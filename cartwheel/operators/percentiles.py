@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import floor_div
+from cartwheel.operators.joins import lookup_join
 from cartwheel.session import materialize
 
 
@@ -24,7 +25,7 @@ def distribution(
     groups = materialize(_locate_ranks(binned, percents, counted))
     in_bin = Window.partitionBy("group", "percent").orderBy("value")
     found = (
-        binned.join(groups.select("group", F.inline("wanted")), ["group", "bin"])
+        lookup_join(binned, groups.select("group", F.inline("wanted")), ["group", "bin"])
         .groupBy("group", "percent", "rank", "value")
         .count()
         .withColumn("reached", F.sum("count").over(in_bin))

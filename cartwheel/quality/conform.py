@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import nulls_last, total
+from cartwheel.operators.joins import lookup_join
 from cartwheel.sources.tables import read_table
 
 
@@ -12,15 +13,14 @@ def orders_from_carts(cart_lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Copies of a line travel and are sorted as one row with a count; they are written out only in the final list.
     """
-    line_total, copies = F.col("line_total"), F.col("copies")
-    priced = (
+    line_total, copies = F.col("quantity").cast("long") * F.col("unit_price"), F.col("copies")
+    alike = (
         cart_lines.where(F.col("order_id").isNotNull())
         .groupBy("order_id", "line_no", "item_id", "quantity")
         .agg(F.count("*").cast("int").alias("copies"))
-        .join(catalog.select("item_id", F.col("price").alias("unit_price")), "item_id", "left")
-        .withColumn("line_total", F.col("quantity").cast("long") * F.col("unit_price"))
     )
-    line = F.struct("item_id", "quantity", "unit_price", line_total).alias("line")
+    priced = lookup_join(alike, catalog.select("item_id", F.col("price").alias("unit_price")), ["item_id"], "left")
+    line = F.struct("item_id", "quantity", "unit_price", line_total.alias("line_total")).alias("line")
     in_order = F.sort_array(F.collect_list(F.struct(nulls_last("line_no", "item_id", "quantity"), line, copies)))
     return priced.groupBy("order_id").agg(
         F.flatten(F.transform(in_order, lambda entry: F.array_repeat(entry["line"], entry["copies"]))).alias("items"),

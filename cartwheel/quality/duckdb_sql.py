@@ -27,7 +27,8 @@ def with_faults(orders: str) -> str:
                NOT (count_mismatch OR negative_qty OR unreadable_item OR missing_payment) AS valid
         FROM (
             SELECT *, [{{'item_id': json_extract_string(doc, '$.item_id'), 'quantity': {json_int("doc", "quantity")},
-                        'unit_price': {json_int("doc", "unit_price")}, 'line_total': {json_number("doc", "line_total")}}}
+                        'unit_price': {json_int("doc", "unit_price")},
+                        'line_total': {json_number("doc", "line_total")}}}
                        FOR doc IN [{json_object("element")} FOR element IN items]] AS lines
             FROM {orders}
         )
@@ -205,8 +206,18 @@ ORDERS_FROM_CARTS = """
 ORDERS_FROM_TILLS = """
     SELECT event_id, event_type, event_time, order_id, customer_id AS user_id, city, store_id,
            [{'item_id': line.product_id, 'quantity': line.quantity,
-             'line_total': (line.quantity * line.price::DECIMAL(24,2))::DOUBLE} FOR line IN order_items] AS items_parsed,
+             'line_total': (line.quantity * line.price::DECIMAL(24,2))::DOUBLE}
+            FOR line IN order_items] AS items_parsed,
            len(order_items)::INT AS item_count, trunc(total_amount)::INT AS order_amount, payment_method,
            order_channel AS platform, ingestion_time AS ingest_time
     FROM store_orders
 """
+
+STRAY_SPELLINGS = """
+    SELECT field, spelling, count(*) AS order_count,
+           first(spelling) OVER (
+               PARTITION BY field, lower(strip_accents(trim(spelling))) ORDER BY count(*) DESC, spelling
+           ) AS usual_spelling
+    FROM accepted_orders UNPIVOT (spelling FOR field IN (event_type, city, zone, payment_method, platform))
+    GROUP BY field, spelling QUALIFY spelling <> usual_spelling
+"""

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import strict_json
+from cartwheel.functions.columns import total
 from cartwheel.functions.times import DAY, MINUTE, SECOND, micros_between, utc_date
+from cartwheel.operators.joins import SALTS
 from cartwheel.operators.percentiles import distribution
 from cartwheel.operators.running import max_before
 from cartwheel.schemas import ORDER_FIELDS
@@ -62,18 +64,24 @@ def late_orders(orders: DataFrame, delay_minutes: Sequence[int] = AUDITED_DELAY_
     arrivals = orders.where(F.col("event_time").isNotNull()).select(
         F.unix_micros("ingest_time").alias("position"), F.unix_micros("event_time").alias("value")
     )
-    frontiers = max_before(arrivals, [FRONTIER_BLOCK, DAY // FRONTIER_BLOCK]).drop("value")
+    # A bulk load gives many orders one instant, so the join is salted, but only with the salts that an instant needs.
+    salt = F.pmod(F.hash("value"), F.lit(SALTS))
+    salts = F.sequence(F.min(salt), F.max(salt)).alias("salts")
+    frontiers = max_before(arrivals, [FRONTIER_BLOCK, DAY // FRONTIER_BLOCK], salts)
     behind = F.col("before") - F.col("value")
     per_delay = [
         F.struct(
             F.lit(minutes).alias("delay_minutes"),
-            F.count("*").alias("total_rows"),
-            F.count_if(behind > minutes * MINUTE).alias("late_rows"),
+            F.sum("count").alias("total_rows"),
+            total(F.when(behind > minutes * MINUTE, F.col("count"))).alias("late_rows"),
         )
         for minutes in delay_minutes
     ]
     return (
-        arrivals.join(frontiers, "position")
+        arrivals.groupBy("position", "value")
+        .count()
+        .withColumn("salt", salt)
+        .join(frontiers.select("position", F.explode("salts").alias("salt"), "before"), ["position", "salt"])
         .groupBy(utc_date(F.timestamp_micros("position")).alias("day"))
         .agg(F.array(*per_delay).alias("delays"))
         .select("day", F.inline("delays"))

@@ -41,7 +41,8 @@ RECENT_ORDERS_PER_PAST_RUN = """
     WITH span AS (SELECT min(ingest_time) AS earliest, max(ingest_time) AS latest FROM accepted_orders),
     runs AS (
         SELECT earliest,
-               unnest(generate_series(time_bucket(INTERVAL 5 MINUTES, earliest), latest, INTERVAL 5 MINUTES)) AS run_time
+               unnest(generate_series(time_bucket(INTERVAL 5 MINUTES, earliest), latest, INTERVAL 5 MINUTES))
+                   AS run_time
         FROM span
     )
     SELECT run_time, city, count(order_id) AS total_orders
@@ -102,7 +103,8 @@ CUSTOMER_SUMMARIES = f"""
         GROUP BY user_id, item_id QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, item_id) = 1
     ),
     gaps AS (
-        SELECT *, epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY user_id ORDER BY event_time) AS gap
+        SELECT *,
+               epoch_us(event_time) - lag(epoch_us(event_time)) OVER (PARTITION BY user_id ORDER BY event_time) AS gap
         FROM accepted_orders WHERE user_id IS NOT NULL
     )
     SELECT user_id, count(*) AS order_count, coalesce(sum(order_amount), 0)::BIGINT AS amount,
@@ -123,7 +125,8 @@ EXACT_DAILY_AND_WEEKLY_CUSTOMERS = """
 """
 
 SALES_WITH_SUBTOTALS = """
-    SELECT CASE grouping(day, city, zone) WHEN 0 THEN 'zone' WHEN 1 THEN 'city' WHEN 3 THEN 'day' ELSE 'all' END AS level,
+    SELECT CASE grouping(day, city, zone) WHEN 0 THEN 'zone' WHEN 1 THEN 'city' WHEN 3 THEN 'day' ELSE 'all' END
+               AS level,
            day, city, zone, count(*) AS order_count, count(DISTINCT user_id) AS customers,
            coalesce(sum(order_amount), 0)::BIGINT AS amount, avg(order_amount) AS mean_amount
     FROM (SELECT *, (event_time AT TIME ZONE 'UTC')::DATE AS day FROM accepted_orders)
@@ -162,7 +165,8 @@ HOUR_BANDS = """
     SELECT start_hour, end_hour, count(event_time) AS order_count,
            order_count / nullif(sum(count(event_time)) OVER (), 0) AS share,
            share * 24 / (end_hour - start_hour) AS intensity
-    FROM (VALUES (0, 7), (7, 10), (10, 12), (12, 14), (14, 16), (16, 19), (19, 22), (22, 24)) bands(start_hour, end_hour)
+    FROM (VALUES (0, 7), (7, 10), (10, 12), (12, 14), (14, 16), (16, 19), (19, 22), (22, 24))
+         bands(start_hour, end_hour)
     LEFT JOIN accepted_orders ON hour(event_time AT TIME ZONE 'UTC') BETWEEN start_hour AND end_hour - 1
     GROUP BY start_hour, end_hour
 """

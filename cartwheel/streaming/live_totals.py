@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import total
 from cartwheel.functions.times import hour_start, slot_of, slot_start
+from cartwheel.operators.joins import lookup_join
 from cartwheel.operators.series import with_time_and_keys
 from cartwheel.reports.recent_orders import LOOK_BACK_SLOTS
 from cartwheel.session import job_folder
@@ -32,19 +33,19 @@ def city_slots(orders: DataFrame) -> DataFrame:
 
 def sliding_city_totals(slots: DataFrame) -> DataFrame:
     """Two-hour windows from slot counts. It is a slot's count, not each order, that is copied to its 24 windows."""
-    first = F.col("first")
+    start, end = slot_start("first"), slot_start(F.col("first") + LOOK_BACK_SLOTS)
     return (
         slots.withColumn("first", F.explode(F.sequence(F.col("slot") - (LOOK_BACK_SLOTS - 1), "slot")))
-        .groupBy(slot_start(first).alias("window_start"), slot_start(first + LOOK_BACK_SLOTS).alias("window_end"), "city")
+        .groupBy(start.alias("window_start"), end.alias("window_end"), "city")
         .agg(F.sum("total_orders").alias("total_orders"))
     )
 
 
 def hourly_category_sales(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Lines, units and revenue per hour and category. The state is that small, so no order is ever too late."""
+    lines = order_lines(with_time_and_keys(orders), hour_start("event_time").alias("hour"))
     return (
-        order_lines(with_time_and_keys(orders), hour_start("event_time").alias("hour"))
-        .join(catalog, "item_id")
+        lookup_join(lines, catalog, ["item_id"])
         .groupBy("hour", "category")
         .agg(F.count("*").alias("line_count"), total("quantity").alias("units"), total("line_total").alias("revenue"))
     )

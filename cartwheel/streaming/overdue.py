@@ -77,12 +77,14 @@ def undelivered(placed: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     deadline = time + PROMISED_WITHIN
     served = (F.col("last_own") >= time) | (F.col("first_next") <= deadline)
+    times = {"placed_time": time, "deadline": deadline}
     return (
-        placed.withColumn("period", period)
+        placed.select("order_id", time)
+        .distinct()
+        .withColumn("period", period)
         .join(nearby, ["order_id", "period"], "left")
         .where(~F.coalesce(served, F.lit(False)))
-        .select("order_id", F.timestamp_micros(time).alias("placed_time"), F.timestamp_micros(deadline).alias("deadline"))
-        .distinct()
+        .select("order_id", *[F.timestamp_micros(micros).alias(name) for name, micros in times.items()])
     )
 
 

@@ -122,7 +122,9 @@ class AwkwardTables:
     def messages(self, count: int) -> list[dict]:
         texts = [self.message_text() for _ in range(count)] + BROKEN_TEXTS
         offsets = self.random.sample(range(-5, 10 * count), len(texts))
-        return [{"msg_offset": offset, "arrived_at": self.time(), "value": text} for offset, text in zip(offsets, texts)]
+        return [
+            {"msg_offset": offset, "arrived_at": self.time(), "value": text} for offset, text in zip(offsets, texts)
+        ]
 
     def processing_event(self) -> dict:
         status = self.pick("PACKED", "PACKED", "PACKED", "packed", "CANCELLED", "DELIVERED", None)
@@ -151,7 +153,8 @@ class AwkwardTables:
 
     def cart_line(self) -> dict:
         order_id, quantity = self.event()["order_id"], self.pick(-1, 0, 2, 2**31 - 1, None)
-        return {"order_id": order_id, "line_no": self.pick(1, 2, None), "item_id": self.pick(*ITEMS), "quantity": quantity}
+        line_no, item_id = self.pick(1, 2, None), self.pick(*ITEMS)
+        return {"order_id": order_id, "line_no": line_no, "item_id": item_id, "quantity": quantity}
 
     def exports(self) -> list[dict]:
         items = [{"item_id": "item_1", "category": "Dairy", "price": price} for price in (5, "5", 5.5, 2**31, None)]

@@ -10,7 +10,8 @@ from tests.support import sql_rows
 def series(data_dir: str, *keys: str) -> dict[tuple, tuple[int, list[int]]]:
     """Per keys, the first slot and the counts from there to the last slot of any series."""
     counts = defaultdict(Counter)
-    for row in sql_rows(f"SELECT {', '.join([*keys, 'epoch_us(event_time) // 300000000'])} FROM accepted_orders", data_dir):
+    columns = ", ".join([*keys, "epoch_us(event_time) // 300000000"])
+    for row in sql_rows(f"SELECT {columns} FROM accepted_orders", data_dir):
         if None not in row.values():
             *key, slot = row.values()
             counts[tuple(key)][slot] += 1

@@ -13,6 +13,7 @@ STATED_RESULTS = {
     progress.orphan_fulfilment_events: sql.BROKEN_REPORTS,
     zones.zone_delivery_percentiles: sql.DOOR_TIME_PERCENTILES,
     zones.zone_open_orders: sql.OPEN_ORDERS,
+    zones.zone_time_breakdown: sql.TIME_BREAKDOWN,
 }
 
 
@@ -41,7 +42,8 @@ def test_ride_predictions_ignore_held_out_rides_and_need_training_rides(spark, d
         delivery_events=[delivered("new", at(5200), delivery_time_minutes=200)],
     )
     assert ride_time.delivery_time_model(spark, data.path).isEmpty()
-    data.add(accepted_orders=[order(order_id="old")], delivery_events=[delivered("old", None, delivery_time_minutes=10)])
+    data.add(accepted_orders=[order(order_id="old")])
+    data.add(delivery_events=[delivered("old", None, delivery_time_minutes=10)])
     assert values(ride_time.delivery_time_model(spark, data.path)) == [("new", 200, pytest.approx(10))]
 
 

@@ -4,8 +4,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.operators import joins
 from cartwheel.operators.intervals import coverage
-from cartwheel.operators.joins import salted_join
 from cartwheel.operators.percentiles import distribution
 from cartwheel.operators.running import max_before, sum_before
 from cartwheel.operators.series import sliding_runs
@@ -19,16 +19,18 @@ def test_runs_cross_midnights_and_empty_days(spark, length, padded, shared_end):
     points = [(key, slot, value) for key, slots in series.items() for slot, value in slots.items()]
     frame = small_frame(spark, points, "key string, slot bigint, value bigint")
     found = values(sliding_runs(frame, ["key"], length, padded, shared_end))
+    lead_in = 0 if padded else length - 1
     assert found == [
         (key, end, [series[key].get(slot, 0) for slot in range(end - length + 1, end + 1)])
         for key in (None, "a", "short")
-        for end in range(min(series[key]) + (0 if padded else length - 1), (1200 if shared_end else max(series[key])) + 1)
+        for end in range(min(series[key]) + lead_in, (1200 if shared_end else max(series[key])) + 1)
     ]
 
 
 def test_running_aggregates_equal_a_loop(spark):
     generator = random.Random(1)
-    points = sorted((position, generator.randrange(-50, 50) + position) for position in generator.sample(range(-99, 900), 200))
+    positions = generator.sample(range(-99, 900), 200)
+    points = sorted((position, generator.randrange(-50, 50) + position) for position in positions)
     frame = small_frame(spark, points, "position bigint, value bigint")
     earlier = [[value for _, value in points[:index]] for index in range(len(points))]
     assert [row[2] for row in values(max_before(frame, [7, 10]))] == [max(seen, default=None) for seen in earlier]
@@ -67,7 +69,13 @@ def test_percentiles_equal_sorting(spark):
         assert percentiles == [ranked[rank - 1] if ranked else None for rank in ranks]
 
 
-def test_salted_join_equals_a_plain_join(spark):
-    events = spark.range(300).select(F.when(F.col("id") % 3 > 0, F.col("id") % 3).alias("key"), (F.col("id") % 50).alias("n"))
-    exceptions = small_frame(spark, [(1, "x"), (7, "y"), (None, "z")], "key bigint, label string")
-    assert values(salted_join(events, exceptions, "key")) == values(events.join(exceptions, "key"))
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_a_lookup_equals_a_plain_join_whether_broadcast_or_salted(spark, monkeypatch, capsys, how, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    events = spark.range(300).select(F.nullifzero(F.col("id") % 3).alias("key"), (F.col("id") % 50).alias("n"))
+    lookup = small_frame(spark, [(1, "x"), (7, "y"), (None, "z")], "key bigint, label string")
+    joined = joins.lookup_join(events, lookup, ["key"], how)
+    assert values(joined) == values(events.join(lookup, "key", how))
+    joined.explain()
+    assert ("salt" in capsys.readouterr().out) == (broadcast_bytes == 0)

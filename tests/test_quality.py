@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from cartwheel.quality import audits, catalog, conform, duplicates, feeds, merge, quarantine, rules
+from cartwheel.quality import audits, catalog, conform, duplicates, feeds, merge, quarantine, rules, spellings
 from cartwheel.quality import duckdb_sql as sql
 from cartwheel.quality.compaction import compact_orders
 from cartwheel.sources.batch_tables import DatedTable
@@ -28,6 +28,7 @@ STATED_RESULTS = {
     feeds.late_order_audit: sql.LATE_ORDERS,
     merge.silver_merge_upsert: sql.MERGED_VERSIONS,
     quarantine.silver_quarantine: sql.REJECTED_ORDERS,
+    spellings.name_spelling_variants: sql.STRAY_SPELLINGS,
 }
 
 
@@ -132,3 +133,11 @@ def test_compaction_keeps_every_row_through_a_stop(spark, awkward_data, folder,
     assert set(values(report, "files_after")) == {1}
     assert sum(values(report, "row_count")) == 2 * orders.count()
     assert_same_rows(rows(table.read()), rows(orders) * 2)
+
+
+def test_stray_spellings_are_replaced_by_the_usual_one(spark, data):
+    cities = ["Téra", "Téra", "Te\u0301ra", "tera ", "Terra", None]
+    data.add(accepted_orders=[order(city=city) for city in cities])
+    known = spellings.name_spelling_variants(spark, data.path)
+    cleaned = spellings.with_usual_spellings(read_table(spark, data.path, "accepted_orders"), known)
+    assert values(cleaned, "city") == [None, "Terra"] + ["Téra"] * 4

@@ -65,7 +65,9 @@ def test_three_feeds_meet_in_one_shuffle_without_a_join(spark, given_data, plan_
     assert not any("Join" in name for name in found)
 
 
-@pytest.mark.parametrize("reduce_copies", [duplicates.first_arrivals, duplicates.shared_order_ids, merge.latest_versions])
+@pytest.mark.parametrize(
+    "reduce_copies", [duplicates.first_arrivals, duplicates.shared_order_ids, merge.latest_versions]
+)
 def test_copies_are_reduced_before_they_are_shuffled(plan_of, orders, reduce_copies):
     found = operators(plan_of(reduce_copies(orders)))
     assert found[found.index("Exchange") - 1] in ("HashAggregate", "SortAggregate", "WindowGroupLimit")

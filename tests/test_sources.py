@@ -2,6 +2,8 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -99,6 +101,18 @@ def test_compaction_splits_by_size_and_never_adds_files(spark, folder, monkeypat
     assert table.read().count() == 6000
 
 
+def test_json_in_one_large_row_group_is_decoded_by_several_tasks(spark, tmp_path):
+    messages = pa.table({"msg_offset": range(20_000), "value": ["{}"] * 20_000})
+    tasks = []
+    for row_group_size in (20_000, 5000):
+        pq.write_table(messages, tmp_path / "order_messages.parquet", row_group_size=row_group_size)
+        per_task = read_table(spark, str(tmp_path), "order_messages").groupBy(F.spark_partition_id()).count()
+        tasks.append(values(per_task, "count"))
+    cores = min(4, spark.sparkContext.defaultParallelism)
+    assert [len(counts) for counts in tasks] == [cores if cores > 2 else 1, 1]
+    assert [sum(counts) for counts in tasks] == [20_000, 20_000]
+
+
 def test_kafka_records_become_messages_with_unique_offsets(spark):
     records = [(b"k", "é".encode(), partition, offset, at()) for partition, offset in [(0, 7), (1, 7), (0, 8)]]
     frame = small_frame(spark, records, "key binary, value binary, partition int, offset bigint, timestamp timestamp")

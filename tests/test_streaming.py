@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cartwheel.functions.times import slot_time
+from cartwheel.operators import joins
 from cartwheel.sources.tables import BATCH_BYTES_SETTING
 from cartwheel.sources.topics import stream_topic
 from cartwheel.streaming import (
@@ -108,6 +109,12 @@ def test_a_batch_that_stops_halfway_is_completed_by_the_next_run(
     assert_stated_result(job, job(spark, awkward_data, out_dir), awkward_data)
 
 
+@pytest.mark.parametrize("job", [first_copies.order_dedup_stream, live_totals.category_sales_stream])
+def test_a_lookup_that_is_too_large_to_broadcast_changes_no_result(spark, awkward_data, monkeypatch, job):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_stated_result(job, job(spark, awkward_data), awkward_data)
+
+
 def assert_spread_evenly(delays: list[float], choices: range) -> None:
     assert set(delays) <= set(choices)
     thirds, _ = np.histogram(delays, bins=3, range=(choices.start, choices.stop))
@@ -143,7 +150,8 @@ def test_queue_and_processed_table_carry_the_same_time(spark, data, out_dir):
     broken = message(2) | {"value": "{"}
     data.add(order_messages=[message(1, order_amount="5", event_time="2025-03-01T00:00:00.000001Z"), broken])
     sent = dict(values(lifecycle.delivery_queue_publish(spark, data.path, out_dir), "msg_offset", "value"))
-    stored = dict(values(spark.read.parquet(f"{out_dir}/store/processed/batch_id=0"), "msg_offset", "order_processed_time"))
+    processed = spark.read.parquet(f"{out_dir}/store/processed")
+    stored = dict(values(processed, "msg_offset", "order_processed_time"))
     content = json.loads(sent[1])
     assert datetime.fromisoformat(content["order_processed_time"]) == stored[1]
     assert "order_amount" not in content
@@ -203,7 +211,8 @@ def test_events_far_behind_all_feeds_are_set_aside_and_stop_waiting(spark, data,
 
 def test_waiting_orders_survive_restarts_and_alert_once(spark, data, out_dir):
     def run_until(clock: datetime) -> list[str]:
-        data.add(accepted_orders=[order(order_id="clock", event_time=clock)], delivery_events=[delivered("clock", clock)])
+        data.add(accepted_orders=[order(order_id="clock", event_time=clock)])
+        data.add(delivery_events=[delivered("clock", clock)])
         return values(overdue.overdue_orders_stream(spark, data.path, out_dir), "order_id")
 
     data.add(accepted_orders=[order(order_id=name) for name in ("just in time", "too late", "never")])
