@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.quality.rules import parse_lines, with_reasons
-from cartwheel.session import job_folder
-from cartwheel.sources.tables import paced_reader, read_stored
+from cartwheel.session import job_folder, paced_reader
+from cartwheel.sources.tables import read_stored
 from cartwheel.sources.topics import stream_topic
 from cartwheel.streaming.messages import decode_messages, faulty_messages
 from cartwheel.streaming.runner import run_chain, start_appending

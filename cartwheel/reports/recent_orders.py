@@ -60,8 +60,8 @@ def recent_city_orders_export(
 
     ``run_time`` defaults to the latest arrival in the table. Returns what the export holds.
     """
-    orders = read_table(spark, data_dir, "accepted_orders")
-    run_time = run_time or latest(orders, "ingest_time") or EPOCH
+    run_time = run_time or latest(read_table(spark, data_dir, "accepted_orders"), "ingest_time") or EPOCH
+    orders = read_table(spark, data_dir, "accepted_orders", since=earliest_time(run_time).date())
     export = export_recent_orders(orders, run_time, job_folder(spark, out_dir, "recent_city_orders"))
     return read_csv(export, "city string, total_orders bigint")
 

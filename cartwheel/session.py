@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from cartwheel.sources.folders import Folder
 
@@ -23,6 +24,10 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# The most that a stream reads from files in one batch, and the session setting that changes it.
+BATCH_BYTES = 256 * 2**30
+BATCH_BYTES_SETTING = "spark.cartwheel.maxBytesPerBatch"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Results do not depend on them; speed does."""
@@ -30,6 +35,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def paced_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files that works off a backlog in batches of bounded size, saving its progress after each."""
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cartwheel.functions.times import utc_date
+from cartwheel.session import paced_reader
 from cartwheel.sources.folders import Folder
-from cartwheel.sources.tables import paced_reader
 
 COMPACTED_FILE_BYTES = 128 * 2**20
 DATES_COMPACTED_AT_ONCE = 16
@@ -166,6 +166,12 @@ class DatedTable:
         self.folder = folder
         self.schema = schema
 
+    @staticmethod
+    def is_at(folder: Folder) -> bool:
+        """Whether the folder is laid out as such a table."""
+        labels = folder.suffixes(_DATE)
+        return bool(labels and BatchTable(folder / f"{_DATE}{labels[0]}", StructType()).live_folders())
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch. After a stop halfway, repeating it adds just the dates that are missing."""
         self.append_each(rows, F.lit(batch_id))
@@ -177,8 +183,10 @@ class DatedTable:
             for name in staged.names():
                 BatchTable(self.folder / name, self.schema).publish_batches(staged / name)
 
-    def dates(self) -> list[date | None]:
-        return [None if label == _NO_DATE else date.fromisoformat(label) for label in self.folder.suffixes(_DATE)]
+    def dates(self, since: date | None = None) -> list[date | None]:
+        """All stored dates, or those from a day on."""
+        stored = [None if label == _NO_DATE else date.fromisoformat(label) for label in self.folder.suffixes(_DATE)]
+        return [day for day in stored if day and day >= since] if since else stored
 
     def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
         """The rows of the given dates, or of all."""

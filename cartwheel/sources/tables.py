@@ -1,20 +1,20 @@
 """The input tables of a data folder, each stored as ``<name>.parquet`` (one file or a folder of files)."""
 
 from collections.abc import Sequence
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from cartwheel.functions.times import midnight
 from cartwheel.schemas import TABLES
+from cartwheel.session import paced_reader
+from cartwheel.sources.batch_tables import DatedTable
 from cartwheel.sources.folders import Folder
 
-BATCH_BYTES_SETTING = "spark.cartwheel.maxBytesPerBatch"
-BATCH_BYTES = 256 * 2**30
-
 # In these tables, decoding a row's JSON costs several times as much as shuffling the row.
 _JSON_TABLES = ("order_messages", "processed_messages", "landed_orders")
 _JSON_ROWS_PER_TASK = 5000
@@ -28,10 +28,19 @@ def table_folder(data_folder: Folder, name: str) -> Folder:
     return data_folder / f"{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of a table. It may have more, and may be partitioned by any."""
+def read_table(spark: SparkSession, data_dir: str, name: str, since: date | None = None) -> DataFrame:
+    """The declared columns of a table, with ``since`` only for event times from that UTC day on.
+
+    The table may have more columns and may be partitioned by any. One that a stream of this library has written is
+    read from its compacted files, and its earlier days are not even listed.
+    """
     table = table_folder(Folder(spark, data_dir), name)
-    return _prepared(spark.read.schema(TABLES[name]).parquet(table.path), table, name)
+    if DatedTable.is_at(table):
+        dated = DatedTable(table, TABLES[name])
+        frame = dated.read(dated.dates(since))
+    else:
+        frame = _prepared(spark.read.schema(TABLES[name]).parquet(table.path), table, name)
+    return frame.where(F.col("event_time") >= midnight(since)) if since else frame
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: bool = False) -> DataFrame:
@@ -46,11 +55,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: b
     return _prepared(reader.schema(TABLES[name]).parquet(path), table, name)
 
 
-def paced_reader(spark: SparkSession) -> DataStreamReader:
-    """A reader of files that works off a backlog in batches of bounded size, saving its progress after each."""
-    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
-
-
 def _prepared(frame: DataFrame, table: Folder, name: str) -> DataFrame:
     """The declared columns. JSON from one file that cannot be split far enough is dealt out to the idle cores."""
     declared = StructType.fromDDL(TABLES[name]).names

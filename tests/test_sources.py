@@ -79,7 +79,11 @@ def test_a_dated_table_is_an_ordinary_input_table_even_after_compaction(spark, a
     table.append_each(orders, F.dayofmonth("ingest_time"))
     table.compact()
     assert table.superseded_folders()
+    assert_same_rows(rows(spark.read.parquet(table.folder.path).select(orders.columns)), rows(orders))
     assert_same_rows(rows(read_table(spark, folder.path, "accepted_orders")), rows(orders))
+    last_day = read_table(spark, folder.path, "accepted_orders", since=date(2025, 3, 4))
+    assert_same_rows(rows(last_day), rows(orders.where(F.col("event_time") >= at(3 * 1440))))
+    assert len(last_day.inputFiles()) == 1
     assert_same_rows(rows(sql_order_lines(spark, folder.path)), rows(sql_order_lines(spark, awkward_data)))
     streamed = stream_into_table(stream_table(spark, folder.path, "accepted_orders"), folder / "copy")
     assert_same_rows(rows(streamed), rows(orders))

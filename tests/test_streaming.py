@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from cartwheel.functions.times import slot_time
 from cartwheel.operators import joins
-from cartwheel.sources.tables import BATCH_BYTES_SETTING
+from cartwheel.session import BATCH_BYTES_SETTING
 from cartwheel.sources.topics import stream_topic
 from cartwheel.streaming import (
     chains,
