@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import nulls_last
 from cartwheel.functions.times import MINUTE
-from cartwheel.operators.joins import salted_join
+from cartwheel.operators.joins import hot_key_join
 from cartwheel.sources.tables import read_table
 
 # The tables of orders, store reports and rider reports.
@@ -100,7 +100,7 @@ def with_next_report(orders: DataFrame, reports: DataFrame) -> DataFrame:
     on_both_sides = F.coalesce((first < placed_time) & (F.col("last") >= placed_time), F.lit(False))
     settled = placed.where(~on_both_sides).select(*order, F.when(first >= placed_time, first).alias("next_time"))
     matched = (
-        salted_join(reports, placed.where(on_both_sides), ["order_id"])
+        hot_key_join(reports, placed.where(on_both_sides), ["order_id"])
         .where(F.col("event_time") >= placed_time)
         .groupBy(*order)
         .agg(F.min("event_time").alias("next_time"))

@@ -14,7 +14,7 @@ from cartwheel.fulfilment.events import (
 )
 from cartwheel.functions.columns import first_label
 from cartwheel.functions.times import seconds_between, utc_date
-from cartwheel.operators.joins import salted_join
+from cartwheel.operators.joins import hot_key_join
 
 
 def stage_times(orders: DataFrame, processing: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def broken_reports(orders: DataFrame, processing: DataFrame, deliveries: DataFra
     problem = first_label(
         unknown_order=unknown, before_order=F.col("event_time") < F.col("placed_time"), never_packed=by_rider & unpacked
     )
-    judged = salted_join(reports.select(columns), suspects, ["order_id"]).select(*columns, problem.alias("problem"))
+    judged = hot_key_join(reports.select(columns), suspects, ["order_id"]).select(*columns, problem.alias("problem"))
     without_id = reports.where(F.col("order_id").isNull()).select(*columns, F.lit("no_order_id"))
     return judged.where(F.col("problem").isNotNull()).union(without_id)
 

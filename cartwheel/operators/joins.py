@@ -2,33 +2,62 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.functions.columns import total
-
 SALTS = 32
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 16 * 2**20
+# A key with more rows than this is spread over as many tasks as it takes to stay below it.
+ROWS_PER_SALT = 200_000
+MOST_SALTED_KEYS = 10_000
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", matches: str | None = None
+) -> DataFrame:
     """Inner or left join of many rows, batch or stream, with a stored table that has few rows per key.
 
-    The table is measured first. Up to ``BROADCAST_BYTES`` it is broadcast and the rows are not shuffled at all;
-    beyond that the join is salted. Neither way relies on adaptive execution, which stateful streams do without.
+    A table whose files come to at most ``BROADCAST_BYTES`` is broadcast, and the rows are not shuffled at all. Beyond
+    that the hot keys are salted. A stream cannot tell which keys will be hot, so there all of them are.
     """
-    size = lookup.agg(total(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    if size <= BROADCAST_BYTES:
+    if planned_bytes(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    if rows.isStreaming:
+        return _salted_join(rows, lookup, keys, how, F.lit(SALTS))
+    return hot_key_join(rows, lookup, keys, how, matches)
+
+
+def hot_key_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", matches: str | None = None
+) -> DataFrame:
+    """Inner or left join that spreads the hot keys of ``rows`` over tasks and copies only their part of ``lookup``.
+
+    ``matches`` names a column of ``lookup`` that says how many rows have its key. Without it they are counted first.
+    """
+    counted = lookup.select(*keys, F.col(matches).alias("count")) if matches else rows.groupBy(*keys).count()
+    hot = F.broadcast(
+        counted.where(F.col("count") > ROWS_PER_SALT)
+        .groupBy(*keys)
+        .agg(F.ceil(F.max("count") / ROWS_PER_SALT).alias("salts"))
+        .orderBy(F.desc("salts"), *keys)
+        .limit(MOST_SALTED_KEYS)
+    )
+    rows, lookup = (side.join(hot, list(keys), "left") for side in (rows, lookup))
+    return _salted_join(rows, lookup, keys, how, F.coalesce("salts", F.lit(1))).drop("salts")
+
+
+def planned_bytes(frame: DataFrame) -> int:
+    """The size that Spark's planner gives a frame, which for a stored table is that of its files. No job runs."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner or left join that spreads each key of ``rows`` over many tasks and copies ``lookup`` to them all.
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
+    """The salt comes from the partition that a row is in, so exact copies are spread too.
 
-    The salt comes from the partition that a row is in, so exact copies are spread too, and a retried task sends
-    its rows to the same place.
+    Rows with a null key match nothing and keep the number of their partition, so they do not meet in one task either.
     """
-    spread = rows.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    unmatchable = F.array_contains(F.array(*[F.col(key).isNull() for key in keys]), True)
+    partition = F.spark_partition_id()
+    spread = rows.withColumn("salt", F.when(unmatchable, partition).otherwise(F.pmod(partition, salts)))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "salt"], how).drop("salt")

@@ -63,12 +63,39 @@ def job_folder(spark: SparkSession, out_dir: str | None, name: str) -> Folder:
     return Folder(spark, f"{shared_folder(spark)}/cartwheel/{name}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder, so that its readers neither redo it nor lose it with an executor."""
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new, empty folder that all executors share. It is removed when the application ends."""
+    return (Folder(spark, shared_folder(spark)) / "cartwheel").temporary_child("step")
+
+
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute a frame once into a scratch table, so that its readers neither redo it nor lose it with an executor.
+
+    Unlike ``checkpoint()``, the table has a known size and can be read column by column. The shuffle files that led
+    to it are released at once.
+    """
     spark = frame.sparkSession
-    path = job_folder(spark, None, "step").path
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = scratch_folder(spark) / "rows"
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        frame.write.parquet(table.path, partitionBy=list(partition_by) or None)
+    return spark.read.schema(frame.schema).parquet(table.path)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in unset settings for the block. A stream keeps the settings that it was started with."""
+    missing = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in missing:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
 
 
 @contextmanager

@@ -34,6 +34,10 @@ class Folder:
         """Whether the path is reached through the operating system, as a disk or a mounted share is."""
         return self._file_system.getUri().getScheme() == "file"
 
+    def qualified(self) -> str:
+        """The absolute path with the scheme of its file system, as Spark spells the files that it lists."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
@@ -67,6 +71,13 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"Could not publish {self} as {target}")
 
+    def temporary_child(self, prefix: str) -> "Folder":
+        """Make a folder with an unused name inside this one, to be removed when the application ends."""
+        made = self / f"{prefix}-{uuid.uuid4().hex}"
+        made.create()
+        self._file_system.deleteOnExit(made._location)
+        return made
+
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """An unused, hidden path inside this folder for output that is not published yet.

@@ -4,13 +4,12 @@ Every stream saves its progress in a folder and goes on from there when it is st
 new rows every two seconds until it is stopped; without, it takes what has arrived and ends.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cartwheel.session import runs_on_one_machine
+from cartwheel.session import default_settings, runs_on_one_machine
 from cartwheel.sources.batch_tables import KeyedTable
 from cartwheel.sources.folders import Folder
 from cartwheel.sources.tables import read_stored
@@ -46,7 +45,7 @@ def start(writer: DataStreamWriter, progress: Folder, live: bool) -> StreamingQu
     if runs_on_one_machine(spark):
         # Adaptive execution cannot merge the partitions of a state, and each opens a store of its own.
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    with _defaults(spark, settings):
+    with default_settings(spark, settings):
         return writer.start()
 
 
@@ -93,16 +92,3 @@ def run_chain(stages: Sequence[Callable[[], StreamingQuery]], live: bool) -> Non
             query.stop()
     for query in queries:
         query.awaitTermination()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the block. A stream keeps the settings that it was started with."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)

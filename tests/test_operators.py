@@ -79,3 +79,21 @@ def test_a_lookup_equals_a_plain_join_whether_broadcast_or_salted(spark, monkeyp
     assert values(joined) == values(events.join(lookup, "key", how))
     joined.explain()
     assert ("salt" in capsys.readouterr().out) == (broadcast_bytes == 0)
+
+
+@pytest.mark.parametrize("matches", [None, "known"])
+def test_only_hot_keys_are_spread(spark, monkeypatch, matches):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 50)
+    salts_used = []
+    salted_join = joins._salted_join
+
+    def watched(rows, lookup, keys, how, salts):
+        salts_used.extend(values(lookup.select("key", salts)))
+        return salted_join(rows, lookup, keys, how, salts)
+
+    monkeypatch.setattr(joins, "_salted_join", watched)
+    events = spark.range(0, 210, 1, 6).select(F.when(F.col("id") < 200, 1).when(F.col("id") < 205, 2).alias("key"))
+    lookup = small_frame(spark, [(1, 200), (2, 5), (3, 0)], "key int, known bigint")
+    joined = joins.hot_key_join(events, lookup, ["key"], "left", matches)
+    assert values(joined) == values(events.join(lookup, "key", "left"))
+    assert salts_used == [(1, 4), (2, 1), (3, 1)]
