@@ -38,6 +38,9 @@ THRESHOLDS = (1, 6, 14, 24)
 LEAST_RATIO = 4.0
 LEAST_EVIDENCE = 15.0
 
+# Zstandard stores a block raw unless it shrinks by some bytes. This ending sees to that, so every match shows. It
+# must not occur in a dictionary, or it would sometimes save a byte under one of them.
+_PADDING = b"\xff" * 64
 _BANDS = 4
 # An example's slot is twice its fold, plus 1 if it is toxic. Term counts have one of these columns per slot.
 _SLOTS = [f"in_{slot}" for slot in range(2 * FOLDS)]
@@ -62,8 +65,7 @@ class Dictionaries:
         cuts, (stems, whole) = np.append(first, words.bounds[-1]), _terms(words)
         codes = np.column_stack([stems, whole, mix(whole)])
         coded, width = codes.tobytes(), codes.itemsize * codes.shape[1]
-        # Zstandard stores a block raw unless it shrinks by some bytes. The zeros see to that, so every match shows.
-        padded = [coded[start:stop] + bytes(64) for start, stop in pairwise((cuts * width).tolist())]
+        padded = [coded[start:stop] + _PADDING for start, stop in pairwise((cuts * width).tolist())]
         ordinary, toxic = (np.fromiter(map(len, map(each.compress, padded)), int) for each in self._compressors)
         return ordinary - toxic, cuts
 

@@ -43,6 +43,11 @@ def test_each_dictionary_compresses_the_words_of_its_own_class(model):
     assert np.sign(dictionaries.gains(Words(texts, Alphabet()))[0]).tolist() == [1, -1, 0]
 
 
+def test_text_that_neither_dictionary_knows_gains_nothing():
+    unrelated = Dictionaries(toxic=random.Random(1).randbytes(1600), ordinary=b"")
+    assert not unrelated.gains(Words(pa.array([prose(1, 100_000)]), Alphabet()))[0].any()
+
+
 def test_new_toxic_texts_are_told_from_clean_ones(spark, model):
     documents = [(seed, salted(seed, INSULTS) if seed % 2 else prose(seed, 100)) for seed in range(1000, 1060)]
     documents.append((2000, prose(777, 100)))
