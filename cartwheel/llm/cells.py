@@ -32,12 +32,11 @@ def deal(docs: DataFrame, cell_bytes: int, fewest: int = 1) -> Cells:
 
     Only a row that is repeated often enough to fill a quarter of a cell is spread by its position instead.
     """
-    rows = docs.select(document_key().alias("document"), whole_text().alias("text"))
-    rows = rows.withColumn("lot", F.xxhash64("document"))
+    rows = docs.select(document_key().alias("document"), "text").withColumn("lot", F.xxhash64("document"))
     is_heavy = (F.col("copies") > 1) & (F.col("bytes") > cell_bytes // 4)
     weights = materialize(
         rows.groupBy("lot")
-        .agg(F.sum(F.octet_length("text") + ROW_BYTES).alias("bytes"), F.count("*").alias("copies"))
+        .agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES).alias("bytes"), F.count("*").alias("copies"))
         .groupBy(F.when(is_heavy, F.col("lot")).alias("lot"))
         .agg(F.sum("bytes").alias("bytes"), F.sum("copies").alias("copies"))
     )
@@ -47,4 +46,5 @@ def deal(docs: DataFrame, cell_bytes: int, fewest: int = 1) -> Cells:
         rows = rows.withColumn("position", F.monotonically_increasing_id())
         rows = lookup_join(rows, weights, ["lot"], "left", matches="copies")
         lot = F.when(F.col("copies").isNull(), lot).otherwise(F.xxhash64("position"))
-    return Cells(rows.select("document", "text", F.pmod(lot, F.lit(count)).cast("int").alias("cell")), count)
+    cell = F.pmod(lot, F.lit(count)).cast("int")
+    return Cells(rows.select("document", whole_text().alias("text"), cell.alias("cell")), count)

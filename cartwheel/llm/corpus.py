@@ -18,7 +18,7 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """What tells documents apart even where ids are null or used twice. Repeated rows share it; it is never null."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
 def keyed_rows(docs: DataFrame) -> DataFrame:
