@@ -1,9 +1,12 @@
 """JSON decoding that tells a broken document from a wrongly typed field.
 
 On its own, ``from_json`` keeps the leading fields of some cut-off documents and ignores whatever follows the first
-value. Here the text is parsed inside an envelope whose last field is reached only if the text is exactly one value.
+value. Here the text is parsed inside an envelope that has just its own two fields only if the text is exactly one
+value. Their names are drawn at random, so a text that closes the envelope itself cannot make it look whole.
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,14 +18,17 @@ _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "co
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRING_MARK = " "
 
+_OPENING, _CLOSING = secrets.token_hex(8), secrets.token_hex(8)
+
 
 def _in_envelope(text: Column, body_type: str) -> Column:
-    envelope = F.concat(F.lit('{"body":['), text, F.lit('],"closed":true}'))
-    return F.from_json(envelope, f"body array<{body_type}>, closed boolean, flawed string", _OPTIONS)
+    envelope = F.concat(F.lit(f'{{"envelope":{{"{_OPENING}":['), text, F.lit(f'],"{_CLOSING}":[]}}}}'))
+    return F.from_json(envelope, f"envelope map<string, array<{body_type}>>, flawed string", _OPTIONS)
 
 
-def _holds_one_value(envelope: Column) -> Column:
-    return envelope["closed"] & (F.array_size(envelope["body"]) == 1)
+def _holds_one_value(parsed: Column) -> Column:
+    envelope = parsed["envelope"]
+    return (F.map_keys(envelope) == F.lit([_OPENING, _CLOSING])) & (F.array_size(envelope[_OPENING]) == 1)
 
 
 def is_json(text: Column) -> Column:
@@ -40,11 +46,27 @@ def decode(text: Column, data_type: str) -> Column:
     return once(
         _in_envelope(text, data_type),
         lambda parsed: F.when(
-            _holds_one_value(parsed) & (parsed["flawed"].isNull() | is_json(text)), F.get(parsed["body"], 0)
+            _holds_one_value(parsed) & (parsed["flawed"].isNull() | is_json(text)),
+            F.get(parsed["envelope"][_OPENING], 0),
         ),
     )
 
 
+def if_string(value: Column) -> Column:
+    """The text of a field that was decoded as a variant, if it was written as a JSON string."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+
+def only_if_quoted(decoded: Column, text: Column, name: str) -> Column:
+    """A decoded object in which a string field is null unless the text has a string there.
+
+    ``decode`` gives any other value as its JSON text. Only a field that looks like such text is looked up again.
+    """
+    written = F.schema_of_variant(F.try_variant_get(F.try_parse_json(text), f"$.{name}", "variant"))
+    is_other = F.when(decoded[name].rlike(r"^(?:[-\d\[{]|true\z|false\z)"), written != "STRING")
+    return F.when(is_other, decoded.withField(name, F.lit(None).cast("string"))).otherwise(decoded)
+
+
 def field_types(text: Column) -> Column:
     """The top-level fields of a JSON object as an array of (field, json_type); null for any other text.
 

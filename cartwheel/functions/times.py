@@ -23,6 +23,13 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # ISO 8601 date and time with an optional fraction, and the forms of its offset.
 _ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
+# Its rarer forms and how each is rewritten as that one: the basic format, no seconds, and a decimal comma.
+_ISO_REWRITES = {
+    r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})": "$1-$2-$3T$4:$5:$6",
+    r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(?!:)": "$1-$2-$3T$4:$5",
+    r"(T\d{2}:\d{2})(?=[Z+-]|\z)": "$1:00",
+    ",": ".",
+}
 
 
 def period_of(time: Column | str, length: int) -> Column:
@@ -51,6 +58,10 @@ def slot_time(slot: int) -> datetime:
     return EPOCH + timedelta(microseconds=slot * SLOT)
 
 
+def slot_at(moment: datetime) -> int:
+    return (in_utc(moment) - EPOCH) // timedelta(microseconds=SLOT)
+
+
 def hour_start(time: Column | str) -> Column:
     return period_start(period_of(time, HOUR), HOUR)
 
@@ -82,11 +93,16 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def from_iso(text: Column | str) -> Column:
     """ISO 8601 text as an instant. No offset means UTC; anything that is no real date and time gives null."""
-    text = as_column(text)
-    zoned = F.when(text.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), text).when(
-        text.rlike(rf"{_ISO_LOCAL}\z"), F.concat(text, F.lit("Z"))
-    )
-    return zoned.try_cast("timestamp")
+
+    def zoned(usual: Column) -> Column:
+        return F.when(usual.rlike(rf"{_ISO_LOCAL}{_ISO_OFFSET}\z"), usual).when(
+            usual.rlike(rf"{_ISO_LOCAL}\z"), F.concat(usual, F.lit("Z"))
+        )
+
+    rewritten = as_column(text)
+    for form, replacement in _ISO_REWRITES.items():
+        rewritten = F.regexp_replace(rewritten, form, replacement)
+    return F.coalesce(zoned(as_column(text)), zoned(rewritten)).try_cast("timestamp")
 
 
 def within_days(time: str, first_day: date | None, last_day: date | None) -> Column:

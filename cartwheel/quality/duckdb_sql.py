@@ -26,7 +26,8 @@ def with_faults(orders: str) -> str:
                payment_method IS NULL AS missing_payment,
                NOT (count_mismatch OR negative_qty OR unreadable_item OR missing_payment) AS valid
         FROM (
-            SELECT *, [{{'item_id': json_extract_string(doc, '$.item_id'), 'quantity': {json_int("doc", "quantity")},
+            SELECT *, [{{'item_id': if(json_type(doc, '$.item_id') = 'VARCHAR', doc ->> '$.item_id', NULL),
+                        'quantity': {json_int("doc", "quantity")},
                         'unit_price': {json_int("doc", "unit_price")},
                         'line_total': {json_number("doc", "line_total")}}}
                        FOR doc IN [{json_object("element")} FOR element IN items]] AS lines

@@ -27,6 +27,8 @@ def damaged_documents() -> list[str]:
     """Made-up JSON, corrupted on purpose: cut at every place, and with characters lost, added and swapped."""
     whole = '{"name": "a \\"b\\"", "list": [{"x": 1}, "s", null], "other": {"count": [2]}, "count": 12, "z": true}'
     generator, texts = random.Random(5), [whole, whole + whole, f"{whole},{whole}", f"[{whole}]", whole + "]"]
+    endings = ('],"x":[1', '],"closed":true} junk', ']},"envelope":{"body":[1', "]}} junk", ',null],"x":[')
+    texts += [whole + ending for ending in endings]
     for place in range(len(whole)):
         head, tail = whole[:place], whole[place:]
         texts += [head, tail, head + tail[1:]]
@@ -87,6 +89,10 @@ def test_iso_times(spark):
         "2025-03-01T05:30:00+05:30": at(),
         "2025-03-01T05:30:00.5+0530": at(0, 500_000),
         "2025-02-28T23:00:00-01": at(),
+        "2025-03-01T10:05Z": at(605),
+        "20250301T100500Z": at(605),
+        "20250301T1105+0100": at(605),
+        "2025-03-01T10:05:00,25": at(605, 250_000),
         "2025-03-09T02:30:00": datetime(2025, 3, 9, 2, 30, tzinfo=UTC),
     }
     unreadable = ["2025-02-29T00:00:00Z", "2025-03-01T25:00:00Z", "2025-03-01", "2025", "now", "", None]
