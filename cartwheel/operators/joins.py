@@ -35,29 +35,43 @@ def hot_key_join(
     ``matches`` names a column of ``lookup`` that says how many rows have its key. Without it they are counted first.
     """
     counted = lookup.select(*keys, F.col(matches).alias("count")) if matches else rows.groupBy(*keys).count()
-    hot = F.broadcast(
-        counted.where(F.col("count") > ROWS_PER_SALT)
-        .groupBy(*keys)
-        .agg(F.ceil(F.max("count") / ROWS_PER_SALT).alias("salts"))
-        .orderBy(F.desc("salts"), *keys)
-        .limit(MOST_SALTED_KEYS)
-    )
+    hot = _hot_keys(counted, keys, ROWS_PER_SALT)
     rows, lookup = (side.join(hot, list(keys), "left") for side in (rows, lookup))
     return _salted_join(rows, lookup, keys, how, F.coalesce("salts", F.lit(1))).drop("salts")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_task: int = 1000) -> DataFrame:
+    """Inner join of distinct rows in which both sides may have many of a key, so few rows already make a key hot."""
+    hot = _hot_keys(left.groupBy(*keys).count(), keys, rows_per_task)
+    marked = (side.join(hot, list(keys), "left") for side in (left, right))
+    return _salted_join(*marked, keys, "inner", F.coalesce("salts", F.lit(1)), F.xxhash64(*left.columns)).drop("salts")
+
+
 def planned_bytes(frame: DataFrame) -> int:
     """The size that Spark's planner gives a frame, which for a stored table is that of its files. No job runs."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: Column) -> DataFrame:
-    """The salt comes from the partition that a row is in, so exact copies are spread too.
+def _hot_keys(counted: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """The hottest keys with their number of ``salts``. Any beyond these are joined without salt."""
+    return F.broadcast(
+        counted.where(F.col("count") > rows_per_salt)
+        .groupBy(*keys)
+        .agg(F.ceil(F.max("count") / rows_per_salt).alias("salts"))
+        .orderBy(F.desc("salts"), *keys)
+        .limit(MOST_SALTED_KEYS)
+    )
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, salts: Column, lot: Column | None = None
+) -> DataFrame:
+    """The salt comes from ``lot``, by default the partition that a row is in, so that exact copies are spread too.
 
-    Rows with a null key match nothing and keep the number of their partition, so they do not meet in one task either.
+    Rows with a null key match nothing and keep their whole lot, so they do not meet in one task either.
     """
     unmatchable = F.array_contains(F.array(*[F.col(key).isNull() for key in keys]), True)
-    partition = F.spark_partition_id()
-    spread = rows.withColumn("salt", F.when(unmatchable, partition).otherwise(F.pmod(partition, salts)))
+    lot = F.spark_partition_id() if lot is None else lot
+    spread = rows.withColumn("salt", F.when(unmatchable, lot).otherwise(F.pmod(lot, salts)))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, "salt"], how).drop("salt")

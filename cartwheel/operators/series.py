@@ -1,12 +1,14 @@
 """Series of five-minute slots and sliding runs over them, cut into days so that no task holds a whole series."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import floor_div
-from cartwheel.functions.times import SLOTS_PER_DAY, slot_of
+from cartwheel.functions.times import EPOCH, SLOTS_PER_DAY, in_utc, latest, slot_at, slot_of
+from cartwheel.session import shuffle_partitions
 
 BLOCK = SLOTS_PER_DAY
 
@@ -24,6 +26,23 @@ def slot_counts(orders: DataFrame, *keys: str) -> DataFrame:
     return by_slot.agg(F.count("*").alias("value"))
 
 
+def present_slot(orders: DataFrame, as_of: datetime | None) -> int:
+    """The slot that is under way at ``as_of``. That defaults to the latest arrival, as senders' clocks run ahead."""
+    return slot_at(as_of or latest(orders, "ingest_time") or EPOCH)
+
+
+def known_at(orders: DataFrame, as_of: datetime | None) -> DataFrame:
+    """The orders without those that arrived after a moment."""
+    return orders.where(F.coalesce(F.col("ingest_time") <= in_utc(as_of), F.lit(True))) if as_of else orders
+
+
+def ending_before(series: DataFrame, keys: Sequence[str], slot: int) -> DataFrame:
+    """The series up to a slot. Each that has begun by then gets a value, be it 0, for the slot just before."""
+    last = F.struct(F.lit(slot - 1).cast("long").alias("slot"), F.lit(0).cast("long").alias("value"))
+    points = series.where(F.col("slot") < slot).select(*keys, F.inline(F.array(_point(), last)))
+    return points.groupBy(*keys, "slot").agg(F.sum("value").alias("value"))
+
+
 def _point() -> Column:
     # Bounds are taken over whole points too, so every reader needs the same columns and they share one scan.
     return F.struct("slot", "value")
@@ -63,7 +82,7 @@ def sliding_runs(
         .withColumn("block", F.explode(F.sequence(floor_div("first", BLOCK), floor_div("last", BLOCK))))
     )
     # A fixed number of partitions, since the few shuffled rows grow several hundredfold afterwards.
-    partitions = series.sparkSession.sparkContext.defaultParallelism
+    partitions = shuffle_partitions(series.sparkSession)
     blocks = (
         points.unionByName(spans, allowMissingColumns=True)
         .repartition(partitions, *keys, "block")

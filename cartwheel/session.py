@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -99,7 +100,7 @@ def default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[None]:
+def cached(frame: DataFrame | RDD) -> Iterator[None]:
     """Keep a frame's rows for the block. Its lineage stays, so what a lost executor held is computed again."""
     frame.persist()
     try:

@@ -2,15 +2,15 @@
 
 A table is a folder partitioned by ``batch_id``. A batch is written under a hidden name and then renamed, so it is
 there whole or not at all, and writing it again changes nothing. Compaction adds ``_compacted/through=<n>``, which
-``read`` takes in place of all batches up to n and which other Parquet readers do not see. Published files are
-never changed or removed, so readers, one writer and compaction can run together.
+``read`` takes in place of all batches up to n and which other Parquet readers do not see; so does a correction
+of earlier rows. Published files are never changed or removed, so readers, one writer and compaction can run together.
 
 Like Spark's own streaming checkpoints, this needs a file system that renames folders atomically.
 """
 
 import math
 import operator
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import reduce
@@ -54,7 +54,7 @@ class BatchTable:
     def append_each(self, rows: DataFrame, batch_id: Column) -> None:
         """Store several batches with one pass over the rows."""
         with self.folder.staging() as staged:
-            _write_partitioned(rows, staged, batch_id=batch_id)
+            rows.select("*", batch_id.alias("batch_id")).write.partitionBy("batch_id").parquet(staged.path)
             self.publish_batches(staged)
 
     def append_next(self, rows: DataFrame) -> None:
@@ -88,6 +88,12 @@ class BatchTable:
                 self._rows_of(live).coalesce(wanted).write.parquet(staged.path)
                 staged.publish_as(self._compacted / f"{_THROUGH}{_number(live[-1])}")
 
+    def revise(self, kept: Callable[[DataFrame], DataFrame], added: DataFrame, batch_id: int) -> None:
+        """Publish what is ``kept`` of the rows, with the added ones, as the table up to a batch that is yet to come."""
+        with self.folder.staging() as staged:
+            kept(self.read()).unionByName(added).write.parquet(staged.path)
+            staged.publish_as(self._compacted / f"{_THROUGH}{batch_id}")
+
     def last_batch(self) -> int | None:
         return max(map(_number, self.live_folders()), default=None)
 
@@ -160,6 +166,7 @@ class DatedTable:
     """An append-only table partitioned by the UTC date of event_time, with one ``BatchTable`` per date.
 
     A date can be read or compacted without listing the others. Rows without a time have the date None.
+    A batch is shuffled by date, so the number of its files follows its bytes and not the tasks that made it.
     """
 
     def __init__(self, folder: Folder, schema: StructType | str):
@@ -179,7 +186,8 @@ class DatedTable:
     def append_each(self, rows: DataFrame, batch_id: Column) -> None:
         """Store several batches with one pass over the rows."""
         with self.folder.staging() as staged:
-            _write_partitioned(rows, staged, event_date=utc_date("event_time"), batch_id=batch_id)
+            dated = rows.select("*", utc_date("event_time").alias("event_date"), batch_id.alias("batch_id"))
+            dated.hint("rebalance", "event_date").write.partitionBy("event_date", "batch_id").parquet(staged.path)
             for name in staged.names():
                 BatchTable(self.folder / name, self.schema).publish_batches(staged / name)
 
@@ -190,7 +198,7 @@ class DatedTable:
 
     def read(self, dates: Iterable[date | None] | None = None) -> DataFrame:
         """The rows of the given dates, or of all."""
-        paths = [folder.path for part in self._parts(dates).values() for folder in part.live_folders()]
+        paths = [folder.path for part in self.parts(dates).values() for folder in part.live_folders()]
         return self.folder.spark.read.schema(self.schema).parquet(*paths)
 
     def read_stream(self) -> DataFrame:
@@ -201,27 +209,28 @@ class DatedTable:
         """Compact the given dates, or all, each in a job of its own."""
         compact = inheritable_thread_target(self.folder.spark)(BatchTable.compact)
         with ThreadPoolExecutor(DATES_COMPACTED_AT_ONCE) as pool:
-            list(pool.map(compact, self._parts(dates).values()))
+            list(pool.map(compact, self.parts(dates).values()))
+
+    def revise(
+        self, dates: Iterable[date | None], kept: Callable[[DataFrame], DataFrame], added: DataFrame, batch_id: int
+    ) -> None:
+        """``BatchTable.revise`` for each of the dates, with the added rows that fall on it."""
+        for day, part in self.parts(dates).items():
+            part.revise(kept, added.where(utc_date("event_time").eqNullSafe(day)), batch_id)
 
     def file_counts(self, dates: Iterable[date | None] | None = None) -> dict[date | None, int]:
         """The number of data files that ``read`` opens for each date."""
         return {
-            day: sum(len(folder.names()) for folder in part.live_folders()) for day, part in self._parts(dates).items()
+            day: sum(len(folder.names()) for folder in part.live_folders()) for day, part in self.parts(dates).items()
         }
 
     def superseded_folders(self) -> list[Folder]:
-        return [folder for part in self._parts(None).values() for folder in part.superseded_folders()]
+        return [folder for part in self.parts().values() for folder in part.superseded_folders()]
 
-    def _parts(self, dates: Iterable[date | None] | None) -> dict[date | None, BatchTable]:
+    def parts(self, dates: Iterable[date | None] | None = None) -> dict[date | None, BatchTable]:
         dates = self.dates() if dates is None else dates
         return {day: BatchTable(self.folder / f"{_DATE}{day or _NO_DATE}", self.schema) for day in dates}
 
 
-def _write_partitioned(rows: DataFrame, folder: Folder, **partitions: Column) -> None:
-    """The partition columns are added, so Spark refuses rows that have a column of the same name."""
-    added = [value.alias(name) for name, value in partitions.items()]
-    rows.select("*", *added).write.partitionBy(*partitions).parquet(folder.path)
-
-
 def _number(folder: Folder) -> int:
     return int(folder.name.partition("=")[2])

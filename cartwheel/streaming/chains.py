@@ -6,39 +6,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.fulfilment.events import FEEDS, is_delivered, is_packed
 from cartwheel.functions.columns import floor_div
-from cartwheel.functions.times import HOUR, MINUTE
-from cartwheel.session import job_folder
+from cartwheel.functions.times import MINUTE
+from cartwheel.operators.joins import many_to_many_join
+from cartwheel.session import cached, job_folder
 from cartwheel.sources.batch_tables import BatchTable
 from cartwheel.sources.folders import Folder
 from cartwheel.sources.tables import stream_table
+from cartwheel.streaming.event_log import EventLog, feed_events, spans_around, with_partner
 from cartwheel.streaming.runner import start_batches
-from cartwheel.streaming.waiting import EVENT, WaitingEvents, feed_events, time_reached
 
 PACKED_WITHIN = 30 * MINUTE
 DELIVERED_WITHIN = 60 * MINUTE
-LONGEST_CHAIN = PACKED_WITHIN + DELIVERED_WITHIN
-
-# How long an event waits for late partners. Reports have been seen to arrive up to 30 hours late.
-ALLOWED_DELAY = 36 * HOUR
 
 CHAIN = "order_id string, placed_time timestamp, processed_time timestamp, delivered_time timestamp"
 
-_STAGES = ("placed", "processed", "delivered")
-_JOIN_PERIOD = 6 * HOUR
-
 
 class CompletedOrders:
     """Appends each distinct chain of an order being placed, packed within 30 minutes and delivered within 60 more.
 
-    The three events may come in any order. One that lies more than ``delay`` behind all feeds when it comes can no
-    longer be told from a repeat, so it goes to ``too_late``.
+    The three events may come in any order and however late. Each batch is added to the log and matched with the
+    logged events of the hours around it, and a chain is stored by the batch that brings the last of its events.
     """
 
-    def __init__(self, folder: Folder, delay: int = ALLOWED_DELAY):
-        self.delay = delay
+    def __init__(self, folder: Folder):
         self.chains = BatchTable(folder / "table", CHAIN)
-        self.too_late = BatchTable(folder / "too_late", EVENT)
-        self._waiting = WaitingEvents(folder / "waiting")
+        self.log = EventLog(folder / "events")
         self._progress = folder / "progress"
 
     def start(
@@ -48,39 +40,35 @@ class CompletedOrders:
         return start_batches(events, self._match, self._progress, live)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        events, time = batch.withColumn("is_new", F.lit(True)), F.col("time")
-        if batch_id > 0:
-            waiting = self._waiting.before(batch_id)
-            oldest = time_reached(waiting, len(_STAGES)) - self.delay
-            self.too_late.append_each(batch.where(time < oldest), F.lit(batch_id))
-            partners = waiting.where(time >= oldest - LONGEST_CHAIN).withColumn("is_new", F.lit(False))
-            events = events.where(time >= oldest).union(partners)
-        distinct = events.groupBy("order_id", "feed", "time").agg(F.every("is_new").alias("is_new"))
-        self.chains.append(_new_chains(self._waiting.leave(distinct, batch_id)), batch_id)
-
-
-def _new_chains(events: DataFrame) -> DataFrame:
-    """The chains among distinct events that have a new event.
-
-    The joins match on the order id and the period in which the delivery could fall, so an id that is used again
-    and again is spread over time instead of one task.
-    """
-
-    def stage(name: str, time_to_door: int) -> DataFrame:
-        time = F.col("time")
-        periods = F.sequence(floor_div(time, _JOIN_PERIOD), floor_div(time + time_to_door, _JOIN_PERIOD))
-        return events.where(F.col("feed") == _STAGES.index(name)).select(
-            "order_id", F.explode(periods).alias("period"), time.alias(name), F.col("is_new").alias(f"newly_{name}")
-        )
-
-    placed, processed, delivered = map(F.col, _STAGES)
+        """Only packings that are part of some chain are paired, so an id with many events and no chain costs little."""
+        self.log.append(batch, batch_id)
+        nearby = self.log.during(spans_around(self.log.since_batch(batch_id), PACKED_WITHIN + DELIVERED_WITHIN))
+        events = nearby.select("order_id", "feed", "time", (F.col("batch") == batch_id).alias("is_new"))
+        placings, packings, deliveries = (events.where(F.col("feed") == feed).drop("feed") for feed in range(3))
+        partners = {"placed_time": (placings, -PACKED_WITHIN, 0), "delivered_time": (deliveries, 0, DELIVERED_WITHIN)}
+        for partner in partners.values():
+            packings = with_partner(packings, *partner).where("has_partner").drop("has_partner")
+        with cached(packings):
+            chains = packings.withColumn("processed_time", F.timestamp_micros("time"))
+            for name, partner in partners.items():
+                chains = _paired(chains, name, *partner)
+            times = ("placed_time", "processed_time", "delivered_time")
+            self.chains.append(chains.where("is_new").select("order_id", *times), batch_id)
+
+
+def _paired(events: DataFrame, name: str, others: DataFrame, earliest: int, latest: int) -> DataFrame:
+    """Each event with the time of each partner. An id that is used again and again is spread over periods of time."""
+    time, length = F.col("time"), latest - earliest
+    periods = F.sequence(floor_div(time + earliest, length), floor_div(time + latest, length))
+    sides = (
+        events.withColumn("period", F.explode(periods)),
+        others.withColumn("period", floor_div(time, length)).withColumnsRenamed({"time": name, "is_new": "brings"}),
+    )
     return (
-        stage("placed", LONGEST_CHAIN)
-        .join(stage("processed", DELIVERED_WITHIN), ["order_id", "period"])
-        .join(stage("delivered", 0), ["order_id", "period"])
-        .where((processed - placed).between(0, PACKED_WITHIN) & (delivered - processed).between(0, DELIVERED_WITHIN))
-        .where(F.col("newly_placed") | F.col("newly_processed") | F.col("newly_delivered"))
-        .select("order_id", *[F.timestamp_micros(name).alias(f"{name}_time") for name in _STAGES])
+        many_to_many_join(*sides, ["order_id", "period"])
+        .where((F.col(name) - time).between(earliest, latest))
+        .withColumns({name: F.timestamp_micros(name), "is_new": F.col("is_new") | F.col("brings")})
+        .drop("period", "brings")
     )
 
 
@@ -89,6 +77,5 @@ def fulfilment_join_stream(
 ) -> DataFrame:
     """Match the placed, processed and delivered streams into completed orders as their events arrive."""
     completed = CompletedOrders(job_folder(spark, out_dir, "completed_orders"))
-    feeds = (stream_table(spark, data_dir, name, whole_backlog=True) for name in FEEDS)
-    completed.start(*feeds, live).awaitTermination()
+    completed.start(*(stream_table(spark, data_dir, name) for name in FEEDS), live).awaitTermination()
     return completed.chains.read()

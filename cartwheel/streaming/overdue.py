@@ -1,91 +1,73 @@
-"""Alerts for orders that miss the delivery promise.
-
-An outer join of the two streams would pair every placing of an order id with every delivery of it, and its
-watermark counts only milliseconds. Instead the last half hour of events is carried from batch to batch in a table,
-and each order is compared with just two numbers that sum up the deliveries near it.
-"""
+"""Alerts for orders that miss the delivery promise."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.fulfilment.events import PROMISED_WITHIN, is_delivered
-from cartwheel.functions.columns import floor_div
 from cartwheel.functions.times import MINUTE
 from cartwheel.session import job_folder
 from cartwheel.sources.batch_tables import BatchTable
 from cartwheel.sources.folders import Folder
 from cartwheel.sources.tables import stream_table
+from cartwheel.streaming.event_log import EventLog, feed_events, spans_around, with_partner
 from cartwheel.streaming.runner import start_batches
-from cartwheel.streaming.waiting import EVENT, WaitingEvents, feed_events, time_reached
 
 # How long after a deadline both feeds must have moved on before a missing delivery is believed.
 GRACE = 10 * MINUTE
 
 ALERT = "order_id string, placed_time timestamp, deadline timestamp"
 
+_ORDERS, _DELIVERIES = range(2)
+
 
 class OverdueAlerts:
     """Appends one alert for each order id and placed time that has no delivery by its deadline.
 
-    As with a watermark, an event that arrives after the deadlines around it have been judged changes no alert.
-    It goes to ``too_late``.
+    An order is judged when it falls due, or when it arrives if that is later. An alert is not taken back by a delivery
+    that is reported afterwards.
     """
 
     def __init__(self, folder: Folder):
         self.alerts = BatchTable(folder / "table", ALERT)
-        self.too_late = BatchTable(folder / "too_late", EVENT)
-        self._waiting = WaitingEvents(folder / "waiting")
+        self.log = EventLog(folder / "events")
         self._progress = folder / "progress"
 
-    def start(self, orders: DataFrame, deliveries: DataFrame, live: bool = False) -> StreamingQuery:
-        return start_batches(feed_events(orders, deliveries.where(is_delivered())), self._judge, self._progress, live)
-
-    def _judge(self, batch: DataFrame, batch_id: int) -> None:
-        events, time, is_order = batch, F.col("time"), F.col("feed") == 0
-        if batch_id > 0:
-            waiting = self._waiting.before(batch_id)
-            judged_before = _due_before(waiting)
-            self.too_late.append_each(batch.where(time < judged_before), F.lit(batch_id))
-            events = waiting.union(batch.where(time >= judged_before))
-        due_before = _due_before(events)
-        self.alerts.append(undelivered(events.where(is_order & (time < due_before)), events.where(~is_order)), batch_id)
-        self._waiting.leave(events.where(time >= due_before).distinct(), batch_id)
-
-
-def _due_before(events: DataFrame) -> int:
-    """The placed time before which orders are due. Each feed's newest event is later, so it is always carried on."""
-    return time_reached(events, feed_count=2) - GRACE - PROMISED_WITHIN
-
-
-def undelivered(placed: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The distinct placings without a delivery of their order id from their time to their deadline.
-
-    Time is cut into periods as long as the promise. An order is served if the last delivery of its own period is
-    not before it, or the first of the next period is not after its deadline.
-    """
-    time, period = F.col("time"), floor_div("time", PROMISED_WITHIN)
-    unset = F.lit(None).cast("long")
-    roles = F.array(
-        F.struct(period.alias("period"), time.alias("own"), unset.alias("next")),
-        F.struct((period - 1).alias("period"), unset.alias("own"), time.alias("next")),
-    )
-    nearby = (
-        deliveries.select("order_id", F.inline(roles))
-        .groupBy("order_id", "period")
-        .agg(F.max("own").alias("last_own"), F.min("next").alias("first_next"))
-    )
-    deadline = time + PROMISED_WITHIN
-    served = (F.col("last_own") >= time) | (F.col("first_next") <= deadline)
-    times = {"placed_time": time, "deadline": deadline}
-    return (
-        placed.select("order_id", time)
-        .distinct()
-        .withColumn("period", period)
-        .join(nearby, ["order_id", "period"], "left")
-        .where(~F.coalesce(served, F.lit(False)))
-        .select("order_id", *[F.timestamp_micros(micros).alias(name) for name, micros in times.items()])
-    )
+    def run(self, orders: DataFrame, deliveries: DataFrame, live: bool = False) -> None:
+        """A backlog is logged batch by batch but judged only at its end, as its files follow no order of time."""
+        events = feed_events(orders, deliveries.where(is_delivered()))
+        start_batches(events, self.log.append, self._progress, live=False).awaitTermination()
+        self._judge()
+        if live:
+            start_batches(events, self._log_and_judge, self._progress, live).awaitTermination()
+
+    def _log_and_judge(self, batch: DataFrame, batch_id: int) -> None:
+        self.log.append(batch, batch_id)
+        self._judge()
+
+    def _judge(self) -> None:
+        """Alerts are stored under the number of the last batch that they cover."""
+        logged = max((part.last_batch() or 0 for part in self.log.table.parts().values()), default=None)
+        judged, time, is_order = self.alerts.last_batch(), F.col("time"), F.col("feed") == _ORDERS
+        if logged == judged or (due_before := self._due_before(logged)) is None:
+            return
+        unjudged, was_due_before = (0, due_before) if judged is None else (judged + 1, self._due_before(judged))
+        arrived = spans_around(self.log.since_batch(unjudged).where(is_order), PROMISED_WITHIN)
+        events = self.log.during([*arrived, (was_due_before, due_before + PROMISED_WITHIN)])
+        due = events.where(is_order & (time < due_before) & ((time >= was_due_before) | (F.col("batch") >= unjudged)))
+        missed = with_partner(due, events.where(~is_order), 0, PROMISED_WITHIN).where(~F.col("has_partner"))
+        times = {"placed_time": time, "deadline": time + PROMISED_WITHIN}
+        alerts = missed.select("order_id", *[F.timestamp_micros(micros).alias(name) for name, micros in times.items()])
+        self.alerts.append(alerts, logged)
+
+    def _due_before(self, batch_id: int) -> int | None:
+        """The placed time before which orders are due after a batch. Dates are read from the newest, as needed."""
+        newest = {}
+        for day in sorted(self.log.table.dates(), reverse=True):
+            events = self.log.table.read([day]).where(F.col("batch") <= batch_id)
+            newest = dict(events.groupBy("feed").agg(F.unix_micros(F.max("event_time"))).collect()) | newest
+            if newest.keys() == {_ORDERS, _DELIVERIES}:
+                return min(newest.values()) - GRACE - PROMISED_WITHIN
+        return None
 
 
 def overdue_orders_stream(
@@ -93,7 +75,5 @@ def overdue_orders_stream(
 ) -> DataFrame:
     """Raise an alert for each order that is not delivered within 17 minutes of being placed."""
     overdue = OverdueAlerts(job_folder(spark, out_dir, "overdue_orders"))
-    orders = stream_table(spark, data_dir, "accepted_orders", whole_backlog=True)
-    deliveries = stream_table(spark, data_dir, "delivery_events", whole_backlog=True)
-    overdue.start(orders, deliveries, live).awaitTermination()
+    overdue.run(*(stream_table(spark, data_dir, name) for name in ("accepted_orders", "delivery_events")), live)
     return overdue.alerts.read()
