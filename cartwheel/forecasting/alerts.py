@@ -1,12 +1,14 @@
 """Surges and outages: half hours in which a city's demand is far from what is usual at that time of day."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.forecasting.samples import INPUTS
 from cartwheel.functions.columns import first_label
 from cartwheel.functions.times import SLOTS_PER_DAY, slot_start
-from cartwheel.operators.series import sliding_runs, slot_counts
+from cartwheel.operators.series import ending_before, known_at, present_slot, sliding_runs, slot_counts
 from cartwheel.sources.tables import read_table
 
 # The usual count is the median of the same half hour on the days before: this many at least and at most.
@@ -18,19 +20,21 @@ FACTOR = 1.5
 DEVIATIONS = 4.0
 
 
-def unusual_half_hours(orders: DataFrame) -> DataFrame:
+def unusual_half_hours(orders: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """Every five minutes and per city, the trailing half hour if it was a 'surge' or a 'drop'.
 
     Only earlier days count as usual, so an alert does not change when more history comes. The factor keeps large
     cities from alerting on every swing, and the deviations keep small ones from alerting on chance.
+    Only windows that are complete at ``as_of`` are judged, by default at the latest arrival.
     """
+    counts = ending_before(slot_counts(known_at(orders, as_of), "city"), ["city"], present_slot(orders, as_of))
     count, usual, score = F.col("order_count"), F.col("usual_count"), F.col("score")
     same_time = Window.partitionBy("city", F.pmod("slot", F.lit(SLOTS_PER_DAY))).orderBy("slot")
     kind = first_label(
         surge=(count >= usual * FACTOR) & (score >= DEVIATIONS), drop=(count * FACTOR <= usual) & (score <= -DEVIATIONS)
     )
     return (
-        sliding_runs(slot_counts(orders, "city"), ["city"], INPUTS, shared_end=True)
+        sliding_runs(counts, ["city"], INPUTS)
         .select("city", "slot", sum(F.col("run")[index] for index in range(INPUTS)).alias("order_count"))
         .withColumn("earlier", F.sort_array(F.collect_list(count).over(same_time.rowsBetween(-MOST_DAYS, -1))))
         .where(F.size("earlier") >= FEWEST_DAYS)
@@ -51,6 +55,6 @@ def _stabilized(count: Column) -> Column:
     return 2 * F.sqrt(count + 3 / 8)
 
 
-def city_demand_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_demand_alerts(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
     """Flag the half hours in which a city's orders surged or dropped, against the same time on earlier days."""
-    return unusual_half_hours(read_table(spark, data_dir, "accepted_orders"))
+    return unusual_half_hours(read_table(spark, data_dir, "accepted_orders"), as_of)

@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.forecasting.samples import INPUTS, burst_limit
+from cartwheel.forecasting.samples import INPUTS
 from cartwheel.functions.columns import floor_div, total
 from cartwheel.functions.times import EPOCH, HOUR, latest, period_of, period_start, slot_of, slot_start
 from cartwheel.operators.series import sliding_runs, with_time_and_keys
+from cartwheel.session import materialize
 from cartwheel.sources.tables import order_lines, read_table
 
 HOURS = 24
@@ -16,6 +17,9 @@ HOURS = 24
 # A category's own daily profile counts as much as that of all categories once it has sold this many units.
 PROFILE_UNITS = 5000
 
+# Each day counts this much of the day after it.
+DAILY_DECAY = 0.9
+
 
 def _category_units(orders: DataFrame, catalog: DataFrame, **keys: Column) -> DataFrame:
     """Units as ``value`` per keys and category, added up per item before the join."""
@@ -36,54 +40,51 @@ def unit_series(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 def forecast_day(orders: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
     """Each category's predicted and actual units for the 24 hours of ``day``, seeing only earlier days.
 
-    The prediction is the category's mean daily units, spread over the hours by a blend of its own profile and
+    The prediction is the category's usual daily units, spread over the hours by a blend of its own profile and
     that of all categories. Small categories lean on the common profile, since their own is mostly chance.
     """
     number = (day - EPOCH.date()).days
-    hourly = _category_units(with_time_and_keys(orders), catalog, period=period_of("event_time", HOUR))
-    past, sold, same_hour = F.col("past"), F.col("sold"), Window.partitionBy("clock")
+    hourly = materialize(
+        _category_units(with_time_and_keys(orders), catalog, period=period_of("event_time", HOUR)).withColumns(
+            {"age": number - floor_div("period", HOURS), "clock": F.pmod("period", F.lit(HOURS))}
+        )
+    )
+    days = _weighted_days(hourly.where(F.col("age") > 0))
+    weighted = hourly.join(days, ["category", "age"]).groupBy("category", "clock")
+    past, sold, same_hour = F.zeroifnull("past"), F.col("sold"), Window.partitionBy("clock")
     common_share = F.zeroifnull(F.try_divide(F.sum(past).over(same_hour), F.sum(sold).over(same_hour)))
     share = (past + PROFILE_UNITS * common_share) / (sold + PROFILE_UNITS)
+    profiles = weighted.agg(F.sum(F.greatest("value", F.lit(0)) * F.col("weight")).alias("past"))
     return (
-        _units_by_clock(hourly, number)
+        days.select("category", "usual")
+        .distinct()
+        .withColumn("clock", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
+        .join(profiles, ["category", "clock"], "left")
+        .join(hourly.where(F.col("age") == 0), ["category", "clock"], "left")
         .withColumn("sold", F.sum(past).over(Window.partitionBy("category")))
         .select(
             "category",
             period_start(F.col("clock") + number * HOURS, HOUR).alias("hour"),
-            "actual_units",
-            (sold / F.col("days") * share).alias("predicted_units"),
+            F.zeroifnull("value").alias("actual_units"),
+            (F.col("usual") * share).alias("predicted_units"),
         )
     )
 
 
-def _units_by_clock(hourly: DataFrame, day: int) -> DataFrame:
-    """For every hour on the clock and category sold before the day: its ``days``, ``past`` and actual units.
+def _weighted_days(hourly: DataFrame) -> DataFrame:
+    """Per category and ``age`` in days: the category's ``usual`` daily units, and the day's ``weight`` in its profile.
 
-    An hour's busiest day counts only as far as the other days make it credible.
+    The usual units are the median of all days since the first sale, recent ones counting more, so they follow growth
+    but not one day's burst. A day that sold a multiple of them says that much less about a usual day's hours.
     """
-    sold_on, value = floor_div("period", HOURS), F.col("value")
-    earlier = sold_on < day
-    by_clock = hourly.groupBy("category", F.pmod("period", F.lit(HOURS)).alias("clock")).agg(
-        F.struct(
-            F.sum(F.when(earlier, value)).alias("all_days"),
-            F.max(F.when(earlier, value)).alias("busiest"),
-            F.sum(F.when(sold_on == day, value)).alias("actual"),
-        ).alias("units"),
-        F.min(F.when(earlier, sold_on)).alias("first_day"),
-    )
-    units, days = F.col("units")[F.col("clock")], F.col("days")
-    others = units["all_days"] - units["busiest"]
-    past = others + F.least(units["busiest"], burst_limit(F.try_divide(others, days - 1)))
+    category, units, recency = Window.partitionBy("category"), F.col("units"), F.pow(DAILY_DECAY, F.col("age") - 1)
+    all_days = (1 - F.pow(DAILY_DECAY, F.max("age").over(category))) / (1 - DAILY_DECAY)
     return (
-        by_clock.groupBy("category")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("clock", "units"))).alias("units"),
-            (day - F.min("first_day")).alias("days"),
-        )
-        .where(days.isNotNull())
-        .withColumn("clock", F.explode(F.sequence(F.lit(0), F.lit(HOURS - 1))))
-        .withColumns({"past": F.greatest(past, F.lit(0)), "actual_units": F.zeroifnull(units["actual"])})
-        .drop("units")
+        hourly.groupBy("category", "age")
+        .agg(F.greatest(F.sum("value"), F.lit(0)).alias("units"))
+        .withColumn("as_busy", F.sum(recency).over(category.orderBy(units.desc())) / all_days)
+        .withColumn("usual", F.zeroifnull(F.max(F.when(F.col("as_busy") >= 0.5, units)).over(category)))
+        .withColumn("weight", recency * F.least(F.try_divide("usual", units), F.lit(1.0)) ** 2)
     )
 
 

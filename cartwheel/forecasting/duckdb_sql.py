@@ -62,10 +62,10 @@ UNUSUAL_HALF_HOURS = """
         SELECT city, time_bucket(INTERVAL 5 MINUTES, event_time) AS time, count(*) AS n
         FROM accepted_orders WHERE event_time IS NOT NULL AND city IS NOT NULL GROUP BY ALL
     ),
+    complete AS (SELECT time_bucket(INTERVAL 5 MINUTES, max(ingest_time)) - INTERVAL 5 MINUTES FROM accepted_orders),
     half_hours AS (
         SELECT city, time + INTERVAL 5 MINUTES AS window_end, sum(coalesce(n, 0)) OVER last_six AS order_count
-        FROM (SELECT city,
-                     unnest(generate_series(min(time), (SELECT max(time) FROM counts), INTERVAL 5 MINUTES)) AS time
+        FROM (SELECT city, unnest(generate_series(min(time), (FROM complete), INTERVAL 5 MINUTES)) AS time
               FROM counts GROUP BY city)
         LEFT JOIN counts USING (city, time)
         WINDOW last_six AS (PARTITION BY city ORDER BY time ROWS 5 PRECEDING) QUALIFY count(*) OVER last_six = 6
@@ -86,10 +86,9 @@ UNUSUAL_HALF_HOURS = """
 """
 
 STOCK_LEVELS = f"""
-    WITH planned AS (SELECT (max(event_time) AT TIME ZONE 'UTC')::DATE AS day FROM accepted_orders),
+    WITH planned AS (SELECT (max(ingest_time) AT TIME ZONE 'UTC')::DATE AS day FROM accepted_orders),
     opened AS (
-        SELECT (min(event_time) AT TIME ZONE 'UTC')::DATE FROM accepted_orders
-        WHERE city IS NOT NULL AND zone IS NOT NULL
+        SELECT city, zone, (min(event_time) AT TIME ZONE 'UTC')::DATE AS opened FROM accepted_orders GROUP BY ALL
     ),
     daily AS (
         SELECT city, zone, item_id, category, (event_time AT TIME ZONE 'UTC')::DATE AS sold_on,
@@ -104,5 +103,6 @@ STOCK_LEVELS = f"""
     SELECT city, zone, item_id, category, day, units / days AS daily_units,
            sqrt(greatest(squares / days - daily_units * daily_units, daily_units)) AS daily_deviation,
            ceil(daily_units + 1.645 * daily_deviation)::BIGINT AS stock_units
-    FROM (SELECT *, (FROM planned) AS day, (FROM planned) - (FROM opened) AS days FROM sums)
+    FROM (SELECT *, (FROM planned) AS day, (FROM planned) - opened.opened AS days
+          FROM sums JOIN opened USING (city, zone))
 """

@@ -17,10 +17,10 @@ from cartwheel.forecasting.samples import HORIZON, INPUTS, SPAN
 TERMS = 1 + INPUTS
 
 
-def product_sums() -> Column:
-    """Aggregate over samples: the upper triangle of the sums of products, to be read with ``Moments``."""
+def product_sums(weight: str = "1D") -> Column:
+    """Aggregate over samples: the upper triangle of the weighted sums of products, to be read with ``Moments``."""
     terms = ["1D", *(f"double(run[{index}])" for index in range(SPAN))]
-    sums = (f"sum({left} * {right})" for left, right in combinations_with_replacement(terms, 2))
+    sums = (f"sum({weight} * {left} * {right})" for left, right in combinations_with_replacement(terms, 2))
     return F.expr(f"array({', '.join(sums)})")
 
 
@@ -31,7 +31,8 @@ class Moments:
         upper = np.zeros((1 + SPAN, 1 + SPAN))
         upper[np.triu_indices_from(upper)] = np.nan_to_num(np.asarray(sums, dtype=float))
         self.matrix = upper + np.triu(upper, 1).T
-        self.count = int(self.matrix[0, 0])
+        self.weight = self.matrix[0, 0]
+        self.count = int(self.weight)
 
     def has_unique_fit(self) -> bool:
         """Whether no input is constant or follows linearly from the others."""
@@ -42,8 +43,8 @@ class Moments:
 
         Where several fit equally well, those with the smallest input weights.
         """
-        scatter, means = self._scatter(), self.matrix[0, 1:] / self.count
-        normal = scatter[:INPUTS, :INPUTS] + self.count * penalty * np.eye(INPUTS)
+        scatter, means = self._scatter(), self.matrix[0, 1:] / self.weight
+        normal = scatter[:INPUTS, :INPUTS] + self.weight * penalty * np.eye(INPUTS)
         slopes = np.linalg.lstsq(normal, scatter[:INPUTS, INPUTS:])[0]
         return np.vstack([means[INPUTS:] - means[:INPUTS] @ slopes, slopes])
 
@@ -60,7 +61,7 @@ class Moments:
     def _scatter(self) -> np.ndarray:
         """Sums of products about the means, times the count, which keeps whole numbers whole."""
         sums = self.matrix[0, 1:]
-        return self.count * self.matrix[1:, 1:] - np.outer(sums, sums)
+        return self.weight * self.matrix[1:, 1:] - np.outer(sums, sums)
 
 
 def repeat_last() -> np.ndarray:

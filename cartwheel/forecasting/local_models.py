@@ -1,30 +1,25 @@
 """Linear forecasters with weights of their own for each zone or city."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.forecasting.least_squares import fitted, predicted, product_sums
-from cartwheel.forecasting.samples import (
-    HORIZON,
-    INPUTS,
-    ZONE,
-    burst_limit,
-    filled_samples,
-    inputs,
-    latest_inputs,
-    targets,
-)
+from cartwheel.forecasting.samples import HORIZON, INPUTS, SPAN, ZONE, filled_samples, inputs, latest_inputs
 from cartwheel.functions.columns import floor_div
 from cartwheel.functions.times import SLOTS_PER_DAY, slot_start
-from cartwheel.operators.series import slot_counts
+from cartwheel.operators.series import sliding_runs, slot_counts
 from cartwheel.session import materialize
 from cartwheel.sources.tables import read_table
 
 # The weight penalty gives every series a unique fit, even one that is nearly all zeros.
 PENALTY = 1.0
 
-# The quantile of a city's counts that stands for a busy but ordinary window.
-BUSY_QUANTILE = 0.9
+# The backtest reads the last hour. Its six inputs are the means between these windows, finer towards the present.
+HISTORY_EDGES = (0, 4, 7, 9, 10, 11, 12)
+# A deviation of this many standard deviations of chance has half the influence that its size would give it.
+HALF_INFLUENCE = 8.0
 
 
 def forecast_zones(counts: DataFrame) -> DataFrame:
@@ -49,46 +44,54 @@ def forecast_zones(counts: DataFrame) -> DataFrame:
 def backtest_cities(orders: DataFrame, days: int = 3) -> DataFrame:
     """Forecasts beside actual counts for the last days, each day's from a model trained on the days before it.
 
-    A city without earlier samples is forecast by the mean of its six inputs.
+    The model predicts how far the next counts lie from the present level, so what it learned of a quiet city holds
+    once that is busy. A city without earlier samples is forecast by the mean of its last six counts.
     """
     counts = materialize(slot_counts(orders, "city"))
     last_day = (counts.agg(F.max("slot")).first()[0] or 0) // SLOTS_PER_DAY
     replayed = list(range(last_day - days + 1, last_day + 1))
-    samples = filled_samples(counts, ["city"], shared_end=True)
-    first_target = F.col("slot") - (HORIZON - 1)
-    weights = F.coalesce("weights", F.array_repeat(F.lit([0.0] + [1 / INPUTS] * INPUTS), HORIZON))
+    samples, first_target = _relative_samples(counts), F.col("slot") - (HORIZON - 1)
+    models = (
+        samples.withColumn("day", F.explode(F.lit(replayed)))
+        .where(F.col("slot") < F.col("day") * SLOTS_PER_DAY)
+        .groupBy("city", "day")
+        .agg(product_sums("weight").alias("sums"))
+        .select("city", "day", fitted(F.col("sums"), PENALTY).alias("weights"))
+    )
+    forecasts = F.transform(predicted(F.col("weights"), inputs()), lambda change: F.col("level") + change)
+    mean = sum(F.col("counts")[HISTORY_EDGES[-1] - back] for back in range(1, INPUTS + 1)) / INPUTS
     return (
         samples.withColumn("day", floor_div(first_target, SLOTS_PER_DAY))
         .where(F.col("day") >= replayed[0])
-        .join(_city_models(counts, samples, replayed), ["city", "day"], "left")
+        .join(models, ["city", "day"], "left")
         .select(
             "city",
             slot_start(first_target).alias("time"),
-            targets().alias("actual"),
-            predicted(weights, F.transform(inputs(), lambda count: F.least(count, "limit"))).alias("predicted"),
+            F.slice("counts", -HORIZON, HORIZON).alias("actual"),
+            F.coalesce(forecasts, F.array_repeat(mean, HORIZON)).alias("predicted"),
         )
     )
 
 
-def _city_models(counts: DataFrame, samples: DataFrame, days: list[int]) -> DataFrame:
-    """Per city and day, from the days before it: the ``limit`` of a credible count, and ``weights``.
+def _relative_samples(counts: DataFrame) -> DataFrame:
+    """Every sample of every city: its ``counts``, their ``level``, and inputs and targets less the level as ``run``.
 
-    One burst, such as an order that was re-sent thousands of times, would outweigh all other samples in a least
-    squares fit. So only samples within the limit train the model.
+    The level is the median of the last three counts, which follows a lasting change but not a single burst. Influence
+    falls off smoothly with the distance from it (Cauchy weights), both that of an input and that of a whole sample.
     """
-    is_earlier = F.col("slot") < F.col("day") * SLOTS_PER_DAY
-    limits = (
-        counts.withColumn("day", F.explode(F.lit(days)))
-        .where(is_earlier)
-        .groupBy("city", "day")
-        .agg(burst_limit(F.percentile("value", BUSY_QUANTILE)).alias("limit"))
-    )
+    history, level = HISTORY_EDGES[-1], F.col("level")
+    deviations = [F.col("counts")[index] - level for index in range(history + HORIZON)]
+    spread = (level + 1) * HALF_INFLUENCE**2
+    damped = [each / (1 + each**2 / spread) for each in deviations[:history]]
+    pooled = [sum(damped[start:end]) / (end - start) for start, end in pairwise(HISTORY_EDGES)]
+    weight = 1 / (level + 1) / (1 + sum(each**2 for each in deviations[history:]) / spread)
     return (
-        samples.join(limits, "city")
-        .where(is_earlier & (F.array_max("run") <= F.col("limit")))
-        .groupBy("city", "day", "limit")
-        .agg(product_sums().alias("sums"))
-        .select("city", "day", "limit", fitted(F.col("sums"), PENALTY).alias("weights"))
+        sliding_runs(counts, ["city"], history + HORIZON, padded=True, shared_end=True)
+        .join(counts.groupBy("city").agg(F.min("slot").alias("first")), "city")
+        .where(F.col("slot") >= F.col("first") + (SPAN - 1))
+        .withColumnRenamed("run", "counts")
+        .withColumn("level", F.sort_array(F.slice("counts", history - 2, 3))[1].cast("double"))
+        .withColumns({"run": F.array(*pooled, *deviations[history:]), "weight": weight})
     )
 
 

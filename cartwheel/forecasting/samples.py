@@ -20,10 +20,6 @@ SPAN = INPUTS + HORIZON
 
 ZONE = ("city", "zone")
 
-# Demand may reach this multiple of an ordinary count, plus a margin for the chance swings of small ones.
-BURST_FACTOR = 5
-BURST_MARGIN = 20
-
 
 def inputs() -> Column:
     return F.slice("run", 1, INPUTS)
@@ -39,11 +35,6 @@ def latest_inputs() -> Column:
     return F.array(*[F.max_by(F.col("run")[index], "slot") for index in range(HORIZON, SPAN)])
 
 
-def burst_limit(ordinary: Column) -> Column:
-    """The count beyond which a value is taken for a burst of repeats rather than for demand."""
-    return ordinary * BURST_FACTOR + BURST_MARGIN
-
-
 def filled_samples(counts: DataFrame, keys: Sequence[str] = (), shared_end: bool = False) -> DataFrame:
     """The samples of each series with its empty windows: keys, ``run`` (nine counts) and ``slot`` (the last one's)."""
     return sliding_runs(counts, keys, SPAN, shared_end=shared_end)

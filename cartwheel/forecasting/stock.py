@@ -19,13 +19,13 @@ SAFETY_FACTOR = 1.645
 def stock_levels(orders: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
     """Per zone and listed item that it has sold before ``day``: its daily demand and the stock that covers it.
 
-    Demand is measured over every day since the first order of any zone, those without a sale included. Its
+    Demand is measured over every day since the zone's own first order, those without a sale included. Its
     variance is taken to be at least its mean, as that of independent purchases is, so that a few even days do not
     leave an item without safety stock.
     """
     earlier = with_time_and_keys(orders, *ZONE).where(F.col("event_time") < midnight(day))
-    days = earlier.select(F.date_diff(F.lit(day), utc_date(F.min("event_time")))).scalar()
-    units, mean = F.col("units"), F.col("daily_units")
+    ages = earlier.groupBy(*ZONE).agg(F.date_diff(F.lit(day), utc_date(F.min("event_time"))).alias("days"))
+    units, mean, days = F.col("units"), F.col("daily_units"), F.col("days")
     return (
         order_lines(earlier, *ZONE, utc_date("event_time").alias("sold_on"))
         .where(F.col("quantity") > 0)
@@ -34,6 +34,7 @@ def stock_levels(orders: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
         .groupBy(*ZONE, "item_id")
         .agg(F.sum(units).alias("units"), F.sum(units * units).alias("squares"))
         .join(catalog, "item_id")
+        .join(ages, list(ZONE))
         .withColumn("daily_units", units / days)
         .withColumn("daily_deviation", F.sqrt(F.greatest(F.col("squares") / days - mean * mean, mean)))
         .withColumn("stock_units", F.ceil(mean + SAFETY_FACTOR * F.col("daily_deviation")))
@@ -41,13 +42,39 @@ def stock_levels(orders: DataFrame, catalog: DataFrame, day: date) -> DataFrame:
     )
 
 
+def reorders(levels: DataFrame, counts: DataFrame, day: date) -> DataFrame:
+    """The planned items of which a zone held too few at the start of ``day``, with the units to order.
+
+    The last count up to that midnight holds, and of several at one moment the lowest. Negative counts are passed over.
+    An item that was never counted is taken to be out of stock.
+    """
+    credible = counts.where((F.col("counted_at") <= midnight(day)) & (F.col("units") >= 0))
+    last = credible.groupBy(*ZONE, "item_id").agg(F.max(F.struct("counted_at", -F.col("units"), "units")).alias("last"))
+    return (
+        levels.join(last, [*ZONE, "item_id"], "left")
+        .select(*ZONE, "item_id", "day", "stock_units", "last.counted_at", F.col("last.units").alias("on_hand"))
+        .withColumn("reorder_units", F.col("stock_units") - F.zeroifnull("on_hand"))
+        .where(F.col("reorder_units") > 0)
+    )
+
+
+def zone_reorder_plan(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """List what each zone must reorder to bring its counted stock up to the plan for a day.
+
+    ``day`` defaults to that of the latest arrival.
+    """
+    orders, catalog = read_table(spark, data_dir, "accepted_orders"), read_table(spark, data_dir, "item_catalog")
+    day = day or (latest(orders, "ingest_time") or EPOCH).date()
+    return reorders(stock_levels(orders, catalog, day), read_table(spark, data_dir, "stock_counts"), day)
+
+
 def zone_stock_plan(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, day: date | None = None
 ) -> DataFrame:
     """Publish the units of each item that each zone should hold to get through a day.
 
-    ``day`` defaults to that of the latest order.
+    ``day`` defaults to that of the latest arrival.
     """
     orders, catalog = read_table(spark, data_dir, "accepted_orders"), read_table(spark, data_dir, "item_catalog")
-    day = day or (latest(orders, "event_time") or EPOCH).date()
+    day = day or (latest(orders, "ingest_time") or EPOCH).date()
     return replace_table(stock_levels(orders, catalog, day), job_folder(spark, out_dir, "stock_plan"))

@@ -1,5 +1,7 @@
 """How many riders and store staff each zone needs for the next fifteen minutes."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from cartwheel.fulfilment.events import (
     ride_minutes,
 )
 from cartwheel.functions.times import MINUTE, SLOT, shifted, slot_start
-from cartwheel.operators.series import slot_counts
+from cartwheel.operators.series import ending_before, known_at, present_slot, slot_counts
 from cartwheel.session import materialize
 
 PLANNED_MINUTES = HORIZON * SLOT // MINUTE
@@ -29,15 +31,19 @@ DEFAULT_RIDE_MINUTES = 12.5
 DEFAULT_PACKING_SECONDS = 90.0
 
 
-def staffing_plan(orders: DataFrame, processing: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per zone for the fifteen minutes from ``plan_time``, the end of the latest window with an order.
+def staffing_plan(
+    orders: DataFrame, processing: DataFrame, deliveries: DataFrame, as_of: datetime | None = None
+) -> DataFrame:
+    """One row per zone for the fifteen minutes from ``plan_time``, the end of the last window complete at ``as_of``.
 
     Riders follow Little's law: forecast orders per minute times the ride out and back. Open orders beyond those
     that this pace keeps under way anyhow are a backlog and get a rider each. Store staff must pack the forecast
     and what is still unpacked within the fifteen minutes. A zone too new for a forecast repeats its last quarter hour.
     """
-    counts = materialize(slot_counts(orders, *ZONE))
-    now = slot_start(F.lit(counts.agg(F.max("slot") + 1).first()[0]))
+    slot = present_slot(orders, as_of)
+    now = slot_start(F.lit(slot))
+    orders = known_at(orders, as_of).where(F.col("event_time") < now)
+    counts = materialize(ending_before(slot_counts(orders, *ZONE), ZONE, slot))
     demand = forecast_zones(counts).groupBy(*ZONE).agg(F.sum(F.greatest("predicted", F.lit(0.0))).alias("forecast"))
     zones = (
         _zone_state(orders, processing, deliveries, now)
@@ -94,6 +100,9 @@ def _zone_state(orders: DataFrame, processing: DataFrame, deliveries: DataFrame,
     )
 
 
-def rider_allocation_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each zone's demand forecast, open orders and ride times into the riders and store staff to assign."""
-    return staffing_plan(*read_feeds(spark, data_dir))
+def rider_allocation_plan(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """Turn each zone's demand forecast, open orders and ride times into the riders and store staff to assign.
+
+    ``as_of`` defaults to the latest arrival of an order.
+    """
+    return staffing_plan(*read_feeds(spark, data_dir), as_of)

@@ -44,6 +44,7 @@ TABLES = {
     "cart_lines": "order_id string, line_no int, item_id string, quantity int",
     "item_catalog": CATALOG_ITEM,
     "catalog_exports": "export_id bigint, exported_at timestamp, body string",
+    "stock_counts": "count_id bigint, counted_at timestamp, city string, zone string, item_id string, units int",
 }
 
 # The lakehouse's own layers.

@@ -52,11 +52,12 @@ def test_a_steady_zone_is_staffed_by_its_pace_and_backlog(spark, data):
     data.add(
         accepted_orders=[order(order_id=name, event_time=at(minutes)) for name, minutes in done]
         + [order(event_time=at(5 * window)) for window in range(35, 40) for _ in range(10)]
-        + [order(event_time=at(195), zone="just opened")],
+        + [order(event_time=at(195), zone="just opened"), order(event_time=at(255), ingest_time=at(200))],
         processing_events=[packed(name, at(minutes + 2), processing_time_seconds=120) for name, minutes in done],
         delivery_events=[delivered(name, at(minutes + 13), delivery_time_minutes=11) for name, minutes in done],
     )
     plan = {row["zone"]: row for row in rows(staffing.rider_allocation_plan(spark, data.path))}
+    # The order that is stamped 55 minutes ahead of its arrival moves nothing.
     # Two orders a minute on 22-minute trips take 55 riders at 80%; of 50 open orders, 26 are the usual pipeline.
     assert plan["north"] == {
         "city": "A",
