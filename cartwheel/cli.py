@@ -9,7 +9,7 @@ from typing import get_args
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel import jobs
-from cartwheel.forecasting import recurrent, shared_models
+from cartwheel.forecasting import recurrent, shared_models, stored_networks
 from cartwheel.plans.medallion import Lakehouse
 from cartwheel.quality.catalog import publish_catalog, read_catalog_files
 from cartwheel.quality.compaction import compact_orders
@@ -31,16 +31,19 @@ OPTION_HELP = {
     "day": "a UTC day, as 2025-03-01",
     "first_day": "a UTC day, as 2025-03-01",
     "last_day": "a UTC day, as 2025-03-01",
+    "as_of": "the present moment as ISO 8601, by default the latest arrival; without an offset it is UTC",
+    "sql_table": "keep silver current in the catalog under this name",
+    "most": "print at most this many rows of each batch",
     "run_time": "an ISO 8601 time; without an offset it is UTC",
     "since": "skip the messages that arrived up to this ISO 8601 time; without an offset it is UTC",
 }
 
-_CONVERTERS = {str: str, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_CONVERTERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def ingest(spark: SparkSession, root: str, source: str, live: bool = False) -> None:
+def ingest(spark: SparkSession, root: str, source: str, live: bool = False, sql_table: str | None = None) -> None:
     """Stream order messages into bronze and on into silver, going on from where the last run stopped."""
-    Lakehouse(Folder(spark, root)).ingest(stream_topic(spark, source, "order_messages"), live)
+    Lakehouse(Folder(spark, root), sql_table=sql_table).ingest(stream_topic(spark, source, "order_messages"), live)
 
 
 def catalog(spark: SparkSession, root: str, files: str) -> DataFrame:
@@ -67,9 +70,9 @@ def report(spark: SparkSession, root: str, run_time: datetime | None = None) ->
     print(recent_orders.export_recent_orders(orders, run_time, folder / "recent_city_orders"))
 
 
-def compact(spark: SparkSession, root: str, day: date | None = None) -> DataFrame:
+def compact(spark: SparkSession, root: str, day: date | None = None, sql_table: str | None = None) -> DataFrame:
     """Rewrite the small files of one silver date, or of all. The streams may go on meanwhile."""
-    return compact_orders(Lakehouse(Folder(spark, root)).silver_table, day and [day])
+    return compact_orders(Lakehouse(Folder(spark, root), sql_table=sql_table).silver_table, day and [day])
 
 
 def status(spark: SparkSession, root: str) -> None:
@@ -95,10 +98,12 @@ def current(spark: SparkSession, table: str, keys: str) -> DataFrame:
     return KeyedTable.open(Folder(spark, table), keys.split(",")).read()
 
 
-def tail(spark: SparkSession, source: str, since: datetime | None = None, live: bool = False) -> None:
+def tail(
+    spark: SparkSession, source: str, since: datetime | None = None, live: bool = False, most: int | None = None
+) -> None:
     """Print the decoded order messages that arrive after a moment, by default now."""
     orders = landing.watched_orders(stream_topic(spark, source, "order_messages", since or datetime.now(UTC)))
-    landing.start_printing(orders, live).awaitTermination()
+    landing.start_printing(orders, live, most).awaitTermination()
 
 
 def forward(spark: SparkSession, queue: str, target: str, live: bool = False) -> None:
@@ -123,7 +128,7 @@ def build_parser() -> argparse.ArgumentParser:
         members = commands.add_parser(name, help=summary).add_subparsers(required=True, metavar="NAME")
         for function in functions:
             _add_command(members, function)
-    for function in (sql, current, tail, forward):
+    for function in (sql, current, tail, forward, stored_networks.score):
         _add_command(commands, function)
     return parser
 

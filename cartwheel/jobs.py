@@ -8,11 +8,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cartwheel.forecasting import alerts, categories, local_models, recurrent, samples, shared_models, stock
+from cartwheel.forecasting import (
+    alerts,
+    categories,
+    local_models,
+    recurrent,
+    samples,
+    shared_models,
+    stock,
+    stored_networks,
+)
 from cartwheel.fulfilment import progress, ride_time, staffing, zones
 from cartwheel.plans import dead_letter_repair, medallion, order_lifecycle, till_feed
-from cartwheel.quality import audits, catalog, conform, duplicates, feeds, merge, quarantine, spellings
-from cartwheel.reports import cities, customers, demand, items, recent_orders, sales, sql_access
+from cartwheel.quality import audits, catalog, catalog_history, conform, duplicates, feeds, merge, quarantine, spellings
+from cartwheel.reports import cities, customers, demand, features, items, recent_orders, sales, sql_access
 from cartwheel.streaming import (
     chains,
     first_copies,
@@ -30,6 +39,7 @@ Job = Callable[..., DataFrame]
 AREAS: dict[str, tuple[Job, ...]] = {
     "Whole flows": (
         medallion.medallion_end_to_end,
+        medallion.messages_to_forecast,
         medallion.medallion_replay_rebuild,
         order_lifecycle.order_lifecycle_chain_stream,
         till_feed.till_orders_publish,
@@ -88,7 +98,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         sales.sales_rollup,
         sales.order_amount_quantiles_approx,
         sales.store_daily_totals,
+        catalog_history.catalog_history_sales,
         customers.customer_order_summary,
+        features.order_feature_table,
         customers.distinct_customers_approx,
         sql_access.sql_order_lines,
         sql_access.sql_category_line_counts,
@@ -126,10 +138,12 @@ AREAS: dict[str, tuple[Job, ...]] = {
         local_models.forecast_daily_backtest,
         recurrent.recurrent_demand_report,
         recurrent.recurrent_forecaster_training,
+        stored_networks.recurrent_forecast_scoring,
         categories.category_demand_series,
         categories.category_demand_forecast,
         alerts.city_demand_alerts,
         stock.zone_stock_plan,
+        stock.zone_reorder_plan,
     ),
 }
 

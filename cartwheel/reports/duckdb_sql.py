@@ -180,3 +180,26 @@ LINES_PER_CATEGORY = f"""
 ORDERS_WITH_TEXT_TIME = """
     SELECT * EXCLUDE (ingest_time) REPLACE ((event_time AT TIME ZONE 'UTC')::VARCHAR AS event_time) FROM accepted_orders
 """
+
+ORDER_FEATURES = """
+    WITH orders AS (
+        SELECT *, row_number() OVER () AS n, list_distinct([line.item_id FOR line IN items_parsed]) AS items
+        FROM accepted_orders
+    ),
+    customer AS (
+        SELECT own.n, count(past.n) AS user_orders, coalesce(sum(past.order_amount), 0)::BIGINT AS user_amount,
+               (epoch_us(own.ingest_time) - epoch_us(max(past.ingest_time))) / 1e6 AS idle_seconds,
+               coalesce(list_unique(flatten(list(list_intersect(own.items, past.items)))), 0)::INT AS reordered_items
+        FROM orders own LEFT JOIN orders past ON past.user_id = own.user_id AND past.ingest_time < own.ingest_time
+        WHERE own.user_id IS NOT NULL GROUP BY own.n, own.ingest_time
+    ),
+    place AS (
+        SELECT own.n, count(past.n) AS zone_orders_30min
+        FROM orders own LEFT JOIN orders past ON past.city = own.city AND past.zone = own.zone
+            AND past.ingest_time < own.ingest_time AND past.ingest_time >= own.ingest_time - INTERVAL 30 MINUTES
+        WHERE own.city IS NOT NULL AND own.zone IS NOT NULL GROUP BY own.n
+    )
+    SELECT event_id, order_id, user_id, city, zone, ingest_time, user_orders, user_amount, idle_seconds,
+           reordered_items, zone_orders_30min
+    FROM orders LEFT JOIN customer USING (n) LEFT JOIN place USING (n)
+"""

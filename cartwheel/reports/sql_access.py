@@ -29,6 +29,17 @@ COUNT_CATEGORY_LINES = f"""
     GROUP BY category
 """
 
+DAILY_TOTALS = """
+    SELECT event_date, count(*) AS row_count, coalesce(sum(array_size(items_parsed)), 0) AS line_count,
+           coalesce(sum(order_amount), 0) AS amount
+    FROM IDENTIFIER(:orders) GROUP BY event_date
+"""
+
+
+def daily_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Orders, lines and amount per event date of a SQL table over silver."""
+    return spark.sql(DAILY_TOTALS, {"orders": table})
+
 
 def register_views(spark: SparkSession, data_dir: str) -> None:
     """Make each table that the data folder has a view of the same name, for the length of the session."""

@@ -1,10 +1,14 @@
 """Batch writers whose output is the same after one run or several."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 
 from cartwheel.sources.folders import Folder
 from cartwheel.sources.tables import read_stored
 
+ALL_DAYS = (date.min, date.max)
+
 # Null is an empty field and empty text a quoted one; quotes are doubled and white space is kept.
 _CSV_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
 
@@ -15,11 +19,21 @@ def replace_table(frame: DataFrame, folder: Folder) -> DataFrame:
     return read_stored(folder, frame.schema)
 
 
-def replace_days(frame: DataFrame, folder: Folder, name: str, day: Column) -> DataFrame:
-    """Replace the days that the frame has rows for in a table split by ``name``, and return the whole table."""
-    dated = frame.withColumn(name, day)
+def replace_days(
+    frame: DataFrame, folder: Folder, name: str, day: Column, covered: tuple[date, date] | None = None
+) -> DataFrame:
+    """Replace days of a table split by ``name``, and return the whole table.
+
+    These are the days that the frame has rows for, and all in the ``covered`` range, which end up empty without rows.
+    """
+    first, last = (bound.isoformat() for bound in covered or (date.max, date.min))
+    due = [folder / f"{name}={label}" for label in folder.suffixes(f"{name}=") if first <= label <= last]
+    old_files, dated = [part.names() for part in due], frame.withColumn(name, day)
     writer = dated.hint("rebalance", name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(name).parquet(folder.path)
+    for part, files in zip(due, old_files):
+        if part.names() == files:
+            replace_table(dated.drop(name).limit(0), part)
     return read_stored(folder, dated.schema).select(frame.columns)
 
 

@@ -15,10 +15,6 @@ from cartwheel.session import paced_reader
 from cartwheel.sources.batch_tables import DatedTable
 from cartwheel.sources.folders import Folder
 
-# In these tables, decoding a row's JSON costs several times as much as shuffling the row.
-_JSON_TABLES = ("order_messages", "processed_messages", "landed_orders")
-_JSON_ROWS_PER_TASK = 5000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -39,7 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, since: date | None
         dated = DatedTable(table, TABLES[name])
         frame = dated.read(dated.dates(since))
     else:
-        frame = _prepared(spark.read.schema(TABLES[name]).parquet(table.path), table, name)
+        frame = _declared(spark.read.schema(TABLES[name]).parquet(table.path), name)
     return frame.where(F.col("event_time") >= midnight(since)) if since else frame
 
 
@@ -52,20 +48,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, whole_backlog: b
     # A file stream refuses the plain path of a single file but accepts a pattern that matches it.
     path = f"{data_dir}/{{{table.name}}}" if table.is_file() else table.path
     reader = spark.readStream if whole_backlog else paced_reader(spark)
-    return _prepared(reader.schema(TABLES[name]).parquet(path), table, name)
-
-
-def _prepared(frame: DataFrame, table: Folder, name: str) -> DataFrame:
-    """The declared columns. JSON from one file that cannot be split far enough is dealt out to the idle cores."""
-    declared = StructType.fromDDL(TABLES[name]).names
-    if frame.columns != declared:
-        frame = frame.select(declared)
-    if name in _JSON_TABLES and table.is_file():
-        rows, row_groups = table.parquet_shape()
-        tasks = min(rows // _JSON_ROWS_PER_TASK, table.spark.sparkContext.defaultParallelism)
-        if tasks > 2 * row_groups:
-            frame = frame.repartition(tasks)
-    return frame
+    return _declared(reader.schema(TABLES[name]).parquet(path), name)
+
+
+def _declared(frame: DataFrame, name: str) -> DataFrame:
+    """The frame without the partition columns that its folder adds."""
+    return frame.select(StructType.fromDDL(TABLES[name]).names)
 
 
 def read_stored(folder: Folder, schema: StructType | str) -> DataFrame:

@@ -15,6 +15,7 @@ from cartwheel.streaming.runner import run_chain, start, start_appending, stream
 
 RESTAMP_MINUTES = range(60)
 TAIL_SPAN = timedelta(minutes=120)
+_ALL_ROWS = 2**31 - 1
 
 
 def restamped_orders(messages: DataFrame) -> DataFrame:
@@ -36,9 +37,9 @@ def watched_orders(messages: DataFrame) -> DataFrame:
     return decode_messages(messages).withColumn("ingest_time", F.current_timestamp())
 
 
-def start_printing(rows: DataFrame, live: bool = True, rows_per_batch: int = 100) -> StreamingQuery:
-    """Print the first rows of each batch to the console without cutting values short."""
-    writer = rows.writeStream.format("console").options(truncate=False, numRows=rows_per_batch)
+def start_printing(rows: DataFrame, live: bool = True, most: int | None = None) -> StreamingQuery:
+    """Print every row, or the first ``most`` of each batch, to the console without cutting values short."""
+    writer = rows.writeStream.format("console").options(truncate=False, numRows=most or _ALL_ROWS)
     return start(writer, job_folder(rows.sparkSession, None, "console"), live)
 
 

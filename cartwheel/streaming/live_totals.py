@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import total
-from cartwheel.functions.times import hour_start, slot_of, slot_start
+from cartwheel.functions.times import MINUTE, hour_start, shifted, slot_of, slot_start
 from cartwheel.operators.joins import lookup_join
 from cartwheel.operators.series import with_time_and_keys
 from cartwheel.reports.recent_orders import LOOK_BACK_SLOTS
+from cartwheel.schemas import ORDER_SERIES
 from cartwheel.session import job_folder
-from cartwheel.sources.tables import order_lines, read_table, stream_table
-from cartwheel.streaming.runner import stream_into_keyed_table, stream_into_table
+from cartwheel.sources.batch_tables import KeyedTable
+from cartwheel.sources.folders import Folder
+from cartwheel.sources.tables import order_lines, read_stored, read_table, stream_table
+from cartwheel.streaming.runner import run_chain, start_appending, start_batches, stream_into_keyed_table
 
+CLOSING_MINUTES = 10
+CITY_WINDOW = "window_start timestamp, window_end timestamp, city string, total_orders bigint"
 
-def closed_windows(orders: DataFrame, delay: str = "10 minutes") -> DataFrame:
+
+def closed_windows(orders: DataFrame, delay: str = f"{CLOSING_MINUTES} minutes") -> DataFrame:
     """Each five-minute count once, when an order ``delay`` past the window's end has been seen."""
     return (
         with_time_and_keys(orders)
@@ -51,21 +57,64 @@ def hourly_category_sales(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def late_orders(folder: Folder) -> DataFrame:
+    """Per closed window of ``order_series_stream``, the orders that came too late to be counted in it."""
+    emitted = read_stored(folder / "table", ORDER_SERIES)
+    seen = KeyedTable(folder / "seen" / "table", "slot bigint, value bigint, newest timestamp", ["slot"]).read()
+    closed_until = shifted(seen.select(F.max("newest")).scalar(), -CLOSING_MINUTES * MINUTE)
+    return (
+        seen.where(slot_start(F.col("slot") + 1) <= closed_until)
+        .withColumn("time", slot_start("slot"))
+        .join(emitted, "time", "left")
+        .select("time", (F.col("value") - F.zeroifnull("order_count")).alias("late_orders"))
+        .where(F.col("late_orders") > 0)
+    )
+
+
 def order_series_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Keep live five-minute order counts, emitting each window once it is ten minutes old."""
-    windows = closed_windows(stream_table(spark, data_dir, "accepted_orders", whole_backlog=True))
-    return stream_into_table(windows, job_folder(spark, out_dir, "live_series"), live)
+    """Keep live five-minute order counts, emitting each window once it is ten minutes old.
+
+    An emitted window never changes. A second stream counts every order however late, for ``late_orders``.
+    """
+    folder = job_folder(spark, out_dir, "live_series")
+    orders = stream_table(spark, data_dir, "accepted_orders", whole_backlog=True)
+    by_slot = with_time_and_keys(orders).groupBy(slot_of("event_time").alias("slot"))
+    seen = by_slot.agg(F.count("*").alias("value"), F.max("event_time").alias("newest"))
+    seen_table = KeyedTable(folder / "seen" / "table", seen.schema, ["slot"])
+    streams = [
+        lambda: start_appending(closed_windows(orders), folder / "table", folder / "progress", live),
+        lambda: start_batches(seen, seen_table.upsert, folder / "seen" / "progress", live),
+    ]
+    run_chain(streams, live)
+    return read_stored(folder / "table", ORDER_SERIES)
 
 
 def recent_city_orders_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Keep live orders per city over 120 minutes, moving on every five minutes."""
-    slots = city_slots(stream_table(spark, data_dir, "accepted_orders"))
-    folder = job_folder(spark, out_dir, "live_city_slots")
-    return sliding_city_totals(stream_into_keyed_table(slots, ["city", "slot"], folder, live))
+    """Keep live orders per city over 120 minutes, moving on every five minutes.
+
+    The stream counts per slot. Each batch then stores the windows that its slots lie in, so they can be read at once.
+    """
+    counts = city_slots(stream_table(spark, data_dir, "accepted_orders"))
+    folder = job_folder(spark, out_dir, "live_city_orders")
+    slots = KeyedTable(folder / "slots", counts.schema, ["city", "slot"])
+    windows = KeyedTable(folder / "table", CITY_WINDOW, ["window_start", "city"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        slots.upsert(batch, batch_id)
+        changed = slots.read_batch(batch_id)
+        touched = sliding_city_totals(changed)
+        if batch_id > 0:
+            first, last = (slot or 0 for slot in changed.agg(F.min("slot"), F.max("slot")).first())
+            nearby = slots.read().where(F.col("slot").between(first - LOOK_BACK_SLOTS, last + LOOK_BACK_SLOTS))
+            touched = sliding_city_totals(nearby).join(touched, "window_start", "left_semi")
+        windows.upsert(touched, batch_id)
+
+    start_batches(counts, store, folder / "progress", live).awaitTermination()
+    return windows.read()
 
 
 def category_sales_stream(

@@ -67,12 +67,25 @@ def test_a_failing_live_stream_stops_the_chain(spark, data, out_dir, stop_publis
 
 
 def test_silver_holds_an_event_once_even_if_its_lowest_offset_comes_last(spark, data, folder):
-    lakehouse = Lakehouse(folder)
+    lakehouse = Lakehouse(folder, sql_table="lakehouse_silver")
     for offset in (9, 5, 7, 2):
-        data.add(order_messages=[message(offset, event_id="a")])
+        copy = message(offset, event_id="a", city=f"c{offset}", event_time=at(1440 * offset).isoformat())
+        data.add(order_messages=[copy, message(10 + offset, event_time=at(2880).isoformat())])
         lakehouse.ingest(stream_topic(spark, data.path, "order_messages"))
-    assert values(lakehouse.silver(), "order_id") == ["o2"]
-    assert values(read_table(spark, lakehouse.generation.path, "accepted_orders"), "order_id") == ["o9"]
+        gold = lakehouse.publish_gold(lakehouse.catalog())
+    stored = read_table(spark, lakehouse.generation.path, "accepted_orders")
+    for reader in (lakehouse.silver(), stored, spark.table("lakehouse_silver")):
+        assert values(reader, "order_id") == ["o12", "o15", "o17", "o19", "o2"]
+    assert values(gold) == [("city", "A", None, 4), ("city", "c2", None, 1), ("series", None, at(2880), 5)]
+
+
+def test_a_forecast_from_messages_goes_on_with_new_ones(spark, data, out_dir):
+    messages = [message(offset, event_time=at(2 * offset).isoformat()) for offset in range(30)]
+    assert medallion.messages_to_forecast(spark, data.add(order_messages=messages[:20]), out_dir).isEmpty()
+    data.add(order_messages=[*messages[20:], message(30, event_id="e1"), message(31, payment_method=None)])
+    ((*counted, predicted, error),) = values(medallion.messages_to_forecast(spark, data.path, out_dir))
+    assert counted == [at(55), 32, 30, 12, 4, [3, 2, 3, 2, 3, 2]]
+    assert predicted == pytest.approx([3, 2, 3], abs=0.5) and error < 2 / 3
 
 
 def test_till_orders_come_back_from_the_topic_unchanged(spark, any_data):

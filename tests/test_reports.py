@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from cartwheel.reports import cities, customers, demand, items, recent_orders, sales, sql_access
+from cartwheel.reports import cities, customers, demand, features, items, recent_orders, sales, sql_access
 from cartwheel.reports import duckdb_sql as sql
 from cartwheel.sources.external import declare_table
 from tests.support import assert_matches_sql, assert_same_rows, at, line, order, rows, sql_rows, values
@@ -19,6 +19,7 @@ STATED_RESULTS = {
     cities.city_category_line_counts: sql.SALES_PER_CITY_AND_CATEGORY,
     cities.city_local_hour_orders: sql.ORDERS_PER_LOCAL_HOUR,
     cities.payment_platform_mix: sql.PAYMENT_SHARES,
+    features.order_feature_table: sql.ORDER_FEATURES,
     customers.customer_order_summary: sql.CUSTOMER_SUMMARIES,
     customers.distinct_customers_approx: sql.EXACT_DAILY_AND_WEEKLY_CUSTOMERS,
     demand.gold_order_series_publish: sql.ORDER_SERIES,
@@ -82,6 +83,21 @@ def test_daily_loads_go_on_after_a_stop_and_correct_old_windows(spark, data, out
     assert values(demand.order_series_upsert(spark, data.path, out_dir)) == [(at(0), 4, 3, date(2025, 3, 4))]
 
 
+def test_later_orders_of_a_loaded_day_still_count_and_a_repeated_load_writes_nothing(spark, data, out_dir):
+    demand.order_series_upsert(spark, data.add(accepted_orders=[order()]), out_dir)
+    data.add(accepted_orders=[order(ingest_time=at(60)), order(ingest_time=at(DAY))])
+    assert values(demand.order_series_upsert(spark, data.path, out_dir)) == [(at(0), 3, 2, date(2025, 3, 2))]
+    files = sorted(Path(out_dir).rglob("*.parquet"))
+    demand.order_series_upsert(spark, data.path, out_dir)
+    assert sorted(Path(out_dir).rglob("*.parquet")) == files
+
+
+def test_a_day_that_has_become_empty_loses_its_rows(spark, data, no_data, out_dir):
+    cities.gold_city_daily_append(spark, data.add(accepted_orders=[order(), order(ingest_time=at(DAY))]), out_dir)
+    history = cities.gold_city_daily_append(spark, no_data, out_dir, first_day=date(2025, 3, 2))
+    assert values(history) == [(date(2025, 3, 1), "A", 1)]
+
+
 def test_export_keeps_odd_city_names_and_other_runs(spark, data, out_dir):
     names = [None, "", " padded ", "a,b", 'say "hi"', "two\nlines", "cr\r\nlf", "back\\slash", "\\N", "#hash", "Şé"]
     data.add(accepted_orders=[order(city=name) for name in names])

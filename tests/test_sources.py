@@ -2,8 +2,6 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from cartwheel.reports.sql_access import sql_order_lines
 from cartwheel.session import materialize, shared_folder
 from cartwheel.sources import batch_tables
 from cartwheel.sources.batch_tables import BatchTable, DatedTable, KeyedTable
+from cartwheel.sources.external import open_dated
 from cartwheel.sources.tables import read_table, small_frame, stream_table, table_folder
 from cartwheel.sources.topics import from_kafka_records, kafka_options, kafka_start
 from cartwheel.streaming.runner import stream_into_table
@@ -105,16 +104,24 @@ def test_compaction_splits_by_size_and_never_adds_files(spark, folder, monkeypat
     assert table.read().count() == 6000
 
 
-def test_json_in_one_large_row_group_is_decoded_by_several_tasks(spark, tmp_path):
-    messages = pa.table({"msg_offset": range(20_000), "value": ["{}"] * 20_000})
-    tasks = []
-    for row_group_size in (20_000, 5000):
-        pq.write_table(messages, tmp_path / "order_messages.parquet", row_group_size=row_group_size)
-        per_task = read_table(spark, str(tmp_path), "order_messages").groupBy(F.spark_partition_id()).count()
-        tasks.append(values(per_task, "count"))
-    cores = min(4, spark.sparkContext.defaultParallelism)
-    assert [len(counts) for counts in tasks] == [cores if cores > 2 else 1, 1]
-    assert [sum(counts) for counts in tasks] == [20_000, 20_000]
+def test_a_small_batch_leaves_one_file_per_date_however_many_tasks_made_it(spark, folder):
+    times = spark.range(0, 960, 1, 32).select(F.timestamp_seconds(F.col("id") % 3 * 86_400).alias("event_time"))
+    table = DatedTable(folder, times.schema)
+    table.append(times, 0)
+    assert list(table.file_counts().values()) == [1, 1, 1]
+
+
+def test_a_declared_table_shows_new_batches_and_reads_merged_files(spark, folder):
+    schema = "event_time timestamp, number int"
+    assert spark.table(open_dated(folder, schema, "followed").name).isEmpty()
+    for number in range(3):
+        table = open_dated(folder, schema, "followed")
+        table.append(small_frame(spark, [(at(), number), (None, number)], schema), number)
+        assert values(spark.sql("SELECT number FROM followed")) == sorted([*range(number + 1)] * 2)
+    table.compact()
+    read = spark.sql("SELECT event_date, count(*), count(DISTINCT _metadata.file_path) FROM followed GROUP BY 1")
+    assert values(read) == [(None, 3, 1), (date(2025, 3, 1), 3, 1)]
+    assert all(part.names() for part in table.superseded_folders())
 
 
 def test_kafka_records_become_messages_with_unique_offsets(spark):

@@ -25,7 +25,6 @@ from cartwheel.streaming import (
 )
 from cartwheel.streaming import duckdb_sql as sql
 from cartwheel.streaming.runner import start_appending
-from cartwheel.streaming.waiting import WaitingEvents
 from tests import brute_force
 from tests.support import (
     assert_matches_sql,
@@ -64,7 +63,6 @@ STATED_RESULTS = {
 ORDER_MATTERS = (
     landing.console_order_tail,
     live_totals.order_series_stream,
-    chains.fulfilment_join_stream,
     overdue.overdue_orders_stream,
 )
 
@@ -104,7 +102,7 @@ def test_a_batch_that_stops_halfway_is_completed_by_the_next_run(
     spark, awkward_data, out_dir, stop_publishing, job, stop_at
 ):
     stop_publishing(stop_at)
-    with pytest.raises(StreamingQueryException):
+    with pytest.raises((StreamingQueryException, OSError), match="stopped by the test"):
         job(spark, awkward_data, out_dir)
     assert_stated_result(job, job(spark, awkward_data, out_dir), awkward_data)
 
@@ -191,7 +189,7 @@ def test_events_wait_for_their_partners_through_a_restart(spark, data, out_dir):
     assert values(chains.fulfilment_join_stream(spark, data.path, out_dir)) == [("a", at(-10), at(20), at(80))]
 
 
-def test_events_far_behind_all_feeds_are_set_aside_and_stop_waiting(spark, data, folder):
+def test_events_far_behind_all_feeds_are_matched_once_and_rewrite_nothing(spark, data, folder):
     def run_with(order_id: str, minutes: int) -> list[str]:
         data.add(
             accepted_orders=[order(order_id=order_id, event_time=at(minutes))],
@@ -203,10 +201,31 @@ def test_events_far_behind_all_feeds_are_set_aside_and_stop_waiting(spark, data,
     run_with("old", 0)
     run_with("new", 48 * 60)
     assert run_with("old", 0) == ["new", "old"]
-    assert run_with("at the edge", 12 * 60) == ["at the edge", "new", "old"]
-    assert values(chains.CompletedOrders(folder / "completed_orders").too_late.read(), "order_id") == ["old"] * 3
-    waiting = WaitingEvents(folder / "completed_orders" / "waiting").before(4)
-    assert set(values(waiting, "order_id")) == {"at the edge", "new"}
+    earlier = {path: path.stat().st_mtime_ns for path in Path(folder.path).rglob("*.parquet")}
+    assert run_with("a month late", -30 * 1440) == ["a month late", "new", "old"]
+    assert all(path.stat().st_mtime_ns == written for path, written in earlier.items())
+
+
+def test_an_id_with_many_events_and_no_chain_is_not_paired(spark, data):
+    data.add(accepted_orders=[order(order_id="hot", event_time=at(0, micros)) for micros in range(40_000)])
+    data.add(processing_events=[packed("hot", at(1, micros)) for micros in range(40_000)])
+    started = time.monotonic()
+    assert chains.fulfilment_join_stream(spark, data.path).isEmpty()
+    assert time.monotonic() - started < 60
+
+
+def test_orders_that_miss_their_closed_window_are_accounted_for(spark, data, folder):
+    live_totals.order_series_stream(spark, data.add(accepted_orders=[order(), order(event_time=at(60))]), folder.path)
+    data.add(accepted_orders=[order(event_time=at(minutes)) for minutes in (1, 6, 7, 55)])
+    assert values(live_totals.order_series_stream(spark, data.path, folder.path)) == [(at(0), 1)]
+    assert values(live_totals.late_orders(folder / "live_series")) == [(at(0), 1), (at(5), 2)]
+
+
+def test_an_item_id_that_is_no_string_is_null(spark, data):
+    items = [json.dumps({"item_id": item_id, "quantity": 1}) for item_id in (7, "7", True, ["a"], "item_1")]
+    data.add(landed_orders=[{"items": items, "item_count": 5, "payment_method": "CASH"}])
+    silver = validation.silver_validation_stream(spark, data.path)
+    assert values(silver, "items_parsed.item_id") == [[None, "7", None, None, "item_1"]]
 
 
 def test_waiting_orders_survive_restarts_and_alert_once(spark, data, out_dir):
@@ -219,8 +238,8 @@ def test_waiting_orders_survive_restarts_and_alert_once(spark, data, out_dir):
     assert run_until(at(27)) == []
     data.add(delivery_events=[delivered("just in time", at(17)), delivered("too late", at(17, 1))])
     assert run_until(at(27, 1)) == ["never", "too late"]
-    data.add(accepted_orders=[order(order_id="never")])
-    assert run_until(at(60)) == ["never", "too late"]
+    data.add(accepted_orders=[order(order_id="never"), order(order_id="came late", event_time=at(-3000))])
+    assert run_until(at(60)) == ["came late", "never", "too late"]
 
 
 def expected_forecasts(trained_on: tuple[int, list[int]], scored_on: list[int]) -> list[dict]:
