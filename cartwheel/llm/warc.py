@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import total
 from cartwheel.functions.times import in_utc
 from cartwheel.llm.batches import flat_map_rows
-from cartwheel.session import materialize, shuffle_partitions
+from cartwheel.session import default_settings, materialize, shuffle_partitions
 from cartwheel.sources.folders import Folder
 
 CHUNK_BYTES = 2**14
 BYTES_PER_TASK = 2**30
 
+# Records are written one by one, so large Arrow batches would only make each task allocate large buffers.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**20)}
 _LONGEST_HEADER = 2**16
 _BLANK_LINE = b"\r\n\r\n"
 _RECORD_MARK = b"WARC/1."
@@ -74,7 +76,8 @@ def write_archives(pages: DataFrame, folder: str, date: datetime, file_bytes: in
             yield pa.record_batch({"file": [name], "records": [records], "bytes": [size]})
 
     content = pages.select("url", F.col("html").cast("binary"))
-    return materialize(content.mapInArrow(write, "file string, records bigint, bytes bigint"))
+    with default_settings(pages.sparkSession, _SMALL_BATCHES):
+        return materialize(content.mapInArrow(write, "file string, records bigint, bytes bigint"))
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
