@@ -34,9 +34,10 @@ FOLDS = 4
 # The gains in bytes among which calibration chooses. A stem saves about 2 bytes and a word about 10.
 THRESHOLDS = (1, 6, 14, 24)
 # A term enters a dictionary if its class uses it this many times as often, with at least this G statistic. Among
-# many terms the bar rises to twice the logarithm of their number, which chance alone rarely lets any of them pass.
+# many terms the bar rises with the logarithm of their number, so that at most ``CHANCE_TERMS`` pass it by chance.
 LEAST_RATIO = 4.0
 LEAST_EVIDENCE = 15.0
+CHANCE_TERMS = 50
 
 # Zstandard stores a block raw unless it shrinks by some bytes. This ending sees to that, so every match shows. It
 # must not occur in a dictionary, or it would sometimes save a byte under one of them.
@@ -201,7 +202,7 @@ def _dictionaries(counts: DataFrame, size: int) -> list[Dictionaries]:
             values = {"left_out": left_out, "toxic": toxic, "share": mass[toxic] / sum(mass)}
             values |= {"own": seen[toxic], "other": seen[1 - toxic]}
             contests.append(F.struct(*[F.lit(value).alias(name) for name, value in values.items()]))
-    evidence = max(LEAST_EVIDENCE, 2 * math.log1p(tested))
+    evidence = max(LEAST_EVIDENCE, 2 * math.log1p(tested / CHANCE_TERMS))
     chosen = _typical_terms(counts.where(is_repeated), contests, evidence, size) if contests else []
 
     def content(left_out: int, toxic: int) -> bytes:

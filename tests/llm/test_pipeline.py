@@ -20,9 +20,11 @@ def data_folder(folder: Path, documents: list[tuple], marks: dict[int, int], que
 
 
 def test_each_stage_takes_out_what_is_planted_for_it_and_nothing_else(spark, tmp_path):
-    clean = [(number, prose(number, 100)) for number in range(200)] + list(dict.fromkeys(odd_rows()))
+    *odd, copy_in_capitals = dict.fromkeys(odd_rows())
+    clean = [(number, prose(number, 100)) for number in range(200)] + odd
     toxic = [(number, salted(number, INSULTS)) for number in range(200, 260)]
     copies = [(300, prose(5, 100)), (301, edited(prose(6, 100), 1, 1)), (9008, prose(9008, 12)), (None, prose(7, 100))]
+    copies.append(copy_in_capitals)
     quoting = [(400, f"{prose(400, 30)} {QUESTION}")]
     leaking, masked = ([(500, f"{prose(500, 30)} password: {value}")] for value in ("hunter2222222", "[SECRET]"))
     marks = {number: int(number >= 200) for number in range(250)}
