@@ -89,10 +89,13 @@ def test_a_zone_series_is_shuffled_by_day(plan_of, orders):
         zones.zone_open_orders,
     ],
 )
-def test_no_job_depends_on_a_broadcast_a_cross_join_or_python_per_row(spark, given_data, plan_of, job):
+def test_no_job_depends_on_an_unbounded_broadcast_a_cross_join_or_python_per_row(spark, given_data, plan_of, job):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         found = operators(plan_of(job(spark, given_data)))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert not [name for name in found if name.startswith(("Broadcast", "Cartesian", "BatchEvalPython"))]
+    assert not [name for name in found if name.startswith(("BroadcastNestedLoop", "Cartesian", "BatchEvalPython"))]
+    steps = [name for name in found if name != "Filter"]
+    broadcast = {source for source, name in zip(steps, steps[1:]) if name == "BroadcastExchange"}
+    assert broadcast <= {"TakeOrderedAndProject"}, "only the list of hot keys, whose length is limited, may be sent"
