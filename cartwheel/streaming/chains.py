@@ -1,5 +1,7 @@
 """Matching the placed, packed and delivered streams into completed orders."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwheel.fulfilment.events import FEEDS, is_delivered, is_packed
 from cartwheel.functions.columns import floor_div
 from cartwheel.functions.times import MINUTE
-from cartwheel.operators.joins import many_to_many_join
+from cartwheel.operators.joins import lookup_join, many_to_many_join
 from cartwheel.session import cached, job_folder
 from cartwheel.sources.batch_tables import BatchTable
 from cartwheel.sources.folders import Folder
@@ -17,9 +19,35 @@ from cartwheel.streaming.runner import start_batches
 
 PACKED_WITHIN = 30 * MINUTE
 DELIVERED_WITHIN = 60 * MINUTE
+# An id with up to this many events around a batch has so few combinations that a plain join may try them all.
+FEW_EVENTS = 30
 
 CHAIN = "order_id string, placed_time timestamp, processed_time timestamp, delivered_time timestamp"
 
+_PLACED, _PACKED, _DELIVERED = range(3)
+
+
+class _Partner(NamedTuple):
+    """An event that a packing needs, from ``earliest`` to ``latest`` after it. ``name`` is the column of its time."""
+
+    name: str
+    feed: int
+    earliest: int
+    latest: int
+
+    def among(self, events: DataFrame) -> DataFrame:
+        return _of_feed(events, self.feed).withColumnsRenamed({"time": self.name, "is_new": "brings"})
+
+    def in_range(self, pairs: DataFrame) -> DataFrame:
+        timely = pairs.where((F.col(self.name) - F.col("time")).between(self.earliest, self.latest))
+        return timely.withColumn("is_new", F.col("is_new") | F.col("brings")).drop("brings")
+
+
+_PARTNERS = (
+    _Partner("placed_time", _PLACED, -PACKED_WITHIN, 0),
+    _Partner("delivered_time", _DELIVERED, 0, DELIVERED_WITHIN),
+)
+
 
 class CompletedOrders:
     """Appends each distinct chain of an order being placed, packed within 30 minutes and delivered within 60 more.
@@ -40,36 +68,58 @@ class CompletedOrders:
         return start_batches(events, self._match, self._progress, live)
 
     def _match(self, batch: DataFrame, batch_id: int) -> None:
-        """Only packings that are part of some chain are paired, so an id with many events and no chain costs little."""
         self.log.append(batch, batch_id)
         nearby = self.log.during(spans_around(self.log.since_batch(batch_id), PACKED_WITHIN + DELIVERED_WITHIN))
         events = nearby.select("order_id", "feed", "time", (F.col("batch") == batch_id).alias("is_new"))
-        placings, packings, deliveries = (events.where(F.col("feed") == feed).drop("feed") for feed in range(3))
-        partners = {"placed_time": (placings, -PACKED_WITHIN, 0), "delivered_time": (deliveries, 0, DELIVERED_WITHIN)}
-        for partner in partners.values():
-            packings = with_partner(packings, *partner).where("has_partner").drop("has_partner")
-        with cached(packings):
-            chains = packings.withColumn("processed_time", F.timestamp_micros("time"))
-            for name, partner in partners.items():
-                chains = _paired(chains, name, *partner)
-            times = ("placed_time", "processed_time", "delivered_time")
-            self.chains.append(chains.where("is_new").select("order_id", *times), batch_id)
-
-
-def _paired(events: DataFrame, name: str, others: DataFrame, earliest: int, latest: int) -> DataFrame:
-    """Each event with the time of each partner. An id that is used again and again is spread over periods of time."""
-    time, length = F.col("time"), latest - earliest
-    periods = F.sequence(floor_div(time + earliest, length), floor_div(time + latest, length))
-    sides = (
-        events.withColumn("period", F.explode(periods)),
-        others.withColumn("period", floor_div(time, length)).withColumnsRenamed({"time": name, "is_new": "brings"}),
-    )
-    return (
-        many_to_many_join(*sides, ["order_id", "period"])
-        .where((F.col(name) - time).between(earliest, latest))
-        .withColumns({name: F.timestamp_micros(name), "is_new": F.col("is_new") | F.col("brings")})
-        .drop("period", "brings")
-    )
+        crowded = events.groupBy("order_id").count().where(F.col("count") > FEW_EVENTS)
+        with cached(events), cached(crowded):
+            if not crowded.count():
+                self._store(_joined_by_id(events), batch_id)
+                return
+            marked = lookup_join(events, crowded, ["order_id"], "left", matches="count")
+            few, many = (marked.where(side).drop("count") for side in ("count is null", "count is not null"))
+            packings = _packings_in_chains(many)
+            with cached(packings):
+                self._store(_joined_by_id(few).unionByName(_joined_by_period(packings, many)), batch_id)
+
+    def _store(self, chains: DataFrame, batch_id: int) -> None:
+        times = {"placed_time": "placed_time", "processed_time": "time", "delivered_time": "delivered_time"}
+        stamps = [F.timestamp_micros(micros).alias(name) for name, micros in times.items()]
+        self.chains.append(chains.where("is_new").select("order_id", *stamps), batch_id)
+
+
+def _of_feed(events: DataFrame, feed: int) -> DataFrame:
+    return events.where(F.col("feed") == feed).drop("feed")
+
+
+def _joined_by_id(events: DataFrame) -> DataFrame:
+    """The chains of ids with few events. Both joins share one partitioning, so each event is shuffled once."""
+    chains = _of_feed(events, _PACKED)
+    for partner in _PARTNERS:
+        chains = partner.in_range(chains.join(partner.among(events), "order_id"))
+    return chains
+
+
+def _packings_in_chains(events: DataFrame) -> DataFrame:
+    """Found without forming pairs, so an id with many events and no chain costs little."""
+    packings = _of_feed(events, _PACKED)
+    for _, feed, earliest, latest in _PARTNERS:
+        packings = with_partner(packings, _of_feed(events, feed), earliest, latest).where("has_partner")
+    return packings.drop("has_partner")
+
+
+def _joined_by_period(packings: DataFrame, events: DataFrame) -> DataFrame:
+    """The chains of ids that are used again and again, spread over periods of time and salted within them."""
+    chains, time = packings, F.col("time")
+    for partner in _PARTNERS:
+        length = partner.latest - partner.earliest
+        periods = F.sequence(floor_div(time + partner.earliest, length), floor_div(time + partner.latest, length))
+        sides = (
+            chains.withColumn("period", F.explode(periods)),
+            partner.among(events).withColumn("period", floor_div(partner.name, length)),
+        )
+        chains = partner.in_range(many_to_many_join(*sides, ["order_id", "period"])).drop("period")
+    return chains
 
 
 def fulfilment_join_stream(

@@ -214,6 +214,18 @@ def test_an_id_with_many_events_and_no_chain_is_not_paired(spark, data):
     assert time.monotonic() - started < 60
 
 
+def test_crowded_and_ordinary_ids_give_each_chain_once_over_several_batches(spark, data, out_dir):
+    """The busy id has few events in the first batch and is crowded in the second. Many times lie on a bound."""
+    for busy_minutes, calm_id in (((0, 30, 90), "first"), (range(-60, 10 * chains.FEW_EVENTS, 15), "second")):
+        times = [("busy", at(minutes)) for minutes in busy_minutes] + [(calm_id, at(5)), (calm_id, at(35, 1))]
+        data.add(
+            accepted_orders=[order(order_id=order_id, event_time=moment) for order_id, moment in times],
+            processing_events=[packed(*event) for event in times],
+            delivery_events=[delivered(*event) for event in times],
+        )
+        assert_matches_sql(chains.fulfilment_join_stream(spark, data.path, out_dir), sql.COMPLETED_CHAINS, data.path)
+
+
 def test_orders_that_miss_their_closed_window_are_accounted_for(spark, data, folder):
     live_totals.order_series_stream(spark, data.add(accepted_orders=[order(), order(event_time=at(60))]), folder.path)
     data.add(accepted_orders=[order(event_time=at(minutes)) for minutes in (1, 6, 7, 55)])
