@@ -38,6 +38,8 @@ THRESHOLDS = (1, 6, 14, 24)
 LEAST_RATIO = 4.0
 LEAST_EVIDENCE = 15.0
 CHANCE_TERMS = 50
+# A document votes for a stem once per form of it that it uses, up to this often. One document alone admits no term.
+MOST_VOTES = 3
 
 # Zstandard stores a block raw unless it shrinks by some bytes. This ending sees to that, so every match shows. It
 # must not occur in a dictionary, or it would sometimes save a byte under one of them.
@@ -107,8 +109,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, dictionary_terms: i
     kinds the dictionaries are empty and every text gets the same score.
     """
     examples = _examples(docs, labels)
-    counted = examples.mapInArrow(_count_terms, "term bigint, slot int, documents bigint")
-    per_slot = [total(F.when(F.col("slot") == at, F.col("documents"))).alias(name) for at, name in enumerate(_SLOTS)]
+    counted = examples.mapInArrow(_count_terms, "term bigint, slot int, votes bigint")
+    per_slot = [total(F.when(F.col("slot") == at, F.col("votes"))).alias(name) for at, name in enumerate(_SLOTS)]
     *without_fold, with_all = _dictionaries(materialize(counted.groupBy("term").agg(*per_slot)), dictionary_terms)
     tried = examples.mapInArrow(partial(_try_out, without_fold), "toxic int, threshold int, flagged long, windows long")
     bins = tried.groupBy("threshold", "toxic", _binned("flagged"), _binned("windows")).count()
@@ -180,14 +182,17 @@ def _by_slot(batch: pa.RecordBatch, alphabet: Alphabet) -> Iterator[tuple[int, W
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many documents of each slot a term occurs."""
+    """The votes that the documents of each slot give a term. Repeating a word adds none."""
     alphabet = Alphabet()
     for batch in batches:
         for slot, words in _by_slot(batch, alphabet):
-            uses = pa.table({"text": np.tile(words.text, 2), "term": np.concatenate(_terms(words)).view(np.int64)})
-            once_per_text = uses.group_by(["text", "term"], use_threads=False).aggregate([])
-            terms, documents = np.unique(once_per_text["term"].to_numpy(), return_counts=True)
-            yield pa.record_batch({"term": terms, "slot": np.full(len(terms), slot, np.int32), "documents": documents})
+            forms = np.unique(words.text * len(words.spelled_bounds) + words.spelling, return_index=True)[1]
+            codes = np.concatenate([each[forms] for each in _terms(words)]).view(np.int64)
+            uses = pa.table({"text": np.tile(words.text[forms], 2), "term": codes})
+            per_text = uses.group_by(["text", "term"], use_threads=False).aggregate([([], "count_all")])
+            ballots = np.repeat(per_text["term"].to_numpy(), np.minimum(per_text["count_all"].to_numpy(), MOST_VOTES))
+            terms, votes = np.unique(ballots, return_counts=True)
+            yield pa.record_batch({"term": terms, "slot": np.full(len(terms), slot, np.int32), "votes": votes})
 
 
 def _dictionaries(counts: DataFrame, size: int) -> list[Dictionaries]:
@@ -222,7 +227,7 @@ def _typical_terms(counts: DataFrame, contests: Sequence[Column], least_evidence
     strongest_first = Window.partitionBy("left_out", "toxic").orderBy(F.desc("evidence"), "term")
     return (
         counts.select("term", F.inline(F.array(*contests)))
-        .where((own > 1) & (own * (1 - share) >= LEAST_RATIO * other * share))
+        .where((own > MOST_VOTES) & (own * (1 - share) >= LEAST_RATIO * other * share))
         .withColumn("evidence", 2 * (surprise(own, share) + surprise(other, 1 - share)))
         .where(F.col("evidence") >= least_evidence)
         .withColumn("place", F.row_number().over(strongest_first))

@@ -55,6 +55,16 @@ def test_new_toxic_texts_are_told_from_clean_ones(spark, model):
     assert values(drop_toxic(docs, model, 0.3)) == values(docs.where("doc_id % 2 = 0"))
 
 
+def test_a_stem_is_learned_from_its_forms_in_few_texts_but_not_from_repetition(spark):
+    forms = ["grobnik grobnel grobnast", "grobna grobnor grobnul", "grobnix grobnesh grobnim"]
+    toxic = [f"{prose(seed, 60)} {own} {'filler ' * 200}" for seed, own in enumerate(forms)]
+    documents = list(enumerate([*toxic, *(prose(seed, 60) for seed in range(10, 30))]))
+    marks = labels(spark, [(number, int(number < len(toxic))) for number, _ in documents])
+    dictionaries = train_toxicity_model(corpus(spark, documents), marks).dictionaries
+    texts = pa.array([f"{prose(50, 20)} {word} {prose(51, 5)}" for word in ("grobnatch", "filler")])
+    assert np.sign(dictionaries.gains(Words(texts, Alphabet()))[0]).tolist() == [1, 0]
+
+
 def test_a_toxic_window_is_located_at_the_end_of_a_very_long_text(spark, model):
     text = f"😀 {prose(1, 32_000)} Zugwort, grobnik."
     (spans,) = values(score_toxicity(corpus(spark, [(1, text)]), model), "toxic_spans")
