@@ -1,14 +1,16 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
 Both sides are normalised to their words, with A to Z lower-cased; every other ASCII character but digits separates
-words. The automaton holds each window of consecutive words of each item, so one scan of a document finds all of
-them, overlapping or not. Matches are then mapped back to offsets in the original text.
+words. The automaton holds the items cut into blocks of half a window, so it is only as large as the benchmark. Every
+window contains a whole block: one scan of a document finds the blocks, and the windows around them are then looked
+up. Matches are mapped back to offsets in the original text.
 """
 
 import math
 import re
 import string
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import accumulate
@@ -25,8 +27,8 @@ from cartwheel.llm.spans import covered, merge_spans
 from cartwheel.operators.joins import lookup_join
 from cartwheel.session import materialize
 
-# An automaton takes up to about 40 bytes per character of its windows, in every task.
-AUTOMATON_CHARACTERS = 4_000_000
+# An automaton and its windows take about 80 bytes per character of the benchmark, in every task.
+AUTOMATON_CHARACTERS = 2_500_000
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -48,7 +50,7 @@ def find_contamination(
     the distinct ids found, as sorted strings; an item with a null id hits words but is not listed. A null text has no
     words, and repeated rows get equal results.
 
-    The benchmark is measured first. If its windows exceed ``automaton_characters``, it is cut into parts of that size,
+    The benchmark is measured first. If its texts exceed ``automaton_characters``, it is cut into parts of that size,
     each part scans the corpus, and the findings are merged to the same result.
     """
     row = (
@@ -72,7 +74,7 @@ def drop_contaminated(
 def _scanned(docs: DataFrame, benchmark: DataFrame, window_words: int, automaton_characters: int) -> DataFrame:
     """Each document as ``row``, with the matches ``found`` in it."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text")).distinct()
-    characters = items.agg(total(F.octet_length("text") + 1)).first()[0] * window_words
+    characters = items.agg(total(F.octet_length("text") + 1)).first()[0]
     count = max(1, math.ceil(characters / automaton_characters))
     number = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
     parts = (items.where(number == part).collect() for part in range(count))
@@ -110,33 +112,52 @@ class _Matcher:
 
     def _scan(self, text: bytes) -> tuple[int, list[str], list[tuple[int, int, int, int]]]:
         words = _words(text)
-        matches = list(self._automaton.iter(_spelled(words))) if len(self._automaton) else []
-        if not matches:
-            return len(words), [], []
-        words_before = {space: count for count, space in enumerate(accumulate(len(word) + 1 for word in words), 1)}
-        runs = []
-        for first, end in sorted((words_before[space] - size, words_before[space]) for space, (size, _) in matches):
+        blocks = list(self._automaton.iter(_spelled(words))) if len(self._automaton) else []
+        runs, found = [], set()
+        for first, end in self._windows_around(blocks, words) if blocks else ():
+            if (window := b" ".join(words[first:end])) not in self._owners:
+                continue
+            found.add(window)
             if runs and first <= runs[-1][1]:
                 runs[-1][1] = max(runs[-1][1], end)
             else:
                 runs.append([first, end])
-        places = [word.span() for word in _WORD.finditer(text.decode())]
-        item_ids = frozenset().union(*{item_ids for _, (_, item_ids) in matches}) - {None}
+        places = [word.span() for word in _WORD.finditer(text.decode())] if runs else []
+        item_ids = {item_id for window in found for item_id in self._owners[window]} - {None}
         return len(words), sorted(item_ids), [(first, end, places[first][0], places[end - 1][1]) for first, end in runs]
 
+    def _windows_around(self, blocks: list[tuple[int, int]], words: list[bytes]) -> list[tuple[int, int]]:
+        """The first and end word of each window that holds a block, and of the block, which may be a short item."""
+        words_before = {space: count for count, space in enumerate(accumulate(len(word) + 1 for word in words), 1)}
+        spans = {(words_before[space] - size, words_before[space]) for space, size in blocks}
+        width, last = self.window_words, len(words) - self.window_words
+        starts = {start for first, end in spans for start in range(max(0, end - width), min(first, last) + 1)}
+        return sorted(spans | {(start, start + width) for start in starts})
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        owners = defaultdict(set)
-        for item_id, text in self.items:
-            words = _words(text.encode())
-            for first in range(max(len(words) - self.window_words + 1, min(len(words), 1))):
-                owners[_spelled(words[first : first + self.window_words])].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for window, item_ids in owners.items():
-            automaton.add_word(window, (window.count(" ") - 1, frozenset(item_ids)))
+        """The blocks with their numbers of words. An item shorter than a window is one block."""
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for _, words in self._worded_items():
+            size = len(words) if len(words) < self.window_words else (self.window_words + 1) // 2
+            for first in range(0, len(words) - size + 1, size):
+                automaton.add_word(_spelled(words[first : first + size]), size)
         automaton.make_automaton()
         return automaton
 
+    @cached_property
+    def _owners(self) -> dict[bytes, list[str | None]]:
+        """The items that have each window."""
+        owners = defaultdict(list)
+        for item_id, words in self._worded_items():
+            starts = range(max(len(words) - self.window_words + 1, 1))
+            for window in {b" ".join(words[first : first + self.window_words]) for first in starts}:
+                owners[window].append(item_id)
+        return owners
+
+    def _worded_items(self) -> Iterator[tuple[str | None, list[bytes]]]:
+        return ((item_id, words) for item_id, text in self.items if (words := _words(text.encode())))
+
 
 def _words(text: bytes) -> list[bytes]:
     return text.translate(_NORMALISED).split()

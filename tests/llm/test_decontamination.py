@@ -56,8 +56,17 @@ def test_nine_words_or_parts_of_words_do_not_contaminate(spark):
     assert values(kept) == values(corpus(spark, clean, clashing=True))
 
 
-@pytest.mark.parametrize("automaton_characters", [AUTOMATON_CHARACTERS, 400])
-def test_the_scan_equals_sliding_every_window_in_one_part_or_several(spark, automaton_characters):
+def test_a_window_is_found_wherever_it_begins_in_an_item(spark):
+    words = prose(1, 37).split()
+    documents = [(size, " ".join(words[at : at + size])) for size in (9, 10) for at in range(28)]
+    found = find_contamination(corpus(spark, documents), benchmark(spark, [(7, " ".join(words))]))
+    assert sorted(values(found, "doc_id", "n_hit")) == [(9, 0)] * 28 + [(10, 10)] * 28
+
+
+@pytest.mark.parametrize(
+    ("window_words", "automaton_characters"), [*((size, AUTOMATON_CHARACTERS) for size in (1, 4, 5)), (4, 100)]
+)
+def test_the_scan_equals_sliding_every_window_in_one_part_or_several(spark, window_words, automaton_characters):
     generator = random.Random(1)
 
     def babble(least: int, most: int) -> str:
@@ -67,8 +76,8 @@ def test_the_scan_equals_sliding_every_window_in_one_part_or_several(spark, auto
     items += [(None, "one"), (10, "ab ab"), (10, "ab ab"), (20, None), (21, "?!"), (22, "語")]
     documents = [(number, babble(0, 40)) for number in range(80)] + odd_rows()
     docs = corpus(spark, documents, clashing=True)
-    found = find_contamination(docs, benchmark(spark, items), 4, automaton_characters)
-    expected = slide_every_window(documents, items, 4)
+    found = find_contamination(docs, benchmark(spark, items), window_words, automaton_characters)
+    expected = slide_every_window(documents, items, window_words)
     assert sorted(values(found, "doc_id", "n_words", "n_hit", "item_ids"), key=repr) == sorted(expected, key=repr)
 
 
