@@ -6,10 +6,13 @@
 4. A query's overlap with a group's union bounds that with every member. Only groups that pass are opened.
 
 The pairs inside opened groups stay in the task, which passes on a count and one edge per member.
+
+Removing duplicates needs no count. There a crowd of near copies is first connected by about one comparison per group,
+and its members are not compared with each other again, so the work grows with the crowd and not with its square.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,13 +22,20 @@ from cartwheel.functions.columns import nulls_last
 from cartwheel.llm.batches import flat_map_rows
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.corpus import keyed_rows
+from cartwheel.llm.group_pairs import group_id, meeting_pairs, spanning_pairs, spread, unrelated_pairs
 from cartwheel.llm.shingle_sets import shingle_sets
 from cartwheel.llm.token_groups import TokenGroup, least_overlap, least_overlap_with_larger, lowest_connected
 from cartwheel.operators.joins import lookup_join
 from cartwheel.session import materialize
 
+# The sets of an anchor are a crowd if they fill more groups than this. Fewer are compared sooner than sorted out.
+CROWD_GROUPS = 8
+
 _CONTENT = "struct<set_ids array<binary>, copies array<bigint>, sizes array<bigint>, tokens binary, holders binary>"
-_GROUPS = f"group bigint, members int, content {_CONTENT}, probing array<bigint>, indexed array<bigint>"
+_PLACE = "anchor bigint, part bigint, family bigint"
+_GROUPS = f"{_PLACE}, members int, content {_CONTENT}, probing array<bigint>, indexed array<bigint>"
+_Pairing = Callable[[DataFrame], DataFrame]
+_Report = Callable[..., Iterator[tuple]]
 
 
 class JaccardJoin:
@@ -57,8 +67,9 @@ class JaccardJoin:
             linkable.select("set_id", "size", "anchor", "document.*")
             .groupBy("set_id", "size", "anchor")
             .agg(F.count("*").alias("copies"), F.min(nulls_last("doc_id", "text_hash")).alias("first"))
-        )
-        self._groups = self._stored_groups(group_tokens, group_members)
+        ).withColumn("family", F.lit(None).cast("bigint"))
+        weight = F.greatest(F.col("size") / group_tokens, F.lit(1 / group_members))
+        self._room = F.ceil(F.sum(weight)).alias("parts"), F.count("*").alias("sets")
 
     def components(self) -> DataFrame:
         """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``representative_id`` and ``n_links``.
@@ -66,17 +77,20 @@ class JaccardJoin:
         The component is named by the smallest id that links lead to, and the representative is the smallest id with
         the same set; both include the row's own and pass over nulls. ``n_links`` counts the other rows linked to it.
         """
-        return lookup_join(self._rows, self._verdicts(), ["set_id"], "left", matches="copies").select(
+        edges = self._edges(self._groups, meeting_pairs)
+        to_others = edges.groupBy(F.col("left").alias("set_id")).agg(F.sum("links").alias("links"))
+        verdicts = _with_leaders(self._sets.join(to_others, "set_id", "left"), edges)
+        return lookup_join(self._rows, verdicts, ["set_id"], "left", matches="copies").select(
             "document.doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("leader.doc_id", "document.doc_id").alias("component_id"),
             F.coalesce("first.doc_id", "document.doc_id").alias("representative_id"),
-            F.zeroifnull("links").alias("n_links"),
+            (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
         )
 
     def pairs(self) -> DataFrame:
         """Every link between different sets once: the representatives ``left_id`` and ``right_id``, and ``jaccard``."""
-        pairs = self._open(_linked_pairs, "left binary, right binary, jaccard double")
+        pairs = self._open(self._groups, meeting_pairs, _linked_pairs, "left binary, right binary, jaccard double")
         for side in ("left", "right"):
             names = self._sets.select(F.col("set_id").alias(side), F.col("first.doc_id").alias(f"{side}_id"))
             pairs = lookup_join(pairs, names, [side])
@@ -85,7 +99,8 @@ class JaccardJoin:
 
     def deduplicated(self) -> DataFrame:
         """The input with one row per component, that with the smallest id. Rows without words all stay."""
-        rows = lookup_join(self._rows.select("set_id", "document"), self._verdicts(), ["set_id"], matches="copies")
+        verdicts = _with_leaders(self._sets, self._connecting_edges())
+        rows = lookup_join(self._rows.select("set_id", "document"), verdicts, ["set_id"], matches="copies")
         stays = F.col("document") == F.struct("leader.doc_id", "leader.text_hash")
         fates = rows.groupBy("document", stays.alias("stays")).count()
         touched = materialize(fates.where(~F.col("stays") | (F.col("count") > 1)))
@@ -95,49 +110,75 @@ class JaccardJoin:
             kept = kept.union(marked.where("stays").dropDuplicates(["document"]))
         return kept.select("row.*")
 
-    def _stored_groups(self, group_tokens: int, group_members: int) -> DataFrame:
-        """The sets of one anchor form a group, or as many groups as it takes to keep each within the bounds."""
-        weight = F.greatest(F.col("size") / group_tokens, F.lit(1 / group_members))
-        crowded = self._sets.groupBy("anchor").agg(F.ceil(F.sum(weight)).alias("parts"), F.count("*").alias("sets"))
-        placed = lookup_join(self._sets, materialize(crowded.where("parts > 1")), ["anchor"], "left", matches="sets")
-        group = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1))))
-        tokens = self._rows.where(F.col("shared").isNotNull()).groupBy("set_id").agg(F.first("shared").alias("shared"))
+    @cached_property
+    def _splits(self) -> DataFrame:
+        return self._overfull(self._sets, "anchor")
+
+    @cached_property
+    def _groups(self) -> DataFrame:
+        return self._stored_groups(self._sets, self._splits, self._rows)
+
+    def _overfull(self, sets: DataFrame, key: str) -> DataFrame:
+        """The keys whose ``sets`` do not fit in one group, with the ``parts`` that they need."""
+        return materialize(sets.groupBy(key).agg(*self._room).where(F.col("parts") > 1))
+
+    def _stored_groups(self, sets: DataFrame, splits: DataFrame, rows: DataFrame) -> DataFrame:
+        """The sets of one anchor form a group, or as many as ``splits`` says. ``rows`` has their tokens."""
+        placed = lookup_join(sets, splits, ["anchor"], "left", matches="sets")
+        part = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1))).alias("part")
+        tokens = rows.where(F.col("shared").isNotNull()).groupBy("set_id").agg(F.first("shared").alias("shared"))
         members = F.sort_array(F.collect_list(F.struct("set_id", "copies", "size", "shared")))
-        groups = placed.join(tokens, "set_id").groupBy(group.alias("group")).agg(members.alias("members"))
+        groups = placed.join(tokens, "set_id").groupBy("anchor", part, "family").agg(members.alias("members"))
         return materialize(flat_map_rows(groups, partial(_build_group, self._percent), _GROUPS, batch_rows=32))
 
-    def _open(self, report: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:
-        """What ``report`` makes of each group with itself and of each two groups that share a rare token."""
-        groups, left, right = self._groups, F.col("left"), F.col("right")
-        probing = groups.select(F.col("group").alias("left"), F.explode("probing").alias("token"))
-        indexed = groups.select(F.col("group").alias("right"), F.explode("indexed").alias("token"))
+    def _open(self, groups: DataFrame, paired: _Pairing, report: _Report, schema: str) -> DataFrame:
+        """What ``report`` makes of each group without a family and of each two groups that are ``paired``."""
         across = (
-            probing.join(indexed, "token")
-            .where(left != right)
-            .select(F.least(left, right).alias("left"), F.greatest(left, right).alias("right"))
-            .distinct()
-            .join(groups.select(F.col("group").alias("left"), F.col("content").alias("queries")), "left")
-            .join(groups.select(F.col("group").alias("right"), F.col("content").alias("targets")), "right")
+            spread(paired(groups))
+            .join(groups.select(group_id().alias("left"), F.col("content").alias("queries")), "left")
+            .join(groups.select(group_id().alias("right"), F.col("content").alias("targets")), "right")
             .select("queries", "targets")
         )
-        within = groups.where(F.col("members") > 1).select("content", F.lit(None).cast(_CONTENT))
+        unsettled = groups.where((F.col("members") > 1) & F.col("family").isNull())
+        within = unsettled.select("content", F.lit(None).cast(_CONTENT))
         return materialize(flat_map_rows(across.union(within), partial(report, self._percent), schema))
 
-    def _verdicts(self) -> DataFrame:
-        """Per set that may have links: its copies, its links, and the first document of itself and of its component."""
-        found = self._open(_link_summary, "set_id binary, root binary, links bigint")
-        labels = connected_components(found.select(F.col("set_id").alias("left"), F.col("root").alias("right")))
-        sets = materialize(
-            self._sets.join(found.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left")
-            .join(labels.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .withColumns({"label": F.coalesce("label", "set_id"), "links": F.zeroifnull("links") + F.col("copies") - 1})
+    def _edges(self, groups: DataFrame, paired: _Pairing) -> DataFrame:
+        return self._open(groups, paired, _link_summary, "left binary, right binary, links bigint")
+
+    def _connecting_edges(self) -> DataFrame:
+        """Edges that give the same components as all links do.
+
+        What a few comparisons connect in a crowd becomes a family if it fills a group. The sets are then grouped anew,
+        with the families apart, and everything is compared that is not of one family.
+        """
+        crowds = self._splits.where(F.col("parts") > CROWD_GROUPS).select("anchor", "sets")
+        if crowds.isEmpty():
+            return self._edges(self._groups, meeting_pairs)
+        sets, rows = (lookup_join(each, crowds, ["anchor"], matches="sets") for each in (self._sets, self._rows))
+        crowded = self._stored_groups(sets.drop("sets"), self._splits, rows)
+        labels = connected_components(self._edges(crowded, spanning_pairs))
+        labelled = materialize(self._sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left"))
+        family = F.when(F.col("parts").isNotNull(), F.xxhash64("label"))
+        sorted_out = materialize(
+            lookup_join(labelled, self._overfull(labelled, "label"), ["label"], "left", matches="sets")
+            .withColumns({"family": family, "anchor": F.xxhash64("anchor", family)})
+            .select(self._sets.columns)
         )
-        leaders = materialize(sets.groupBy("label").agg(F.min("first").alias("leader"), F.count("*").alias("sets")))
-        led = lookup_join(sets, leaders, ["label"], matches="sets")
-        return materialize(led.select("set_id", "copies", "links", "first", "leader"))
+        groups = self._stored_groups(sorted_out, self._overfull(sorted_out, "anchor"), self._rows)
+        return self._edges(groups, unrelated_pairs).select("left", "right").union(labels.select("node", "label"))
+
+
+def _with_leaders(sets: DataFrame, edges: DataFrame) -> DataFrame:
+    """The sets with their ``leader``, the first document of the component that the edges put them in."""
+    labels = connected_components(edges).withColumnRenamed("node", "set_id")
+    labelled = sets.drop("size", "anchor", "family").join(labels, "set_id", "left")
+    sets = materialize(labelled.withColumn("label", F.coalesce("label", "set_id")))
+    leaders = materialize(sets.groupBy("label").agg(F.min("first").alias("leader"), F.count("*").alias("sets")))
+    return materialize(lookup_join(sets, leaders, ["label"], matches="sets").drop("label", "sets"))
 
 
-def _build_group(percent: int, group_id: int, members: list[dict]) -> Iterator[tuple]:
+def _build_group(percent: int, anchor: int, part: int, family: int | None, members: list[dict]) -> Iterator[tuple]:
     """Of two linked sets, the ``indexed`` tokens of the smaller and the ``probing`` tokens of the larger must meet."""
     set_ids, copies, sizes, packed = zip(*(member.values() for member in members))
     rarest_first = [np.frombuffer(tokens, np.int64) for tokens in packed]
@@ -148,7 +189,7 @@ def _build_group(percent: int, group_id: int, members: list[dict]) -> Iterator[t
         return np.unique(np.concatenate([tokens[: max(0, count + 1)] for tokens, count in zip(rarest_first, spare)]))
 
     content = (set_ids, copies, sizes, group.tokens.tobytes(), group.holders.tobytes())
-    yield group_id, len(members), content, rarest(least_overlap), rarest(least_overlap_with_larger)
+    yield anchor, part, family, len(members), content, rarest(least_overlap), rarest(least_overlap_with_larger)
 
 
 def _links(percent: int, queries: dict, targets: dict | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

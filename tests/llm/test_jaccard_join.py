@@ -6,6 +6,7 @@ import pytest
 
 from cartwheel.llm import duckdb_sql, queries
 from cartwheel.llm.components import connected_components
+from cartwheel.llm.group_pairs import meeting_pairs, spanning_pairs, unrelated_pairs
 from cartwheel.llm.jaccard_join import JaccardJoin
 from cartwheel.llm.token_groups import TokenGroup
 from cartwheel.operators import joins
@@ -74,6 +75,25 @@ def test_the_join_equals_comparing_all_pairs(spark, monkeypatch, size, percent,
     assert values(join.deduplicated()) == values(corpus(spark, kept, clashing=True))
 
 
+def test_a_crowd_keeps_the_links_of_single_members_to_the_outside(spark):
+    """One member alone leads to a chain. Texts that are too far from the crowd share its rare tokens and stay."""
+    base = prose(1, 120)
+    texts = [f"{base} number{number}" for number in range(150)]
+    texts += [f"{base} {' '.join(prose(2, 100).split()[:extra])}" for extra in (25, 55, 95)]
+    texts += [f"{base} {prose(seed, 40)}" for seed in range(10, 20)] * 2
+    documents = list(enumerate(reversed(texts)))
+    *_, kept = compare_all_pairs(documents, 5, 80)
+    unique = JaccardJoin(corpus(spark, documents), group_members=8).deduplicated()
+    assert sorted(values(unique)) == sorted(kept) and len(kept) == 11
+
+
+def test_the_groups_of_a_crowd_are_not_all_paired(spark):
+    crowd, stranger = [(1, part, 7, [5], [5]) for part in range(40)], (2, 0, None, [5], [5])
+    layout = "anchor bigint, part bigint, family bigint, probing array<bigint>, indexed array<bigint>"
+    groups = small_frame(spark, [*crowd, stranger], layout)
+    assert [paired(groups).count() for paired in (meeting_pairs, spanning_pairs, unrelated_pairs)] == [820, 40, 40]
+
+
 def test_a_similarity_of_exactly_the_threshold_links():
     group = TokenGroup.of([9, 10, 11], [np.arange(9), np.arange(10), np.arange(9)])
     query, member, jaccard = group.links_to(group, 90)
