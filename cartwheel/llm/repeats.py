@@ -31,14 +31,13 @@ _UNITS = "units array<struct<high bigint, low bigint, start int, end int>>"
 
 @dataclass(frozen=True)
 class Units:
-    """What is compared: the text between two ``breaks`` if it has ``min_words``, as shorter lines repeat by chance.
+    """What is compared: the text between two ``breaks`` if it has a word, however short it is.
 
     A repeat of ``passage_words`` or more words is found wherever it begins; a few words at its edges may stay. None
     compares whole lines or paragraphs only.
     """
 
     breaks: str = LINE_BREAK
-    min_words: int = 6
     passage_words: int | None = 50
     alphabet: Alphabet = field(default_factory=Alphabet)
 
@@ -66,7 +65,7 @@ class Units:
             lines += zip([number] * len(cuts), cuts, cuts[1:])
         text, start, end = np.array(lines).T
         first, stop = words.first_from(text, start), words.first_from(text, end)
-        return np.array([first, stop, start, end])[:, stop - first >= max(self.min_words, 1)]
+        return np.array([first, stop, start, end])[:, stop > first]
 
     def _runs(self, words: Words, hashes: np.ndarray) -> np.ndarray:
         """The same for runs of words. Of every ``choices`` neighbouring runs, that with the lowest mark is a unit."""

@@ -24,13 +24,22 @@ def test_lines_are_removed_as_a_loop_over_all_lines_would(spark, monkeypatch):
     for doc_id, text in documents:
         kept = ""
         for line in re.findall(r"[^\n]*\n?", text):
-            kept += line if len(words_of(line)) < 6 or words_of(line) not in seen else ""
+            kept += line if not words_of(line) or words_of(line) not in seen else ""
             seen.add(words_of(line))
         expected.append((doc_id, kept))
     cleaned = remove_repeats(corpus(spark, documents[::-1]), Units(passage_words=None))
     assert values(cleaned, "doc_id", "text") == expected
 
 
+def test_short_lines_and_short_copies_go_but_lines_without_words_stay(spark):
+    docs = corpus(spark, [(1, "All rights reserved.\n--\nHi"), (2, "Own\nall rights reserved\n--\n"), (3, "Hi")])
+    assert values(remove_repeats(docs)) == [
+        (1, "All rights reserved.\n--\nHi", []),
+        (2, "Own\n--\n", [{"start": 4, "end": 24, "source_id": 1}]),
+        (3, "", [{"start": 0, "end": 2, "source_id": 1}]),
+    ]
+
+
 def test_paragraphs_stay_with_the_best_rank_and_spans_name_their_source(spark):
     shared = "one two three\nfour five six"
     docs = corpus(spark, [(1, f"é\n\n{shared}\n \nend"), (2, shared.replace("\n", " ")), (None, shared)])
@@ -67,9 +76,10 @@ def test_a_line_as_long_as_a_run_is_no_repeat_of_that_run(spark):
     assert values(remove_repeats(corpus(spark, [(1, text)])), "text") == [text]
 
 
-def test_odd_rows_and_empty_tables_are_left_as_they_are(spark):
+def test_odd_rows_lose_only_their_one_repeat_and_empty_tables_stay_empty(spark):
     docs = corpus(spark, odd_rows(), clashing=True)
-    assert values(remove_repeats(docs).drop("removed_spans")) == values(docs.drop("removed_spans"))
+    expected = corpus(spark, [(doc_id, "" if text == "ONE" else text) for doc_id, text in odd_rows()], clashing=True)
+    assert values(remove_repeats(docs).drop("removed_spans")) == values(expected.drop("removed_spans"))
     assert rows(remove_repeats(corpus(spark, []))) == []
 
 
