@@ -2,11 +2,16 @@
 
 A unit is normalised to its lower-cased words, so case, spacing and punctuation do not matter. Of all units with one
 digest the earliest stays. A passage that was pasted into the middle of a line shares no whole line with its source, so
-runs of words are units too. They start where the content says (winnowing), and thus at the same words in every copy.
+every passage, a run of a fixed number of words, is a unit too.
+
+Listing them all would take a row per word. Instead each passage picks a shorter run in it as its seed, by content alone
+(winnowing), and neighbours with one seed are listed together as a stretch. If all stretches of a seed are equal, they
+stand for their passages. If they differ, as at the ends of a repeat, their passages are compared one by one.
 """
 
 import re
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +20,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.batches import over_texts
-from cartwheel.llm.corpus import document_key, keyed_rows
+from cartwheel.llm.batches import bounds_of, over_texts, ranges, text_slices
+from cartwheel.llm.corpus import document_key, keyed_rows, whole_text
 from cartwheel.llm.spans import merge_spans
 from cartwheel.llm.words import GOLDEN, Alphabet, Words, mix
 from cartwheel.operators.joins import hot_key_join, lookup_join
@@ -26,14 +31,16 @@ LINE_BREAK = r"\n"
 PARAGRAPH_BREAK = r"\n\s*\n"
 
 _SPANS = "array<struct<start bigint, end bigint, source_id bigint>>"
-_UNITS = "units array<struct<high bigint, low bigint, start int, end int>>"
+# The ``high`` half of a stretch's digest is that of its seed. Only a stretch has a ``tail``: the number of characters
+# after its first passage.
+_UNITS = "array<struct<high bigint, low bigint, start int, end int, tail int>>"
 
 
 @dataclass(frozen=True)
 class Units:
     """What is compared: the text between two ``breaks`` if it has a word, however short it is.
 
-    A repeat of ``passage_words`` or more words is found wherever it begins; a few words at its edges may stay. None
+    A repeat of ``passage_words`` or more words is found from its first word to its last, wherever it begins. None
     compares whole lines or paragraphs only.
     """
 
@@ -42,20 +49,29 @@ class Units:
     alphabet: Alphabet = field(default_factory=Alphabet)
 
     def of(self, texts: pa.Array) -> list[pa.Array]:
-        """Per text its units: the halves of a 128-bit digest, and the offsets in the original."""
+        """Per text its lines and stretches: the halves of a 128-bit digest, and the offsets in the original."""
         words = Words(texts, self.alphabet)
         hashes = words.hashes()
-        lines = self._lines(texts, words)
-        units = np.concatenate([lines, self._runs(words, hashes)], axis=1) if self.passage_words else lines
-        order = np.argsort(units[0], kind="stable")
-        first, stop, start, end = units[:, order]
-        # A line ends after its break and a run at its last letter, so the two kinds get different seeds.
-        contents = map(hashes.__getitem__, map(slice, first.tolist(), stop.tolist()))
-        digests = b"".join(map(xxhash.xxh3_128_digest, contents, (order < lines.shape[1]).tolist()))
-        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        columns = [high, low, start.astype(np.int32), end.astype(np.int32)]
-        structs = pa.StructArray.from_arrays(columns, ["high", "low", "start", "end"])
-        return [pa.ListArray.from_arrays(np.searchsorted(first, words.bounds), structs)]
+        first, stop, start, end = self._lines(texts, words)
+        # A line ends after its break and a passage at its last letter, so the two kinds get different digests.
+        units = np.array([first, *_digests(hashes, first, stop, kind=1), start, end, np.full_like(end, -1)])
+        if self.passage_words and len(hashes) >= self.passage_words:
+            units = np.concatenate([units, self._stretches(words, hashes)], axis=1)
+        first, *columns = units[:, np.argsort(units[0], kind="stable")]
+        return [_unit_lists(np.searchsorted(first, words.bounds), *columns)]
+
+    def passages(self, texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        """Per text, every passage of the stretches that have these offsets."""
+        lists = []
+        for piece in text_slices(texts):
+            words, text = Words(texts[piece], self.alphabet), starts[piece].value_parent_indices().to_numpy()
+            first, stop = (words.first_from(text, each[piece].flatten().to_numpy()) for each in (starts, ends))
+            first = ranges(first, stop - first - self.passage_words + 1)
+            stop = first + self.passage_words
+            bounds = bounds_of(np.bincount(words.text[first], minlength=len(words.counts)))
+            digests = _digests(words.hashes(), first, stop)
+            lists.append(_unit_lists(bounds, *digests, *words.span(first, stop), np.full_like(stop, -1)))
+        return pa.concat_arrays(lists)
 
     def _lines(self, texts: pa.Array, words: Words) -> np.ndarray:
         """Rows of first word, end word, start and end. A line reaches to the end of its break."""
@@ -67,18 +83,20 @@ class Units:
         first, stop = words.first_from(text, start), words.first_from(text, end)
         return np.array([first, stop, start, end])[:, stop > first]
 
-    def _runs(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """The same for runs of words. Of every ``choices`` neighbouring runs, that with the lowest mark is a unit."""
+    def _stretches(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """Rows of first word and the fields of a unit. Of a passage's ``choices`` runs, the lowest mark is its seed."""
         choices = max(1, 2 * self.passage_words // 5)
         size = self.passage_words - choices + 1
-        if len(hashes) < self.passage_words:
-            return np.zeros((4, 0), np.int64)
         marks = mix(hashes[: len(hashes) - size + 1] * GOLDEN + hashes[size - 1 :])
         passages = len(hashes) - self.passage_words + 1
         lowest = sliding_window_view(marks, choices).argmin(axis=1) + np.arange(passages)
-        chosen = lowest[words.text[:passages] == words.text[-passages:]]
-        first = chosen[np.diff(chosen, prepend=-1) > 0]
-        return np.array([first, first + size, *words.span(first, first + size)])
+        begins = np.flatnonzero(words.text[:passages] == words.text[-passages:])
+        seeds, places, sharing = np.unique(lowest[begins], return_index=True, return_counts=True)
+        first = begins[places]
+        stop = first + sharing + self.passage_words - 1
+        high, low = _digests(hashes, seeds, seeds + size)[0], _digests(hashes, first, stop)[1]
+        start, end = words.span(first, stop)
+        return np.array([first, high, low, start, end, end - words.span(first, first + self.passage_words)[1]])
 
 
 def find_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None = None) -> DataFrame:
@@ -88,18 +106,22 @@ def find_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None =
     offset. Spans that overlap are merged, and ``source_id`` is the smallest id that keeps a part of one.
     """
     ranks = [] if rank is None else [rank.isNull().alias("unranked"), rank.alias("rank")]
-    listed, digest = F.inline(over_texts(units.of, _UNITS)["units"]), ["high", "low"]
-    occurrences = materialize(docs.select(document_key().alias("document"), *ranks, listed))
+    keyed, digest = docs.select(document_key().alias("document"), *ranks, "text"), ["high", "low"]
+    occurrences = materialize(_listed(keyed, over_texts(units.of, f"units {_UNITS}")["units"]))
     # Most units are unique. A plain count by half of the digest sets them aside before any is ranked.
     counts = materialize(occurrences.groupBy("high").count().where(F.col("count") > 1))
     repeated = materialize(hot_key_join(occurrences, counts, ["high"], matches="count").drop("count"))
+    if units.passage_words:
+        repeated = _split_unequal_stretches(repeated, keyed, units)
     order = [*(["unranked", "rank"] if ranks else []), F.col("document.doc_id").isNull().alias("no_id"), "document"]
-    earliest = F.min(F.struct(*order, "start", "end")).alias("kept")
-    firsts = materialize(repeated.groupBy(*digest).agg(earliest, F.count("*").alias("count")))
-    # In text that repeats itself, a later occurrence may overlap the one that stays.
-    start = F.greatest("start", F.when(F.col("document") == F.col("kept.document"), F.col("kept.end")))
-    later = (
+    earliest = F.min(F.struct(*order, "start", (F.col("end") - F.zeroifnull("tail")).alias("end"))).alias("kept")
+    firsts = materialize(repeated.groupBy(*digest).agg(earliest, F.count("*").alias("count")).where(F.col("count") > 1))
+    # In text that repeats itself, a later occurrence may overlap the passage that stays.
+    is_beside_kept = F.col("document") == F.col("kept.document")
+    start = F.greatest("start", F.when(is_beside_kept, F.col("kept.end")))
+    later = materialize(
         hot_key_join(repeated, firsts, digest, matches="count")
+        .where(~is_beside_kept | (F.col("start") != F.col("kept.start")))
         .select("document", start.alias("start"), "end", F.col("kept.document.doc_id").alias("source_id"))
         .where(F.col("start") < F.col("end"))
     )
@@ -121,6 +143,46 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: Column | None
     return marked.select(row.alias("row")).select("row.*")
 
 
+def _split_unequal_stretches(repeated: DataFrame, keyed: DataFrame, units: Units) -> DataFrame:
+    """The occurrences, with passages in place of the stretches of every seed whose stretches are not all equal."""
+
+    def passages_of(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
+        return units.passages(texts, starts, ends)
+
+    is_stretch = F.col("tail").isNotNull()
+    unequal = materialize(
+        repeated.where(is_stretch)
+        .groupBy("high")
+        .agg(F.count("*").alias("count"), (F.min("low") < F.max("low")).alias("differs"))
+        .where("differs")
+        .drop("differs")
+    )
+    marked = lookup_join(repeated, unequal, ["high"], "left", matches="count")
+    is_split = is_stretch & F.col("count").isNotNull()
+    stretches = F.collect_set(F.struct("start", "end")).alias("stretches")
+    wanted = materialize(marked.where(is_split).groupBy("document").agg(stretches))
+    passages = F.arrow_udf(passages_of, _UNITS)(whole_text(), "stretches.start", "stretches.end")
+    split = materialize(_listed(lookup_join(keyed, wanted, ["document"]), passages).select(repeated.columns))
+    return marked.where(~is_split).select(repeated.columns).union(split)
+
+
+def _listed(keyed: DataFrame, units: Column) -> DataFrame:
+    return keyed.select("*", F.inline(units)).drop("text")
+
+
+def _digests(hashes: np.ndarray, first: np.ndarray, stop: np.ndarray, kind: int = 0) -> np.ndarray:
+    """The high and the low halves of the digests of the words from each ``first`` to before its ``stop``."""
+    contents = map(hashes.__getitem__, map(slice, first.tolist(), stop.tolist()))
+    return np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents, repeat(kind))), np.int64).reshape(-1, 2).T
+
+
+def _unit_lists(bounds: np.ndarray, high: np.ndarray, low: np.ndarray, *offsets: np.ndarray) -> pa.Array:
+    """The units between each two bounds. A negative tail becomes null."""
+    columns = [high, low, *(pa.array(each.astype(np.int32), mask=each < 0) for each in offsets)]
+    structs = pa.StructArray.from_arrays(columns, ["high", "low", "start", "end", "tail"])
+    return pa.ListArray.from_arrays(bounds, structs)
+
+
 def _cut_out(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
     def rest(text: str | None, starts: list[int], ends: list[int]) -> str | None:
         return text and "".join(text[begin:stop] for begin, stop in zip([0, *ends], [*starts, len(text)]))

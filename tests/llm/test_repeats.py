@@ -63,10 +63,31 @@ def test_every_passage_of_fifty_words_is_found_inside_a_line(spark):
         else:
             (span,) = spans
             cut = original[span["start"] : span["end"]]
-            assert cut in prose(doc_id - 200, 50) and len(cut.split()) >= 31 and span["source_id"] == doc_id - 100
+            assert cut == prose(doc_id - 200, 50) and span["source_id"] == doc_id - 100
             assert text == original.replace(cut, "")
 
 
+def test_passages_are_removed_as_a_loop_over_all_passages_would(spark, monkeypatch):
+    """The excerpts overlap, so the earliest text with the middle of a passage often lacks its ends."""
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
+    generator, source = random.Random(2), prose(1, 3000).split()
+    documents = [(-period, " ".join([prose(100 + period, period)] * (200 // period))) for period in (60, 23, 7, 2)]
+    for doc_id in range(40):
+        excerpts = [source[at : at + generator.randint(35, 110)] for at in generator.sample(range(3000), 3)]
+        documents.append((doc_id, " 😀 ".join(generator.choice([" ", ",  "]).join(words) for words in excerpts)))
+    cleaned, seen = values(remove_repeats(corpus(spark, documents[::-1]))), {}
+    for (doc_id, original), (_, text, spans) in zip(documents, cleaned, strict=True):
+        words, sources = list(re.finditer(r"\w+", original)), {}
+        for passage in zip(*(words[at:] for at in range(50))):
+            start, end = passage[0].start(), passage[-1].end()
+            source_id, kept_end = seen.setdefault(tuple(word[0] for word in passage), (doc_id, end))
+            for at in range(max(start, kept_end) if source_id == doc_id else start, end):
+                sources[at] = min(source_id, sources.get(at, source_id))
+        assert text == "".join(letter for at, letter in enumerate(original) if at not in sources)
+        assert all(span["source_id"] == min(map(sources.get, range(span["start"], span["end"]))) for span in spans)
+
+
 def test_text_that_repeats_itself_keeps_its_beginning(spark):
     assert values(remove_repeats(corpus(spark, [(1, " ".join(["la"] * 500))])), "text") == [" ".join(["la"] * 50)]
 
