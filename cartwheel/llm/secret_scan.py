@@ -37,7 +37,20 @@ _SHAPES = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f
 _SIGNALS = "password|passwd|passphrase|pwd|secret|token|key|credential|authorization|auth|bearer|cookie|signature"
 _SENSITIVE = re.compile(f"(?i:(?:{_SIGNALS})s?)(?![a-z])", re.ASCII)
 _WORTH_READING = "|".join([f"(?i:{_SIGNALS})", *(shape.pattern for shape in _SHAPES.values())])
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!#$%^*-]{16,}=*")
+_CHARACTER = "[A-Za-z0-9+/_~!#$%^*-]"
+# The letter of an escaped line break is no part of the string after it.
+_CANDIDATE = re.compile(rf"{_CHARACTER}(?<!\\n){_CHARACTER}{{15,}}=*")
+# Line breaks, real or escaped, with the indentation and the quotes of a string that goes on after them.
+_BREAK = r"""(?:["'][ \t]*+[+,]?)?[ \t]*+\\?(?:\r?\n|\\[rn])(?:[\s"'>]|[+#](?=[\s"'])|\\[rn])*+"""
+_ADJOINING = re.compile(rf"\.(?:{_CHARACTER}*=*\.)*|{_BREAK}")
+# What opens a PEM or PGP key, with any headers before its body.
+_ARMOUR = re.compile(r"KEY(?: BLOCK)?-----\s*(?:[\w-]+: .*\s*)*")
+# The short last line of wrapped base64 is padded, comes before the end of the armour, or is whole groups of four.
+_WRAPPED_WIDTHS = range(60, 81)
+_LAST_LINE = re.compile(
+    rf"{_BREAK}(?:[A-Za-z0-9+/=]{{1,15}}(?={_BREAK}-----END)"
+    r"""|(?:[A-Za-z0-9+/]{1,15}==?|(?:[A-Za-z0-9+/]{4}){1,3})(?=["',;)]*(?:[\r\n\\]|$)))"""
+)
 _IDENTIFIER_PART = re.compile("(?<![0-9A-Z])[A-Z][a-z]{3,19}(?![0-9a-z])|(?<![0-9A-Za-z])[a-z]{4,15}(?![0-9a-z])")
 
 # Words of which programmers build names.
@@ -58,6 +71,8 @@ _COMMON_PREFIXES = ("get", "set", "api_key", "app", "db", "id", "max", "new")
 # and a long candidate is measured part by part.
 _LEAD_IN = "these are ten or so letters in a line that need no coin toss to read"
 _MEASURED_AT_ONCE = 128
+# Amid the other parts of a secret, codes may be fitted to base64, six bits a character. The bar falls in proportion.
+_BASE64_COST = 6 / 8
 _FINDINGS = "secrets array<struct<kind string, start bigint, end bigint, value_start bigint, novelty double>>"
 
 
@@ -86,9 +101,12 @@ class SecretScanner:
         known = bytearray(len(text))
         for _, start, end, _ in spans:
             known[start:end] = b"\1" * (end - start)
-        spans += [("novel", start, end, start) for start, end in _candidates(text) if not all(known[start:end])]
-        findings = [Finding(kind, start, end, at, self.novelty(text, at, end)) for kind, start, end, at in spans]
-        reported = [found for found in findings if found.kind != "novel" or found.novelty >= self.threshold]
+        reported = [Finding(kind, start, end, at, self.novelty(text, at, end)) for kind, start, end, at in spans]
+        for chain in _candidates(text):
+            unknown = [(start, end) for start, end in chain if not all(known[start:end])]
+            parts = [Finding("novel", start, end, start, self.novelty(text, start, end)) for start, end in unknown]
+            if any(part.novelty >= self.threshold for part in parts):
+                reported += [part for part in parts if part.novelty >= _BASE64_COST * self.threshold]
         return sorted(reported, key=lambda found: (found.start, KINDS.index(found.kind)))
 
     def novelty(self, text: str, start: int, end: int) -> float:
@@ -165,12 +183,27 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner, mask: str = MASK) ->
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), F.arrow_udf(redact, "string")(whole_text())))
 
 
-def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The long strings that start shortly after a sensitive word on the same line."""
-    for candidate in _CANDIDATE.finditer(text):
-        before = text[max(0, candidate.start() - REACH) : candidate.start()]
-        if _SENSITIVE.search(before.rpartition("\n")[2]):
-            yield candidate.span()
+def _candidates(text: str) -> list[list[tuple[int, int]]]:
+    """The long strings that start shortly after a sensitive word, each in a chain with those that continue it.
+
+    White space before a string does not count as distance. A dotted part or the next line continues a string, however
+    far that leads from the word, so all of a web token or a private key is measured.
+    """
+    bodies = {armour.end() for armour in _ARMOUR.finditer(text)}
+    chains, reached, sensitive = [], 0, False
+    while candidate := _CANDIDATE.search(text, reached):
+        start, end = candidate.span()
+        lead = reached + len(text[reached:start].rstrip())
+        continues = sensitive and _ADJOINING.fullmatch(text, reached, start)
+        sensitive = continues or start in bodies or _SENSITIVE.search(text[max(0, lead - REACH) : lead])
+        if sensitive:
+            if end - start in _WRAPPED_WIDTHS and (last_line := _LAST_LINE.match(text, end)):
+                end = last_line.end()
+            if not continues:
+                chains.append([])
+            chains[-1].append((start, end))
+        reached = end
+    return chains
 
 
 def _count_identifiers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,6 @@
 """All credentials in this file are made up for the test."""
 
+import base64
 import hashlib
 import random
 import re
@@ -42,13 +43,33 @@ def plain_spans(text: str) -> list[str]:
         (f"auth {RANDOM} and again auth {RANDOM}", [("novel", RANDOM)] * 2),
         (f"the picture {RANDOM}", []),
         (f"the author {RANDOM}", []),
-        (f"the key\n{RANDOM}", []),
+        (f"the key\n{RANDOM}", [("novel", RANDOM)]),
+        (f"password:\r\n{' ' * 60}{RANDOM}", [("novel", RANDOM)]),
+        (f"the key\n{prose(1, 20)}\n{RANDOM}", []),
+        (f"auth {RANDOM}\n{prose(1, 20)} {RANDOM[::-1]}", [("novel", RANDOM)]),
     ],
 )
 def test_what_is_reported(text, expected):
     assert spans(text) == expected
 
 
+def test_the_signature_of_a_web_token_is_reported():
+    contents = [b'{"alg":"HS256","typ":"JWT"}', b'{"sub":"12345678","name":"Made Up"}', random.Random(1).randbytes(32)]
+    parts = [base64.urlsafe_b64encode(content).decode().rstrip("=") for content in contents]
+    assert spans(f"Authorization: Bearer {'.'.join(parts)}. Next") == [("novel", part) for part in parts]
+
+
+@pytest.mark.parametrize(
+    ("headers", "line_break"),
+    [("", "\n"), ("", "\r\n    "), ("", "\\n"), ("", '\\n" +\n  "'), (f"\nComment: {prose(1, 12)}\n", "\n")],
+)
+def test_the_whole_body_of_a_private_key_is_reported(headers, line_break):
+    for size in range(1150, 1200):
+        body = base64.b64encode(random.Random(size).randbytes(size)).decode()
+        lines = [f"-----BEGIN PRIVATE KEY-----{headers}", *re.findall(".{1,64}", body), "-----END PRIVATE KEY-----"]
+        assert "".join(found.replace(line_break, "") for _, found in spans(line_break.join(lines))) == body
+
+
 def test_generated_strings_are_novel_and_names_are_not():
     generator = random.Random(1)
     sizes = [*range(20, 120), 3000]
