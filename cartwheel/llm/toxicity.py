@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions.columns import total
 from cartwheel.llm.batches import bounds_of, over_texts, ranges, text_slices, with_text_columns
 from cartwheel.llm.corpus import whole_text
+from cartwheel.llm.jaccard_join import JaccardJoin
 from cartwheel.llm.words import GOLDEN, Alphabet, Words, mix
 from cartwheel.operators.joins import lookup_join
 from cartwheel.session import materialize
@@ -44,7 +45,6 @@ MOST_VOTES = 3
 # Zstandard stores a block raw unless it shrinks by some bytes. This ending sees to that, so every match shows. It
 # must not occur in a dictionary, or it would sometimes save a byte under one of them.
 _PADDING = b"\xff" * 64
-_BANDS = 4
 # An example's slot is twice its fold, plus 1 if it is toxic. Term counts have one of these columns per slot.
 _SLOTS = [f"in_{slot}" for slot in range(2 * FOLDS)]
 # Where the weights of ``_features`` are drawn to when labels are few: toxicity is rare, and toxic windows tell of it.
@@ -137,8 +137,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, cutoff: float) -> DataFram
 def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled texts with their ``slot``.
 
-    Many copies of one toxic text would make all its words look toxic. So a text is used only if it is the first in
-    each of its MinHash bands, and once.
+    Many copies of one toxic text would make all its words look toxic. So of the texts that share four fifths of their
+    five-word shingles, directly or through others, one is used: a toxic one if there is any.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     verdicts = materialize(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
@@ -146,26 +146,12 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
         lookup_join(docs.select("doc_id", whole_text().alias("text")), verdicts, ["doc_id"])
         .groupBy(F.xxhash64("text").alias("example"))
         .agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
-        .withColumn("bands", over_texts(partial(_bands, Alphabet()), "bands array<bigint>")["bands"])
-    )
-    distinct = materialize(
-        labelled.select("example", F.explode("bands").alias("band"))
-        .groupBy("band")
-        .agg(F.min("example").alias("example"))
-        .groupBy("example")
-        .count()
-        .where(F.col("count") == _BANDS)
     )
+    # The join keeps the smallest id, and these are negative for toxic texts.
+    toxic_first = F.shiftrightunsigned("example", 2) - F.col("toxic").cast("bigint") * 2**62
+    distinct = JaccardJoin(labelled.withColumn("doc_id", toxic_first), shingle_words=5, percent=80).deduplicated()
     slot = (F.pmod("example", F.lit(FOLDS)) * 2 + F.col("toxic")).cast("int")
-    return lookup_join(labelled, distinct, ["example"]).select("text", slot.alias("slot"))
-
-
-def _bands(alphabet: Alphabet, texts: pa.Array) -> list[pa.Array]:
-    shingles, bounds = Words(texts, alphabet).shingles(5)
-    has_words = np.diff(bounds) > 0
-    lowest = [np.minimum.reduceat(mix(shingles + seed), bounds[:-1][has_words]) for seed in range(2 * _BANDS)]
-    bands = np.column_stack(lowest[::2]) * GOLDEN + np.column_stack(lowest[1::2])
-    return [pa.ListArray.from_arrays(bounds_of(has_words * _BANDS), bands.ravel().view(np.int64))]
+    return distinct.select("text", slot.alias("slot"))
 
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from cartwheel.llm import queries
-from cartwheel.llm.toxicity import Dictionaries, drop_toxic, score_toxicity, train_toxicity_model
+from cartwheel.llm.toxicity import Dictionaries, _examples, drop_toxic, score_toxicity, train_toxicity_model
 from cartwheel.llm.words import Alphabet, Words
 from cartwheel.sources.tables import small_frame
 from tests.llm.support import corpus, edited, odd_rows, prose, stored
@@ -65,6 +65,13 @@ def test_a_stem_is_learned_from_its_forms_in_few_texts_but_not_from_repetition(s
     assert np.sign(dictionaries.gains(Words(texts, Alphabet()))[0]).tolist() == [1, 0]
 
 
+def test_texts_that_only_share_a_passage_are_all_examples_and_near_copies_count_once(spark):
+    sharing = [f"{prose(1, 60)} {prose(seed, 40)}" for seed in range(100, 140)]
+    documents = list(enumerate([*sharing, *(edited(prose(2, 200), seed, 1) for seed in range(5))]))
+    marks = labels(spark, [(number, int(number in (0, 43))) for number, _ in documents])
+    assert values(_examples(corpus(spark, documents), marks), "text") == sorted([*sharing, documents[43][1]])
+
+
 def test_a_toxic_window_is_located_at_the_end_of_a_very_long_text(spark, model):
     text = f"😀 {prose(1, 32_000)} Zugwort, grobnik."
     (spans,) = values(score_toxicity(corpus(spark, [(1, text)]), model), "toxic_spans")
