@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import floor_div, total
 from cartwheel.functions.times import HOUR, MINUTE, SECOND
-from cartwheel.operators.joins import hot_key_join
-from cartwheel.session import job_folder, materialize
+from cartwheel.operators.joins import hot_key_join, split_hot_keys
+from cartwheel.session import job_folder, materialize, shuffle_partitions
 from cartwheel.sources.sinks import replace_table
 from cartwheel.sources.tables import read_table
 
 ZONE_LOOK_BACK = 30 * MINUTE
+# With more orders than this, a customer or a zone's half hour is busy, and its orders are not gathered in one task.
+BUSY_CUSTOMER_ORDERS = 1_000
+BUSY_ZONE_ORDERS = 10_000
 
 _CARRIED = ("event_id", "order_id", "user_id", "city", "zone", "ingest_time")
 
@@ -18,28 +21,56 @@ _CARRIED = ("event_id", "order_id", "user_id", "city", "zone", "ingest_time")
 def order_features(orders: DataFrame) -> DataFrame:
     """One row per order. Orders of the same moment do not see each other, and one without an arrival has no past.
 
-    The customer's features are null without a user id, and the zone's without a city or a zone. Histories are cut into
-    hours, so no task holds that of a guest account or a busy zone.
+    The customer's features are null without a user id, and the zone's without a city or a zone. Both are worked out on
+    the few columns they need and joined back by row number, so a whole order is shuffled once. No task holds the
+    history of a guest account or a busy zone.
     """
-    items = F.sort_array(F.array_distinct(F.array_compact("items_parsed.item_id")))
-    added = {"time": F.unix_micros("ingest_time"), "items": F.coalesce(items, F.array())}
+    items = F.array_distinct(F.array_compact("items_parsed.item_id"))
+    added = {"row": F.monotonically_increasing_id(), "time": F.unix_micros("ingest_time"), "items": items}
+    # Storing the rows fixes their numbers for all readers.
     rows = materialize(orders.withColumns(added).select(*_CARRIED, "order_amount", *added))
-    customers = rows.dropna(subset=["user_id", "time"])
-    baskets = customers.groupBy("user_id", "time", "items").count()
-    by_basket = materialize(_with_reorders(baskets).join(_customer_history(customers), ["user_id", "time"]))
-    by_zone = materialize(_zone_history(rows.dropna(subset=["city", "zone", "time"])))
-    joined = hot_key_join(rows, by_basket, ["user_id", "time", "items"], "left", matches="count").drop("count")
-    joined = hot_key_join(joined, by_zone, ["city", "zone", "time"], "left", matches="count")
+    usual, busy = split_hot_keys(rows.dropna(subset=["user_id", "time"]), ["user_id"], BUSY_CUSTOMER_ORDERS)
+    by_customer = _usual_customer_features(usual).unionByName(_busy_customer_features(busy))
+    by_zone = _zone_features(rows.dropna(subset=["city", "zone", "time"]))
+    joined = rows.join(by_customer, "row", "left").join(by_zone, "row", "left")
     has_user, has_zone = F.col("user_id").isNotNull(), F.col("city").isNotNull() & F.col("zone").isNotNull()
     return joined.select(
         *_CARRIED,
         *[F.when(has_user, F.zeroifnull(name)).alias(name) for name in ("user_orders", "user_amount")],
-        ((F.col("time") - F.col("previous")) / SECOND).alias("idle_seconds"),
+        (F.col("idle") / SECOND).alias("idle_seconds"),
         F.when(has_user, F.zeroifnull("reordered_items")).cast("int").alias("reordered_items"),
         F.when(has_zone, F.zeroifnull("zone_orders_30min")).alias("zone_orders_30min"),
     )
 
 
+def _usual_customer_features(orders: DataFrame) -> DataFrame:
+    """Per row, the features of a customer whose orders fit in a task. One shuffle by customer serves every step."""
+    first = F.min("time").over(Window.partitionBy("user_id", "item_id"))
+    past = Window.partitionBy("user_id").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
+    # Orders become lines after the shuffle, so Spark must not merge its partitions for being small.
+    return (
+        orders.repartition(shuffle_partitions(orders.sparkSession), "user_id")
+        .select("row", "user_id", "time", "order_amount", F.explode_outer("items").alias("item_id"))
+        .withColumn("again", F.col("item_id").isNotNull() & (first < F.col("time")))
+        .groupBy("row", "user_id", "time", "order_amount")
+        .agg(F.count_if("again").alias("reordered_items"))
+        .select(
+            "row",
+            F.count("*").over(past).alias("user_orders"),
+            F.sum("order_amount").over(past).alias("user_amount"),
+            (F.col("time") - F.max("time").over(past)).alias("idle"),
+            "reordered_items",
+        )
+    )
+
+
+def _busy_customer_features(orders: DataFrame) -> DataFrame:
+    """The same for customers with any number of orders, whose histories are cut into hours."""
+    history = hot_key_join(orders, materialize(_customer_history(orders)), ["user_id", "time"], matches="orders")
+    idle = (F.col("time") - F.col("previous")).alias("idle")
+    return history.select("row", "user_orders", "user_amount", idle).join(_with_reorders(orders), "row", "left")
+
+
 def _customer_history(orders: DataFrame) -> DataFrame:
     """Per customer and moment: the earlier orders of the same hour, plus what the earlier hours come to."""
     moments = orders.groupBy("user_id", floor_div("time", HOUR).alias("hour"), "time").agg(
@@ -57,22 +88,35 @@ def _customer_history(orders: DataFrame) -> DataFrame:
     return moments.join(carried, ["user_id", "hour"]).select(
         "user_id",
         "time",
+        "orders",
         (F.zeroifnull(within["orders"]) + F.zeroifnull("past_orders")).alias("user_orders"),
         (F.zeroifnull(within["amount"]) + F.zeroifnull("past_amount")).alias("user_amount"),
         F.coalesce(within["time"], "past_time").alias("previous"),
     )
 
 
-def _with_reorders(baskets: DataFrame) -> DataFrame:
-    """An item is ordered again if its customer's first order of it came earlier."""
-    lines = baskets.withColumn("item_id", F.explode_outer("items"))
+def _with_reorders(orders: DataFrame) -> DataFrame:
+    """Per row that has items, how many are ordered again: its customer's first order of them came earlier."""
+    lines = orders.select("row", "user_id", "time", F.explode("items").alias("item_id"))
     firsts = lines.groupBy("user_id", "item_id").agg(F.min("time").alias("first"), F.count("*").alias("lines"))
-    matched = hot_key_join(lines, materialize(firsts), ["user_id", "item_id"], "left", matches="lines")
-    return matched.groupBy(baskets.columns).agg(F.count_if(F.col("first") < F.col("time")).alias("reordered_items"))
+    matched = hot_key_join(lines, materialize(firsts), ["user_id", "item_id"], matches="lines")
+    return matched.groupBy("row").agg(F.count_if(F.col("first") < F.col("time")).alias("reordered_items"))
+
+
+def _zone_features(orders: DataFrame) -> DataFrame:
+    """Per row, ``zone_orders_30min``. Orders of a busy half hour are counted per moment and look their result up."""
+    moment = ["city", "zone", "time"]
+    placed = orders.select("row", *moment, floor_div("time", ZONE_LOOK_BACK).alias("period"))
+    parts = split_hot_keys(placed, ["city", "zone", "period"], BUSY_ZONE_ORDERS)
+    usual, busy = (part.drop("period") for part in parts)
+    arrivals = usual.withColumn("count", F.lit(1)).unionByName(busy.groupBy(moment).count(), allowMissingColumns=True)
+    history = materialize(_zone_history(arrivals))
+    looked_up = hot_key_join(busy, history.where(F.col("row").isNull()).drop("row"), moment, matches="count")
+    return history.where(F.col("row").isNotNull()).unionByName(looked_up).select("row", "zone_orders_30min")
 
 
-def _zone_history(orders: DataFrame) -> DataFrame:
-    """Per zone and moment, the orders of the half hour before. Each moment's count is lent to the next half hour."""
+def _zone_history(arrivals: DataFrame) -> DataFrame:
+    """The arrivals with their zone's orders of the half hour before. Each ``count`` is lent to the next half hour."""
     own = floor_div("time", ZONE_LOOK_BACK)
     in_order = Window.partitionBy("city", "zone", "period").orderBy("time")
     too_old = in_order.rangeBetween(Window.unboundedPreceding, -ZONE_LOOK_BACK - 1)
@@ -80,9 +124,7 @@ def _zone_history(orders: DataFrame) -> DataFrame:
     # Two running sums take one pass, whereas a sliding frame is added up anew for every row.
     count = F.zeroifnull(F.sum("count").over(before)) - F.zeroifnull(F.sum("count").over(too_old))
     return (
-        orders.groupBy("city", "zone", "time")
-        .count()
-        .withColumn("period", F.explode(F.array(own, own + 1)))
+        arrivals.withColumn("period", F.explode(F.array(own, own + 1)))
         .withColumn("zone_orders_30min", count)
         .where(F.col("period") == own)
         .drop("period")

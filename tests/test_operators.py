@@ -97,3 +97,12 @@ def test_only_hot_keys_are_spread(spark, monkeypatch, matches):
     joined = joins.hot_key_join(events, lookup, ["key"], "left", matches)
     assert values(joined) == values(events.join(lookup, "key", "left"))
     assert salts_used == [(1, 4), (2, 1), (3, 1)]
+
+
+@pytest.mark.parametrize(("most_rows", "hot_keys"), [(9, set()), (5, {"a"}), (1, {"a", None})])
+def test_rows_are_split_by_a_limited_list_of_the_hottest_keys(spark, monkeypatch, most_rows, hot_keys):
+    monkeypatch.setattr(joins, "MOST_SALTED_KEYS", 2)
+    events = small_frame(spark, [("a",)] * 9 + [(None,)] * 5 + [("b",)] * 3 + [("c",)], "key string")
+    usual, hot = joins.split_hot_keys(events, ["key"], most_rows)
+    assert set(values(hot)) == hot_keys and not hot_keys & set(values(usual))
+    assert values(usual.union(hot)) == values(events)

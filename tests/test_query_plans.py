@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cartwheel.forecasting import local_models, samples
 from cartwheel.fulfilment import events, progress, zones
 from cartwheel.quality import duplicates, merge, rules
-from cartwheel.reports import cities, customers, items, recent_orders
+from cartwheel.reports import cities, customers, features, items, recent_orders
+from cartwheel.session import default_settings
 from cartwheel.sources.tables import read_table
 from cartwheel.sources.topics import stream_topic
 from cartwheel.streaming import landing
@@ -77,6 +78,14 @@ def test_a_zone_series_is_shuffled_by_day(plan_of, orders):
     assert re.search(r"hashpartitioning\(city#\d+, zone#\d+, block#", plan_of(samples.zone_samples(orders)))
 
 
+def test_features_shuffle_the_ids_and_the_items_of_an_order_once(spark, plan_of, orders):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(features.order_features(orders))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+    with_ids, with_items = ([columns for columns in shuffled if name in columns] for name in ("event_id#", "items#"))
+    assert len(with_ids) == len(with_items) == 1 and with_ids != with_items
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -153,6 +153,23 @@ def test_amount_quantiles_have_the_promised_rank(spark, any_data):
             assert sum(amount <= estimate for amount in amounts) / len(amounts) >= percent / 100 - 0.005
 
 
+@pytest.mark.parametrize("busy_from", [0, 5, 1000], ids=["all busy", "some busy", "none busy"])
+def test_features_do_not_depend_on_which_customers_and_zones_are_busy(spark, data, monkeypatch, busy_from):
+    """A crowded half hour lies between quiet ones. There are copies, equal arrivals and nulls in every column."""
+    monkeypatch.setattr(features, "BUSY_CUSTOMER_ORDERS", busy_from)
+    monkeypatch.setattr(features, "BUSY_ZONE_ORDERS", busy_from)
+    basket = [line("a"), line("a"), line("b"), line(None), None]
+    arrivals = [at(-1), at(0), at(30), at(30), at(30, 1), at(45), at(59), at(60), at(60, 1), at(200)]
+    placed = [order(user_id="guest", ingest_time=time, items_parsed=basket[n % 6 :]) for n, time in enumerate(arrivals)]
+    placed += [order(ingest_time=at(31), items_parsed=basket, order_amount=2**31 - 1)] * 2
+    placed += [order(items_parsed=[], order_amount=None), order(ingest_time=at(100), items_parsed=[])]
+    placed += [order(ingest_time=at(61), items_parsed=[line("b"), line("c")])]
+    nullable = ["event_id", "order_id", "user_id", "city", "zone", "ingest_time", "items_parsed", "order_amount"]
+    placed += [order(user_id="", ingest_time=at(40 + n)) | {name: None} for n, name in enumerate(nullable)]
+    data_dir = data.add(accepted_orders=placed)
+    assert_matches_sql(features.order_feature_table(spark, data_dir), sql.ORDER_FEATURES, data_dir)
+
+
 def test_a_managed_table_is_never_replaced_by_a_declaration(spark, out_dir):
     spark.range(3).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="no external table"):
