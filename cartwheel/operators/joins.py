order_feature_table: count zones in the shuffle of whole orders

Symptom: The feature table shuffled 136 MB for 33 MB of orders.
Evidence: Whole orders were shuffled by row number only to be joined (52 MB), while every order also went through the zone window twice (25 MB) and its count was shuffled back (6 MB).
Fix: Send whole orders straight to the task of their zone's two-hour block, lend only a block's last half hour to the next, and send the customer's features to that task. Busy blocks are still spread and counted per moment, and a hot-key limit of 0 no longer divides by zero.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 986 -> 570 s, shuffle 6.14 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 2.24 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 587 -> 171 MB; at 6 GB of input CPU 3520 -> 1943 s, shuffle 37.98 -> 6.69 GB, spill 0.00 -> 0.00 GB, read 11.90 -> 13.52 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 872 -> 268 MB; with hot keys, at 1 GB of input CPU 854 -> 625 s, shuffle 5.90 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 2.24 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 587 -> 170 MB.

@@ -48,15 +48,21 @@ def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ro
 
 
 def split_hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary keys, and those of keys with more than ``most_rows``. A key's rows stay together.
+    """The rows of ordinary keys, and those of keys with more than ``most_rows``. A key's rows stay together."""
+    is_hot = is_hot_key(rows, keys, most_rows)
+    return rows.where(~is_hot), rows.where(is_hot)
+
+
+def is_hot_key(rows: DataFrame, keys: Sequence[str], most_rows: int) -> Column:
+    """True where the key has more than ``most_rows`` in ``rows``. It can be asked of any frame with these columns.
 
     The keys are counted at once. Only the ``MOST_SALTED_KEYS`` hottest count as hot, so the list of their hashes, which
     is collected, stays small for any number of rows.
     """
-    code = F.xxhash64(*keys).alias("code")
-    hot = _hot_keys(rows.groupBy(code).count(), ["code"], most_rows).collect()
-    is_hot = code.isin([key.code for key in hot])
-    return rows.where(~is_hot), rows.where(is_hot)
+    code = F.xxhash64(*keys)
+    hot = rows.groupBy(code.alias("code")).count().where(F.col("count") > most_rows)
+    hottest = hot.orderBy(F.desc("count"), "code").limit(MOST_SALTED_KEYS).collect()
+    return code.isin([key.code for key in hottest])
 
 
 def planned_bytes(frame: DataFrame) -> int:

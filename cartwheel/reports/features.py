@@ -1,65 +1,92 @@
 """Features for model training: what was known of an order's customer and zone strictly before it arrived."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.columns import floor_div, total
 from cartwheel.functions.times import HOUR, MINUTE, SECOND
-from cartwheel.operators.joins import hot_key_join, split_hot_keys
+from cartwheel.operators.joins import hot_key_join, is_hot_key, split_hot_keys
 from cartwheel.session import job_folder, materialize, shuffle_partitions
 from cartwheel.sources.sinks import replace_table
 from cartwheel.sources.tables import read_table
 
 ZONE_LOOK_BACK = 30 * MINUTE
-# With more orders than this, a customer or a zone's half hour is busy, and its orders are not gathered in one task.
+# A zone's orders are gathered in blocks of this length, each with the arrivals of the half hour before it.
+ZONE_BLOCK = 4 * ZONE_LOOK_BACK
+# With more orders than this, in all or per half hour, a customer or a block is busy and is not gathered in one task.
 BUSY_CUSTOMER_ORDERS = 1_000
 BUSY_ZONE_ORDERS = 10_000
 
 _CARRIED = ("event_id", "order_id", "user_id", "city", "zone", "ingest_time")
+_BLOCK = ("city", "zone", "block")
 
 
 def order_features(orders: DataFrame) -> DataFrame:
     """One row per order. Orders of the same moment do not see each other, and one without an arrival has no past.
 
-    The customer's features are null without a user id, and the zone's without a city or a zone. Both are worked out on
-    the few columns they need and joined back by row number, so a whole order is shuffled once. No task holds the
-    history of a guest account or a busy zone.
+    The customer's features are null without a user id, and the zone's without a city or a zone. A whole order is
+    shuffled once, to the ``task`` that counts its zone's block. The customer's features are worked out on the few
+    columns they need and sent to that task. No task holds the history of a guest account or a busy zone.
     """
     items = F.array_distinct(F.array_compact("items_parsed.item_id"))
     added = {"row": F.monotonically_increasing_id(), "time": F.unix_micros("ingest_time"), "items": items}
     # Storing the rows fixes their numbers for all readers.
     rows = materialize(orders.withColumns(added).select(*_CARRIED, "order_amount", *added))
+    # A task sorts its orders twice, by time and by row, so it gets half of the usual share.
+    tasks = 2 * shuffle_partitions(orders.sparkSession)
+    rows, arrivals = _assign_tasks(rows, tasks)
     usual, busy = split_hot_keys(rows.dropna(subset=["user_id", "time"]), ["user_id"], BUSY_CUSTOMER_ORDERS)
-    by_customer = _usual_customer_features(usual).unionByName(_busy_customer_features(busy))
-    by_zone = _zone_features(rows.dropna(subset=["city", "zone", "time"]))
-    joined = rows.join(by_customer, "row", "left").join(by_zone, "row", "left")
+    by_customer = _usual_customer_features(usual, tasks).unionByName(_busy_customer_features(busy))
+    by_busy_zone = _busy_zone_features(arrivals.where("busy_block").dropna(subset=_BLOCK))
+    # All sides are partitioned by task, so the joins add no shuffle of their own.
+    joined = (
+        _zone_features(arrivals, tasks)
+        .join(by_customer.where(F.col("user_orders") > 0).repartitionById(tasks, "task"), ["task", "row"], "left")
+        .join(by_busy_zone.repartitionById(tasks, "task"), ["task", "row"], "left")
+    )
     has_user, has_zone = F.col("user_id").isNotNull(), F.col("city").isNotNull() & F.col("zone").isNotNull()
     return joined.select(
         *_CARRIED,
         *[F.when(has_user, F.zeroifnull(name)).alias(name) for name in ("user_orders", "user_amount")],
         (F.col("idle") / SECOND).alias("idle_seconds"),
-        F.when(has_user, F.zeroifnull("reordered_items")).cast("int").alias("reordered_items"),
-        F.when(has_zone, F.zeroifnull("zone_orders_30min")).alias("zone_orders_30min"),
+        F.when(has_user, F.zeroifnull("reorders")).cast("int").alias("reordered_items"),
+        F.when(has_zone, F.coalesce("busy_zone_orders", "zone_orders")).alias("zone_orders_30min"),
     )
 
 
-def _usual_customer_features(orders: DataFrame) -> DataFrame:
+def _assign_tasks(orders: DataFrame, tasks: int) -> tuple[DataFrame, DataFrame]:
+    """The orders with their ``block``, ``busy_block`` and ``task``, and all the arrivals that the blocks count.
+
+    The arrivals are the orders, and once more without a ``row`` those that a block's last half hour lends to the next.
+    """
+    own, reached = floor_div("time", ZONE_BLOCK), floor_div(F.col("time") + ZONE_LOOK_BACK, ZONE_BLOCK)
+    lent = orders.where(reached > own).select("city", "zone", "ingest_time", "time", reached.alias("block"))
+    orders = orders.withColumn("block", own)
+    arrivals = orders.unionByName(lent, allowMissingColumns=True)
+    is_busy = is_hot_key(arrivals, _BLOCK, BUSY_ZONE_ORDERS * (ZONE_BLOCK // ZONE_LOOK_BACK + 1))
+    lot = F.when(is_busy, F.xxhash64("row")).otherwise(F.xxhash64(*_BLOCK))
+    added = {"busy_block": is_busy, "task": F.pmod(lot, F.lit(tasks)).cast("int")}
+    return orders.withColumns(added), arrivals.withColumns(added)
+
+
+def _usual_customer_features(orders: DataFrame, tasks: int) -> DataFrame:
     """Per row, the features of a customer whose orders fit in a task. One shuffle by customer serves every step."""
     first = F.min("time").over(Window.partitionBy("user_id", "item_id"))
     past = Window.partitionBy("user_id").orderBy("time").rangeBetween(Window.unboundedPreceding, -1)
     # Orders become lines after the shuffle, so Spark must not merge its partitions for being small.
     return (
-        orders.repartition(shuffle_partitions(orders.sparkSession), "user_id")
-        .select("row", "user_id", "time", "order_amount", F.explode_outer("items").alias("item_id"))
+        orders.repartition(tasks, "user_id")
+        .select("task", "row", "user_id", "time", "order_amount", F.explode_outer("items").alias("item_id"))
         .withColumn("again", F.col("item_id").isNotNull() & (first < F.col("time")))
-        .groupBy("row", "user_id", "time", "order_amount")
-        .agg(F.count_if("again").alias("reordered_items"))
+        .groupBy("task", "row", "user_id", "time", "order_amount")
+        .agg(F.count_if("again").alias("reorders"))
         .select(
+            "task",
             "row",
             F.count("*").over(past).alias("user_orders"),
             F.sum("order_amount").over(past).alias("user_amount"),
             (F.col("time") - F.max("time").over(past)).alias("idle"),
-            "reordered_items",
+            "reorders",
         )
     )
 
@@ -68,7 +95,8 @@ def _busy_customer_features(orders: DataFrame) -> DataFrame:
     """The same for customers with any number of orders, whose histories are cut into hours."""
     history = hot_key_join(orders, materialize(_customer_history(orders)), ["user_id", "time"], matches="orders")
     idle = (F.col("time") - F.col("previous")).alias("idle")
-    return history.select("row", "user_orders", "user_amount", idle).join(_with_reorders(orders), "row", "left")
+    totals = history.select("task", "row", "user_orders", "user_amount", idle)
+    return totals.join(_with_reorders(orders), "row", "left")
 
 
 def _customer_history(orders: DataFrame) -> DataFrame:
@@ -100,37 +128,53 @@ def _with_reorders(orders: DataFrame) -> DataFrame:
     lines = orders.select("row", "user_id", "time", F.explode("items").alias("item_id"))
     firsts = lines.groupBy("user_id", "item_id").agg(F.min("time").alias("first"), F.count("*").alias("lines"))
     matched = hot_key_join(lines, materialize(firsts), ["user_id", "item_id"], matches="lines")
-    return matched.groupBy("row").agg(F.count_if(F.col("first") < F.col("time")).alias("reordered_items"))
+    return matched.groupBy("row").agg(F.count_if(F.col("first") < F.col("time")).alias("reorders"))
+
+
+def _zone_features(arrivals: DataFrame, tasks: int) -> DataFrame:
+    """The whole orders in their tasks, with ``zone_orders``. That count is complete unless the block is busy."""
+    time, is_lent = F.unix_micros("ingest_time"), F.col("row").isNull()
+    # The time and the block follow from the other columns, so they need not be shuffled.
+    return (
+        arrivals.where(~(is_lent & F.col("busy_block")))
+        .select("task", "row", *_CARRIED)
+        .repartitionById(tasks, "task")
+        .withColumns({"time": time, "block": floor_div(time, ZONE_BLOCK) + is_lent.cast("int")})
+        .withColumn("zone_orders", _sum_of_look_back(F.lit(1), "task", *_BLOCK))
+        .where(~is_lent)
+        .select("task", "row", *_CARRIED, "zone_orders")
+    )
 
 
-def _zone_features(orders: DataFrame) -> DataFrame:
-    """Per row, ``zone_orders_30min``. Orders of a busy half hour are counted per moment and look their result up."""
-    moment = ["city", "zone", "time"]
-    placed = orders.select("row", *moment, floor_div("time", ZONE_LOOK_BACK).alias("period"))
-    parts = split_hot_keys(placed, ["city", "zone", "period"], BUSY_ZONE_ORDERS)
-    usual, busy = (part.drop("period") for part in parts)
-    arrivals = usual.withColumn("count", F.lit(1)).unionByName(busy.groupBy(moment).count(), allowMissingColumns=True)
-    history = materialize(_zone_history(arrivals))
-    looked_up = hot_key_join(busy, history.where(F.col("row").isNull()).drop("row"), moment, matches="count")
-    return history.where(F.col("row").isNotNull()).unionByName(looked_up).select("row", "zone_orders_30min")
+def _busy_zone_features(arrivals: DataFrame) -> DataFrame:
+    """Per row of a busy block, ``busy_zone_orders``. The orders are counted per moment and look their result up."""
+    moment = [*_BLOCK, "time"]
+    history = materialize(_zone_history(arrivals.groupBy(moment).count()))
+    looked_up = hot_key_join(arrivals.dropna(subset=["row"]), history, ["city", "zone", "time"], matches="count")
+    return looked_up.select("task", "row", "busy_zone_orders")
 
 
-def _zone_history(arrivals: DataFrame) -> DataFrame:
-    """The arrivals with their zone's orders of the half hour before. Each ``count`` is lent to the next half hour."""
+def _zone_history(moments: DataFrame) -> DataFrame:
+    """Each block's own moments with the orders of the half hour before. A ``count`` is lent to the next half hour."""
     own = floor_div("time", ZONE_LOOK_BACK)
-    in_order = Window.partitionBy("city", "zone", "period").orderBy("time")
-    too_old = in_order.rangeBetween(Window.unboundedPreceding, -ZONE_LOOK_BACK - 1)
-    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    # Two running sums take one pass, whereas a sliding frame is added up anew for every row.
-    count = F.zeroifnull(F.sum("count").over(before)) - F.zeroifnull(F.sum("count").over(too_old))
     return (
-        arrivals.withColumn("period", F.explode(F.array(own, own + 1)))
-        .withColumn("zone_orders_30min", count)
+        moments.withColumn("period", F.explode(F.array(own, own + 1)))
+        .where(floor_div("period", ZONE_BLOCK // ZONE_LOOK_BACK) == F.col("block"))
+        .withColumn("busy_zone_orders", _sum_of_look_back(F.col("count"), "city", "zone", "period"))
         .where(F.col("period") == own)
-        .drop("period")
+        .drop("block", "period")
     )
 
 
+def _sum_of_look_back(count: Column, *keys: str) -> Column:
+    """The sum over the rows with the same keys and an earlier ``time``, at most ``ZONE_LOOK_BACK`` earlier."""
+    in_order = Window.partitionBy(*keys).orderBy("time")
+    too_old = in_order.rangeBetween(Window.unboundedPreceding, -ZONE_LOOK_BACK - 1)
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    # Two running sums take one pass, whereas a sliding frame is added up anew for every row.
+    return F.zeroifnull(F.sum(count).over(before)) - F.zeroifnull(F.sum(count).over(too_old))
+
+
 def order_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every order with what was known of its customer and zone before it arrived, for model training."""
     features = order_features(read_table(spark, data_dir, "accepted_orders"))

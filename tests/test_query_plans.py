@@ -86,6 +86,14 @@ def test_features_shuffle_the_ids_and_the_items_of_an_order_once(spark, plan_of,
     assert len(with_ids) == len(with_items) == 1 and with_ids != with_items
 
 
+def test_features_count_a_zone_in_the_shuffle_that_carries_the_whole_orders(spark, plan_of, orders):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(features.order_features(orders))
+    assert re.search(r"Window\nInput .*event_id#.*\nArguments: .*windowspecdefinition\([^)]*zone#", plan)
+    assert operators(plan).count("Exchange") == 3
+    assert "BroadcastExchange" not in operators(plan)
+
+
 @pytest.mark.parametrize(
     "job",
     [

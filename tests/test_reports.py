@@ -170,6 +170,19 @@ def test_features_do_not_depend_on_which_customers_and_zones_are_busy(spark, dat
     assert_matches_sql(features.order_feature_table(spark, data_dir), sql.ORDER_FEATURES, data_dir)
 
 
+@pytest.mark.parametrize("busy_from", [0, 4, 1000], ids=["all busy", "some busy", "none busy"])
+def test_features_look_back_over_the_edges_of_busy_and_quiet_blocks(spark, data, monkeypatch, busy_from):
+    """Two crowded blocks lie between quiet ones. Copies crowd the orders without a user, a place or an arrival, too."""
+    monkeypatch.setattr(features, "BUSY_ZONE_ORDERS", busy_from)
+    around = [(-30, -1), (-30, 0), (0, -1), (0, 0), (30, -1), (30, 0)]
+    placed = [order(ingest_time=at(edge + off, micros)) for edge in range(0, 601, 120) for off, micros in around]
+    placed += [order(ingest_time=at(minute)) for minute in (130, 235, 300)] * 20
+    placed += [order(zone="south", ingest_time=at(minute)) for minute in (235, 240)]
+    placed += [order(ingest_time=at(235)) | {name: None} for name in ("user_id", "city", "zone", "ingest_time")] * 25
+    data_dir = data.add(accepted_orders=placed)
+    assert_matches_sql(features.order_feature_table(spark, data_dir), sql.ORDER_FEATURES, data_dir)
+
+
 def test_a_managed_table_is_never_replaced_by_a_declaration(spark, out_dir):
     spark.range(3).write.saveAsTable("someone_elses")
     with pytest.raises(ValueError, match="no external table"):
