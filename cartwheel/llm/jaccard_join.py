@@ -25,7 +25,7 @@ from cartwheel.llm.corpus import keyed_rows
 from cartwheel.llm.group_pairs import group_id, meeting_pairs, spanning_pairs, spread, unrelated_pairs
 from cartwheel.llm.shingle_sets import shingle_sets
 from cartwheel.llm.token_groups import TokenGroup, least_overlap, least_overlap_with_larger, lowest_connected
-from cartwheel.operators.joins import lookup_join
+from cartwheel.operators.joins import BROADCAST_BYTES, lookup_join, planned_bytes
 from cartwheel.session import materialize
 
 # The sets of an anchor are a crowd if they fill more groups than this. Fewer are compared sooner than sorted out.
@@ -62,12 +62,14 @@ class JaccardJoin:
             raise ValueError("A shingle needs a word, and the similarity must be from 1 to 100 percent.")
         self._docs, self._percent = docs, percent
         self._rows = shingle_sets(docs, shingle_words, percent, cell_bytes)
-        linkable = self._rows.where(F.col("anchor").isNotNull())
+        linkable = self._rows.where(F.col("anchor").isNotNull() | F.col("copied"))
         self._sets = materialize(
             linkable.select("set_id", "size", "anchor", "document.*")
             .groupBy("set_id", "size", "anchor")
             .agg(F.count("*").alias("copies"), F.min(nulls_last("doc_id", "text_hash")).alias("first"))
         ).withColumn("family", F.lit(None).cast("bigint"))
+        # A set without an anchor links only to its own copies, so it joins no group.
+        self._anchored = self._sets.where(F.col("anchor").isNotNull())
         weight = F.greatest(F.col("size") / group_tokens, F.lit(1 / group_members))
         self._room = F.ceil(F.sum(weight)).alias("parts"), F.count("*").alias("sets")
 
@@ -105,18 +107,21 @@ class JaccardJoin:
         fates = rows.groupBy("document", stays.alias("stays")).count()
         touched = materialize(fates.where(~F.col("stays") | (F.col("count") > 1)))
         marked = lookup_join(keyed_rows(self._docs), touched, ["document"], "left", matches="count")
-        kept = marked.where(F.col("stays").isNull())
-        if not touched.where("stays").isEmpty():
-            kept = kept.union(marked.where("stays").dropDuplicates(["document"]))
-        return kept.select("row.*")
+        if touched.where("stays").isEmpty():
+            return marked.where(F.col("stays").isNull()).select("row.*")
+        if planned_bytes(touched) > BROADCAST_BYTES:
+            # This join shuffles the texts, which its two readers below must not do once each.
+            marked = materialize(marked)
+        repeated = materialize(marked.where("stays").dropDuplicates(["document"]))
+        return marked.where(F.col("stays").isNull()).union(repeated).select("row.*")
 
     @cached_property
     def _splits(self) -> DataFrame:
-        return self._overfull(self._sets, "anchor")
+        return self._overfull(self._anchored, "anchor")
 
     @cached_property
     def _groups(self) -> DataFrame:
-        return self._stored_groups(self._sets, self._splits, self._rows)
+        return self._stored_groups(self._anchored, self._splits, self._rows)
 
     def _overfull(self, sets: DataFrame, key: str) -> DataFrame:
         """The keys whose ``sets`` do not fit in one group, with the ``parts`` that they need."""
@@ -155,10 +160,10 @@ class JaccardJoin:
         crowds = self._splits.where(F.col("parts") > CROWD_GROUPS).select("anchor", "sets")
         if crowds.isEmpty():
             return self._edges(self._groups, meeting_pairs)
-        sets, rows = (lookup_join(each, crowds, ["anchor"], matches="sets") for each in (self._sets, self._rows))
+        sets, rows = (lookup_join(each, crowds, ["anchor"], matches="sets") for each in (self._anchored, self._rows))
         crowded = self._stored_groups(sets.drop("sets"), self._splits, rows)
         labels = connected_components(self._edges(crowded, spanning_pairs))
-        labelled = materialize(self._sets.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left"))
+        labelled = materialize(self._anchored.join(labels.withColumnRenamed("node", "set_id"), "set_id", "left"))
         family = F.when(F.col("parts").isNotNull(), F.xxhash64("label"))
         sorted_out = materialize(
             lookup_join(labelled, self._overfull(labelled, "label"), ["label"], "left", matches="sets")

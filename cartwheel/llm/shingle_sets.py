@@ -5,6 +5,7 @@ distinct shingles, packed into arrays, to the buckets that add them up, and gets
 that is in every document thus reaches its bucket once per cell.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -22,20 +23,26 @@ from cartwheel.llm.token_groups import least_overlap
 from cartwheel.llm.words import Alphabet, Words
 from cartwheel.session import materialize, shuffle_partitions
 
+WORD_CHARACTERS = r"[^\x20\x09-\x0D]"
+
 # Counts travel as a rounded logarithm with this many steps per doubling. Level 0 is a count of one.
 _LEVELS_PER_DOUBLING = 4
 _QUESTIONS = "cell int, bucket int, codes binary, counts binary"
 _ANSWERS = "cell int, bucket int, levels binary"
-_SETS = "document struct<doc_id bigint, text_hash bigint>, set_id binary, size bigint, anchor bigint, shared binary"
+_SETS = (
+    "document struct<doc_id bigint, text_hash bigint>, set_id binary, size bigint, copied boolean, anchor bigint, "
+    "shared binary"
+)
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int, percent: int, cell_bytes: int) -> DataFrame:
-    """A stored table with a row per document: ``document``, ``set_id``, ``size``, ``anchor`` and ``shared``.
+    """A stored table with a row per document: ``document``, ``set_id``, ``size``, ``copied``, ``anchor``, ``shared``.
 
-    ``set_id`` is a 128-bit digest of the set, and null for an empty one. The last two are null where so many of the
-    shingles occur nowhere else that no link of ``percent`` is possible. ``anchor`` is a shingle on which near copies
-    are likely to agree. ``shared`` holds the 64-bit hashes of the shingles that occur elsewhere, rarest first; within a
-    cell only the first document of each set carries it.
+    ``set_id`` is a 128-bit digest of the set, and null for an empty one. ``copied`` says that another document of the
+    cell has the same digest; such copies count as one. The last two are null where so many of the shingles occur
+    nowhere else that no link of ``percent`` is possible. ``anchor`` is a shingle on which near copies are likely to
+    agree. ``shared`` holds the 64-bit hashes of the shingles that occur elsewhere, rarest first; within a cell only the
+    first document of each set carries it.
     """
     cells = deal(docs, cell_bytes, fewest=shuffle_partitions(docs.sparkSession))
     census, by_cell = _Census(shingle_words, percent, buckets=cells.count), cells.grouped(cells.rows)
@@ -54,10 +61,10 @@ class _Census:
     shingle_words: int
     percent: int
     buckets: int
-    alphabet: Alphabet = field(default_factory=partial(Alphabet, r"[^\x20\x09-\x0D]", lowered="[A-Z]"))
+    alphabet: Alphabet = field(default_factory=partial(Alphabet, WORD_CHARACTERS, lowered="[A-Z]"))
 
     def ask(self, cell: pa.Table) -> pa.Table:
-        tokens, counts = np.unique(np.concatenate(list(self._sets(cell))), return_counts=True)
+        tokens, counts = np.unique(np.concatenate(self._distinct_sets(cell)), return_counts=True)
         buckets, sizes = np.unique((tokens >> 32) * self.buckets >> 32, return_counts=True)
         bounds, short_counts = bounds_of(sizes), np.minimum(counts, np.iinfo(np.uint16).max).astype(np.uint16)
         columns = {"cell": pa.repeat(cell["cell"][0], len(buckets)), "bucket": buckets.astype(np.int32)}
@@ -79,10 +86,15 @@ class _Census:
             set_ids.append(set_id)
             shared.append(rarest_first)
         document = cell["document"].cast(pa.struct({"doc_id": pa.int64(), "text_hash": pa.int64()}))
+        copies = Counter(filter(None, set_ids))
         columns = {"document": document, "set_id": pa.array(set_ids, pa.binary()), "size": sizes}
+        columns |= {"copied": pa.array([copies[set_id] > 1 for set_id in set_ids], pa.bool_())}
         columns |= {"anchor": pa.array(map(anchors.get, set_ids), pa.int64())}
         return pa.table(columns | {"shared": pa.array(shared, pa.binary())})
 
+    def _distinct_sets(self, cell: pa.Table) -> list[np.ndarray]:
+        return list({xxhash.xxh3_128_digest(tokens): tokens for tokens in self._sets(cell)}.values())
+
     def _sets(self, cell: pa.Table) -> Iterator[np.ndarray]:
         """The sorted, distinct shingle hashes of each document."""
         for texts in cell["text"].chunks:

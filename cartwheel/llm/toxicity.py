@@ -25,6 +25,7 @@ from cartwheel.functions.columns import total
 from cartwheel.llm.batches import bounds_of, over_texts, ranges, text_slices, with_text_columns
 from cartwheel.llm.corpus import whole_text
 from cartwheel.llm.jaccard_join import JaccardJoin
+from cartwheel.llm.shingle_sets import WORD_CHARACTERS
 from cartwheel.llm.words import GOLDEN, Alphabet, Words, mix
 from cartwheel.operators.joins import lookup_join
 from cartwheel.session import materialize
@@ -142,18 +143,29 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
     verdicts = materialize(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
+    # The join keeps the smallest id, and these are negative for toxic texts.
+    toxic_first = F.shiftrightunsigned("example", 2) - F.col("toxic").cast("bigint") * 2**62
     labelled = materialize(
         lookup_join(docs.select("doc_id", whole_text().alias("text")), verdicts, ["doc_id"])
-        .groupBy(F.xxhash64("text").alias("example"))
-        .agg(F.first("text").alias("text"), F.max("toxic").alias("toxic"))
+        .withColumn("example", F.xxhash64("text"))
+        .withColumns({"doc_id": toxic_first, "has_words": F.col("text").rlike(WORD_CHARACTERS)})
+        .where(F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()("doc_id"))
     )
-    # The join keeps the smallest id, and these are negative for toxic texts.
-    toxic_first = F.shiftrightunsigned("example", 2) - F.col("toxic").cast("bigint") * 2**62
-    distinct = JaccardJoin(labelled.withColumn("doc_id", toxic_first), shingle_words=5, percent=80).deduplicated()
+    unique = JaccardJoin(labelled.where("has_words"), shingle_words=5, percent=80).deduplicated()
+    # The join drops exact copies as well, so only the texts that it passes over need a shuffle of their own.
+    blank = labelled.where(~F.col("has_words")).groupBy("example", "text").agg(F.max("toxic").alias("toxic"))
+    distinct = unique.select(blank.columns).union(blank)
     slot = (F.pmod("example", F.lit(FOLDS)) * 2 + F.col("toxic")).cast("int")
     return distinct.select("text", slot.alias("slot"))
 
 
+def _is_first_in_batch(ids: pa.Array) -> pa.Array:
+    """True for one row per id of a batch, so that a much copied text is thinned out before any shuffle."""
+    is_first = np.zeros(len(ids), bool)
+    is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+    return pa.array(is_first)
+
+
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The codes of every word's stem and of the whole word, which differ even where the stem is the word."""
     return words.hashes(STEM_LETTERS), mix(words.hashes() + GOLDEN)

@@ -8,6 +8,7 @@ from cartwheel.llm import duckdb_sql, queries
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.group_pairs import meeting_pairs, spanning_pairs, unrelated_pairs
 from cartwheel.llm.jaccard_join import JaccardJoin
+from cartwheel.llm.shingle_sets import shingle_sets
 from cartwheel.llm.token_groups import TokenGroup
 from cartwheel.operators import joins
 from cartwheel.sources.tables import small_frame
@@ -87,6 +88,12 @@ def test_a_crowd_keeps_the_links_of_single_members_to_the_outside(spark):
     assert sorted(values(unique)) == sorted(kept) and len(kept) == 11
 
 
+def test_a_repeated_row_passes_on_no_shingles_unless_another_text_is_near_it(spark):
+    documents = [(1, prose(1, 100)), (2, prose(2, 100))] * 3 + [(3, edited(prose(2, 100), 1, 1))]
+    sets = shingle_sets(corpus(spark, documents), 5, 80, 2**20)
+    assert values(sets.where("shared is not null"), "document.doc_id") == [2, 3]
+
+
 def test_the_groups_of_a_crowd_are_not_all_paired(spark):
     crowd, stranger = [(1, part, 7, [5], [5]) for part in range(40)], (2, 0, None, [5], [5])
     layout = "anchor bigint, part bigint, family bigint, probing array<bigint>, indexed array<bigint>"

@@ -1,12 +1,15 @@
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cartwheel.llm import queries
+from cartwheel.llm import jaccard_join, queries, toxicity
 from cartwheel.llm.toxicity import Dictionaries, _examples, drop_toxic, score_toxicity, train_toxicity_model
 from cartwheel.llm.words import Alphabet, Words
+from cartwheel.operators import joins
+from cartwheel.session import materialize
 from cartwheel.sources.tables import small_frame
 from tests.llm.support import corpus, edited, odd_rows, prose, stored
 from tests.support import rows, values
@@ -72,6 +75,35 @@ def test_texts_that_only_share_a_passage_are_all_examples_and_near_copies_count_
     assert values(_examples(corpus(spark, documents), marks), "text") == sorted([*sharing, documents[43][1]])
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def test_exact_copies_are_one_example_that_is_toxic_if_any_of_them_is(spark, monkeypatch, broadcast_bytes):
+    """Ids are null or used twice, rows are repeated, and texts are null, empty or only white space."""
+    for module in (joins, jaccard_join):
+        monkeypatch.setattr(module, "BROADCAST_BYTES", broadcast_bytes)
+    disputed, clean, other = (prose(seed, 50) for seed in range(3))
+    documents = [*enumerate([disputed, disputed, disputed, clean, clean, None, "", " \x0b", " \x0b", "\xa0", "\xa0"])]
+    documents += [(3, clean), (3, other), (5, None), (None, prose(4, 50))]
+    marks = labels(spark, [(number, int(number in (1, 2, 6, None))) for number, _ in documents])
+    found = values(_examples(corpus(spark, documents), marks).selectExpr("text", "slot % 2"))
+    assert found == sorted([(disputed, 1), (clean, 0), (other, 0), ("", 1), (" \x0b", 0), ("\xa0", 0)])
+
+
+def test_copies_are_thinned_out_without_a_shuffle_on_their_way_to_the_join(spark, monkeypatch, capsys):
+    tables = []
+
+    def explained(frame):
+        frame.explain("formatted")
+        tables.append(materialize(frame))
+        return tables[-1]
+
+    monkeypatch.setattr(toxicity, "materialize", explained)
+    docs = corpus(spark, [(number, prose(1, 50)) for number in range(100)]).coalesce(1)
+    _examples(docs, labels(spark, [(number, number % 2) for number in range(100)]))
+    assert values(tables[-1], "toxic") == [0, 1]
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out, re.MULTILINE)
+    assert [re.findall(r"(\w+)#", columns) for columns in shuffled] == [["doc_id", "max"]]
+
+
 def test_a_toxic_window_is_located_at_the_end_of_a_very_long_text(spark, model):
     text = f"😀 {prose(1, 32_000)} Zugwort, grobnik."
     (spans,) = values(score_toxicity(corpus(spark, [(1, text)]), model), "toxic_spans")
